@@ -1,0 +1,46 @@
+"""Summaries of point clouds whose size does not depend on the number of points.
+
+A group's bounding box is cut into a fixed number of cells, and the points of each cell are replaced
+by their count, mean and variance. Every point contributes; none is sampled away. The axes are cut on
+an ``asinh`` scale, so that one far outlier does not leave everyone else in a single cell.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillsight.operators.features import POINT
+
+# A group with few distinct points cannot fill many cells, so it gets a grid that keeps them all apart.
+FINEST_CUTS = 2**20
+
+
+def extents(points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Per group: its exact number of ``distinct_points`` and the ``low`` and ``high`` corners of its box."""
+    low, high = (", ".join(f"asinh({end}({axis}))" for axis in POINT) for end in ("min", "max"))
+    return (
+        points.select(*within, *POINT)
+        .distinct()
+        .groupBy(*within)
+        .agg(F.expr("count(*) AS distinct_points"), F.expr(f"array({low}) AS low"), F.expr(f"array({high}) AS high"))
+    )
+
+
+def cell(cuts: int, few_points: int) -> Column:
+    """A point's cell, given its group's :func:`extents`. A group fills at most ``max(cuts**3, few_points)``."""
+    count = f"if(distinct_points <= {few_points}, {FINEST_CUTS}, {cuts})"
+    steps = (
+        f"least({count} - 1, floor({count} * nvl(try_divide(asinh({name}) - low[{axis}], high[{axis}] - low[{axis}]), 0)))"
+        for axis, name in enumerate(POINT)
+    )
+    return F.expr(" + ".join(f"{step} * {FINEST_CUTS**axis}" for axis, step in enumerate(steps)) + " AS cell")
+
+
+def summarize_cells(points: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Per group and ``cell``: the ``weight``, mean point and total ``variance`` of its points."""
+    return points.groupBy(*within, "cell").agg(
+        F.expr("count(*) AS weight"),
+        *(F.expr(f"avg({axis}) AS {axis}") for axis in POINT),
+        F.expr(" + ".join(f"var_pop({axis})" for axis in POINT) + " AS variance"),
+    )
