@@ -54,3 +54,9 @@ def run(spark):
         for query in QUERIES.values():
             patch.setattr(sys.modules[query.__module__], "Shop", shared)
         yield functools.cache(lambda name, data_dir: QUERIES[name](spark, data_dir))
+
+
+@pytest.fixture(scope="session", params=["sample_shop", "awkward_shop"])
+def shop(request):
+    """Each of the shops that have customers."""
+    return request.getfixturevalue(request.param)

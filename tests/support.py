@@ -6,6 +6,7 @@ import math
 from decimal import Decimal
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tests import shops
@@ -71,3 +72,11 @@ def customer_frame(spark, values: list[tuple]) -> DataFrame:
     ]
     labelled = any(len(value) > 3 for value in values)
     return small_frame(spark, records, schemas.RFM + (", segment_label string" if labelled else ""))
+
+
+def frame(df: DataFrame) -> pd.DataFrame:
+    return df.toArrow().to_pandas()
+
+
+def sql_frame(sql: str, data_dir: str) -> pd.DataFrame:
+    return pd.DataFrame(sql_rows(sql, data_dir), columns=[row[0] for row in sql_rows(f"DESCRIBE {sql}", data_dir)])

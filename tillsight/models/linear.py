@@ -51,10 +51,10 @@ class LinearModel(NamedTuple):
         return F.expr(f"exp({self._predictor()})")
 
 
-def _examples(training: DataFrame, terms: Sequence[str], label: str, offset: str = "0") -> DataFrame:
+def _examples(training: DataFrame, terms: Sequence[str], label: str, weight: str = "1") -> DataFrame:
     features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
     return training.select(
-        features.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({offset}) AS offset")
+        features.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
     )
 
 
@@ -69,15 +69,16 @@ def fit_probability(training: DataFrame, outcome: str, terms: Sequence[str] = BE
     return LinearModel({"1": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))})
 
 
-def fit_amount(training: DataFrame, amount: str, offset: str, terms: Sequence[str] = BEHAVIOUR) -> LinearModel:
-    """Poisson regression of an amount that is often 0, as a multiple of ``exp(offset)``.
+def fit_amount(training: DataFrame, amount: str, base: str, terms: Sequence[str] = BEHAVIOUR) -> LinearModel:
+    """Poisson regression of an amount that is often 0, as a multiple of a positive ``base``.
 
-    Its predictions are never negative and add up to the training total.
+    Its predictions are never negative and add up to the training total. The multiple is fitted with the
+    base as weight. The equivalent fit with an offset starts so far off that it may not converge.
     """
     mean = training.selectExpr(f"avg(double({amount}))").first()[0]
     if not mean:
         return LinearModel({} if mean is None else {"1": -_CERTAIN})
-    regression = GeneralizedLinearRegression(family="poisson", offsetCol="offset", regParam=1e-4, tol=1e-4)
-    fitted = regression.fit(_examples(training, terms, amount, offset))
+    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-3, maxIter=100)
+    fitted = regression.fit(_examples(training, terms, f"double({amount}) / ({base})", base))
     weights = dict(zip(terms, fitted.coefficients.toArray().tolist()))
-    return LinearModel({"1": fitted.intercept, offset: 1.0, **weights})
+    return LinearModel({"1": fitted.intercept, f"ln({base})": 1.0, **weights})

@@ -66,7 +66,7 @@ def spend_forecast(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Predic
         customers.selectExpr(*_VALUES, "later_revenue AS actual_spend")
         for customers in training_and_scoring(sales, horizon_days)
     )
-    model = fit_amount(training, "actual_spend", offset="log1p(double(monetary))")
+    model = fit_amount(training, "actual_spend", base="1 + double(monetary)")
     scored = scoring.withColumn("predicted_spend", model.amount())
     quality = attach(scored, training.selectExpr("avg(double(actual_spend)) AS usual")).selectExpr(
         "count(*) AS customers",

@@ -1,75 +1,73 @@
 """Exact ranks without sorting a whole table, or a whole group, in one task.
 
-Rows are cut into bands of neighbouring sort keys. A row's rank is the number of rows in earlier
-bands, which is a small aggregate, plus its row number within its band. Only the bands' balance
-depends on the sampled bounds; the ranks do not. A large group or a heavily tied value simply spans
-many bands.
-
-``order`` names numeric columns. They sort ascending, nulls first, and tell all rows of a group apart.
+Rows are counted in bands of neighbouring values. A row's rank is the number of rows in earlier bands,
+which follows from that histogram, plus its row number within its band. A band that proves too large,
+such as all one-time buyers, is cut again: by value while its values differ, then by the tie-breaker.
+Nothing is sampled, so a retried task puts every row in the same band again.
+
+``order`` names numeric columns that sort ascending and together tell the rows of a group apart. The
+first may hold nulls, which come first. The input is read once per histogram and once for the result,
+so it should be stored or checkpointed.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-from tillsight.operators.relational import attach
 
-BANDS_PER_PARTITION = 8
-MAX_BANDS = 32_768
+from tillsight.operators.relational import attach, broadcast_if_small, join_null_safe
 
+# No task sorts a band with more rows than this.
+BAND_ROWS = 250_000
 
-def _band_bounds(keys: DataFrame, bands: int) -> Column:
-    """A sorted array of at most ``bands`` random rows of ``keys``: that with the lowest hash in each slot."""
-    fields = ", ".join(f"min_by({name}, _hash) AS {name}" for name in keys.columns)
-    sample = (
-        keys.selectExpr("*", "xxhash64(*) AS _hash")
-        .groupBy(F.expr(f"pmod(_hash, {bands})"))
-        .agg(F.expr(f"to_json(struct({fields})) AS bound"))
-        .collect()
-    )
-    return F.sort_array(F.from_json(F.lit(f"[{','.join(row.bound for row in sample)}]"), ArrayType(keys.schema)))
-
-
-def _with_band(df: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
-    """Add ``_band``, the number of bounds below the row, by binary search.
-
-    The bounds are constants in the plan, so a retried task puts each row in the same band again.
-    """
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bands = min(BANDS_PER_PARTITION * partitions, MAX_BANDS) - 1
-    key = [f"xxhash64({', '.join(within)}) AS _group", *order] if within else list(order)
-    strides = ", ".join(str(1 << power) for power in reversed(range(bands.bit_length())))
-    search = "(band, stride) -> if(get(_bounds, band + stride - 1) < _key, band + stride, band)"
-    bounds = _band_bounds(df.selectExpr(*key), bands)
-    return df.withColumns({"_bounds": bounds, "_key": F.expr(f"struct({', '.join(key)})")}).selectExpr(
-        *df.columns, f"aggregate(array({strides}), 0, {search}) AS _band"
-    )
+# The first bands lie on a logarithmic scale and are 0.4% wide, so money needs a few thousand of them.
+BANDS_PER_LOG_UNIT = 256
+MAX_CUTS = 4_096
 
 
-def _band_offsets(banded: DataFrame, within: Sequence[str], amount: str = "0") -> DataFrame:
-    """Per band: its rows, the rows and amount before it, and its group's. A window sees only bands."""
-    group = f"PARTITION BY {', '.join(within)}" if within else ""
+def _histogram(banded: DataFrame, order: Sequence[str], within: Sequence[str], amount: str) -> DataFrame:
+    """Per band: its rows and ranges, the rows and amount before it, and the totals of its group."""
+    ranges = (f"{end}({name}) AS _{end}_{name}" for name in order for end in ("min", "max"))
+    siblings = f"PARTITION BY {', '.join([*within, '_parent'])}"
     return (
-        banded.groupBy(*within, "_band")
-        .agg(F.expr("count(*) AS _rows"), F.expr(f"sum({amount}) AS _amount"))
+        banded.groupBy(*within, "_parent", "_band")
+        .agg(
+            *map(F.expr, ("count(*) AS _rows", f"sum({amount}) AS _amount", *ranges)),
+            *(F.expr(f"max({name}) AS _known_{name}") for name in ("_amount_before", "n", "grand_total")),
+        )
         .selectExpr(
-            *within,
-            "_band",
-            "_rows",
-            f"sum(_rows) OVER ({group} ORDER BY _band) - _rows AS _rows_before",
-            f"sum(_amount) OVER ({group} ORDER BY _band) - _amount AS _amount_before",
-            f"sum(_rows) OVER ({group}) AS n",
-            f"sum(_amount) OVER ({group}) AS grand_total",
+            "* EXCEPT (_amount, _known__amount_before, _known_n, _known_grand_total)",
+            f"_parent + sum(_rows) OVER ({siblings} ORDER BY _band) - _rows AS _rows_before",
+            f"_known__amount_before + sum(_amount) OVER ({siblings} ORDER BY _band) - _amount AS _amount_before",
+            f"coalesce(_known_n, sum(_rows) OVER ({siblings})) AS n",
+            f"coalesce(_known_grand_total, sum(_amount) OVER ({siblings})) AS grand_total",
         )
     )
 
 
-def _ranked(banded: DataFrame, offsets: DataFrame, order: Sequence[str], within: Sequence[str]) -> DataFrame:
-    band = [*within, "_band"]
-    window = f"PARTITION BY {', '.join(band)} ORDER BY {', '.join(order)}"
-    return attach(banded, offsets, band).selectExpr("*", f"_rows_before + row_number() OVER ({window}) AS rank")
+def _in_small_bands(
+    df: DataFrame, order: Sequence[str], within: Sequence[str], amount: str = "0", keep: str = "true"
+) -> DataFrame:
+    """The rows with their band's line of the :func:`_histogram`, leaving out bands that fail ``keep``."""
+    too_large = f"_rows > {BAND_ROWS} AND ({' OR '.join(f'_min_{name} < _max_{name}' for name in order)})"
+    across = " ".join(
+        f"WHEN _min_{name} < _max_{name} THEN double({name} * 1BD - _min_{name}) / double(_max_{name} * 1BD - _min_{name})"
+        for name in order
+    )
+    finer_band = f"if({too_large}, floor(CASE {across} END * least({MAX_CUTS}, 8 * _rows DIV {BAND_ROWS})), 0)"
+    first_band = f"floor(sign({order[0]}) * log1p(abs(double({order[0]}))) * {BANDS_PER_LOG_UNIT})"
+    unknown = ("0 AS _amount_before", "bigint(NULL) AS n", "int(NULL) AS grand_total")
+    banded = df.selectExpr("*", "0L AS _parent", f"{first_band} AS _band", *unknown)
+    while True:
+        bands = broadcast_if_small(_histogram(banded, order, within, amount).where(keep))
+        placed = join_null_safe(banded.select(*df.columns, "_parent", "_band"), bands, [*within, "_parent", "_band"])
+        if bands.where(too_large).isEmpty():
+            return placed
+        banded = placed.withColumns({"_parent": F.expr("_rows_before"), "_band": F.expr(finer_band)})
+
+
+def _within_band(order: Sequence[str], within: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join([*within, '_rows_before'])} ORDER BY {', '.join(order)}"
 
 
 def ordinal_rank(
@@ -78,33 +76,29 @@ def ordinal_rank(
     """Add ``rank``, from 1 without gaps or repeats in each group, and the group's size ``n``.
 
     With ``running``, also add that column's ``running_total`` up to the row, and its ``grand_total``.
-    ``df`` is read three times, so it should be stored or checkpointed.
     """
-    banded = _with_band(df, order, within)
-    ranked = _ranked(banded, _band_offsets(banded, within, running or "0"), order, within)
-    if not running:
-        return ranked.select(*df.columns, "rank", "n")
-    so_far = Window.partitionBy(*within, "_band").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running_total = (F.col("_amount_before") + F.sum(running).over(so_far)).alias("running_total")
-    return ranked.select(*df.columns, "rank", "n", running_total, "grand_total")
+    band = _within_band(order, within)
+    amount = f"coalesce({running}, 0)" if running else "0"
+    added = [f"_rows_before + row_number() OVER ({band}) AS rank", "n"]
+    if running:
+        added += [f"_amount_before + sum({amount}) OVER ({band} ROWS UNBOUNDED PRECEDING) AS running_total"]
+        added += ["grand_total"]
+    return _in_small_bands(df, order, within, amount).selectExpr(*df.columns, *added)
 
 
 def rows_at(df: DataFrame, order: Sequence[str], ranks: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     """Each group's rows at the given ranks, which are SQL expressions of the group's size ``n``.
 
     Adds ``n`` and ``slot``, the position in ``ranks`` that the row answers. Only the few bands that hold
-    a wanted rank are shuffled and sorted. ``df`` is read three times.
+    a wanted rank are cut further, shuffled and sorted.
     """
-    wanted = f"array({', '.join(ranks)})"
-    banded = _with_band(df, order, within)
-    offsets = _band_offsets(banded, within).where(
-        f"exists({wanted}, rank -> rank - _rows_before BETWEEN 1 AND _rows)"
-    )
+    holds_one = " OR ".join(f"({rank}) - _rows_before BETWEEN 1 AND _rows" for rank in ranks)
     return (
-        _ranked(banded, offsets, order, within)
-        .selectExpr("*", f"posexplode({wanted}) AS (slot, _wanted)")
-        .where("rank = _wanted")
-        .select(*df.columns, "n", "slot")
+        _in_small_bands(df, order, within, keep=holds_one)
+        .selectExpr(*df.columns, "n", f"_rows_before + row_number() OVER ({_within_band(order, within)}) AS _rank")
+        .selectExpr("*", f"posexplode(array({', '.join(ranks)})) AS (slot, _wanted)")
+        .where("_rank = _wanted")
+        .drop("_rank", "_wanted")
     )
 
 

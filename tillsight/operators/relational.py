@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillsight.sources.scratch import checkpoint
+
 BROADCAST_ROWS = 50_000
 BROADCAST_KEYS = 2_000_000
 
@@ -42,9 +44,9 @@ def held_if_small(df: DataFrame) -> DataFrame | None:
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """Broadcast a narrow summary if it proves small; otherwise leave it to a shuffled, skew-split join."""
+    """A narrow summary, computed: broadcast if it proves small, else checkpointed for a shuffled join."""
     held = held_if_small(df)
-    return df if held is None else F.broadcast(held)
+    return checkpoint(df) if held is None else F.broadcast(held)
 
 
 def attach(df: DataFrame, summary: DataFrame, within: Sequence[str] = (), how: str = "inner") -> DataFrame:

@@ -40,15 +40,15 @@ def with_rank_bins(
     ends = [bin_end(number, bins) for number in range(1, bins)]
     measures = stacked_measures(customers, *within, "customer_id", values=values)
     last_in_bin = ranking.rows_at(measures, ["value", "customer_id"], ends, [*within, "measure"])
-    edge = "sort_array(collect_list(struct(value, customer_id)) FILTER (WHERE measure = '{0}')) AS _{0}_edges"
-    edges = last_in_bin.groupBy(*within).agg(*(F.expr(edge.format(name)) for name in values))
-
-    def bin_of(name: str) -> str:
-        key = f"struct(CAST({values[name]} AS {MONEY}) AS value, customer_id)"
-        return " + ".join(["1", *(f"int({key} > get(_{name}_edges, {slot}))" for slot in range(bins - 1))])
-
     kept = [name for name in customers.columns if name not in values]
-    return attach(customers, edges, within).selectExpr(*kept, *(f"{bin_of(name)} AS {name}" for name in values))
+    keyed = customers.selectExpr(*kept, *(f"struct({value} AS value, customer_id) AS {name}" for name, value in values.items()))
+    types, slots = dict(keyed.dtypes), range(bins - 1)
+    edge = "any_value(CAST(struct(value, customer_id) AS {2})) FILTER (WHERE measure = '{0}' AND slot = {1}) AS _{0}_{1}"
+    edges = last_in_bin.groupBy(*within).agg(
+        *(F.expr(edge.format(name, slot, types[name])) for name in values for slot in slots)
+    )
+    passed = {name: " + ".join(f"int({name} > _{name}_{slot})" for slot in slots) for name in values}
+    return attach(keyed, edges, within).selectExpr(*kept, *(f"1 + {passed[name]} AS {name}" for name in values))
 
 
 def rfm_quantile_scores(rfm: DataFrame, within: Sequence[str] = (), bins: int = BINS) -> DataFrame:

@@ -33,6 +33,10 @@ class Folder:
         file_system, path = self._locate()
         return file_system.exists(path)
 
+    def is_complete(self) -> bool:
+        """Whether a Spark job has finished writing the folder."""
+        return (self / "_SUCCESS").exists()
+
     def children(self) -> list["Folder"]:
         """What lies directly in the folder, by name, without hidden files. Nothing if it is missing."""
         file_system, path = self._locate()

@@ -1,7 +1,8 @@
 """Invoice CSV files: Latin-1, one record per line, a header and eight columns known only by position.
 
 Spark's CSV source can neither refuse a whole file for its header nor notice a record that is cut off
-inside its last quote. So files are read as splittable text and each line is parsed with ``from_csv``.
+inside its last quote. So files are read as splittable text, and built-in string functions split each
+line and cast it to ``schemas.CSV_RAW``.
 """
 
 from pyspark.sql import Column, DataFrame, DataFrameReader
@@ -24,8 +25,16 @@ OUTCOMES = ("refused", "empty", "malformed", "guest", "loadable")
 COLUMNS = schemas.columns(schemas.CSV_RAW)
 
 _NUMBERS = {"quantity": parsing.INTEGER, "unit_price": parsing.NUMBER, "customer_id": parsing.NUMBER}
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
-_HAS_ALL_FIELDS = rf"record RLIKE r'\A{_FIELD}(?:,{_FIELD}){{{len(COLUMNS) - 1}}}\z'"
+
+# A field may start with a quoted part, inside which commas do not count. Any other quote is a character.
+_ENCLOSED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf'(?:{_ENCLOSED}|(?!"))[^,]*+'
+
+# A record's fields as written, null if a quote stays open. Most records have no quotes and need no pattern.
+_FIELDS = rf"""CASE
+    WHEN NOT contains(record, '"') THEN split(record, ',')
+    WHEN record RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN regexp_extract_all(record || ',', r'({_FIELD}),')
+END"""
 
 
 def file_lines(reader: DataFrameReader | DataStreamReader, source: Folder, encoding: str = ENCODING) -> DataFrame:
@@ -57,14 +66,9 @@ def _file_name() -> Column:
     )
 
 
-def classify_records(lines: DataFrame) -> DataFrame:
-    """Every line with its ``file_name``, whether that file is ``accepted``, its ``outcome`` and its values.
-
-    The outcome is ``header`` or one of ``OUTCOMES``. A first scan finds each file's header, and a second
-    one parses. Both number the lines alike, since they read the same splits in the same order.
-    """
-    numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    files = (
+def _headers(numbered: DataFrame) -> DataFrame:
+    """One row per file: its name, where its header is, and whether the header has the right width."""
+    return (
         numbered.where("in_first_split")
         .selectExpr("*", "row_number() OVER (PARTITION BY path ORDER BY position) AS line_no")
         .where("line_no = 1")
@@ -72,33 +76,60 @@ def classify_records(lines: DataFrame) -> DataFrame:
             "path",
             _file_name().alias("file_name"),
             F.expr("position AS header_position"),
-            F.expr(f"{_HAS_ALL_FIELDS} AS accepted"),
+            F.expr(f"array_size({_FIELDS}) <=> {len(COLUMNS)} AS accepted"),
         )
     )
-    all_text = ", ".join(f"{name} string" for name in COLUMNS)
-    fields = F.when(F.expr(_HAS_ALL_FIELDS), F.from_csv("record", all_text, {"escape": '"'}))
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    text = {name: f"if(fields.{name} IN ({markers}), NULL, fields.{name})" for name in COLUMNS}
-    bad_number = " OR ".join(rf"{text[name]} NOT RLIKE r'\A *+{form} *+\z'" for name, form in _NUMBERS.items())
-    outcome = f"""CASE
-        WHEN position = header_position THEN 'header'
-        WHEN NOT accepted THEN 'refused'
-        WHEN record = '' THEN 'empty'
-        WHEN fields IS NULL OR {bad_number} THEN 'malformed'
-        WHEN {text["quantity"]} IS NOT NULL AND try_cast(fields.quantity AS BIGINT) IS NULL THEN 'malformed'
-        WHEN {text["customer_id"]} IS NULL THEN 'guest'
-        ELSE 'loadable'
-    END"""
-    parsed = with_computed_once(attach(numbered, files, ["path"]), {"fields": fields})
-    values = (f"try_cast({text[name]} AS {kind}) AS {name}" for name, kind in schemas.types(schemas.CSV_RAW).items())
-    return with_computed_once(parsed, {"outcome": F.expr(outcome)}).selectExpr(
-        "file_name", "accepted", "outcome", "record", *values
+
+
+def _text_at(position: int) -> Column:
+    """A field without its enclosing quotes, null if it is a marker for a missing value."""
+    field = f"get(fields, {position})"
+    markers = ", ".join(f"""'{marker}', '"{marker}"'""" for marker in NULL_MARKERS)
+    return F.expr(
+        rf"""CASE
+            WHEN {field} IN ({markers}) THEN NULL
+            WHEN startswith({field}, '"') AND {field} RLIKE r'\A{_ENCLOSED}\z'
+                THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+            ELSE {field}
+        END"""
+    )
+
+
+def _outcome() -> Column:
+    bad_number = " OR ".join(rf"{name} NOT RLIKE r'\A *+{form} *+\z'" for name, form in _NUMBERS.items())
+    return F.expr(
+        f"""CASE
+            WHEN position = header_position THEN 'header'
+            WHEN NOT accepted THEN 'refused'
+            WHEN record = '' THEN 'empty'
+            WHEN NOT array_size(fields) <=> {len(COLUMNS)} OR {bad_number} THEN 'malformed'
+            WHEN quantity IS NOT NULL AND try_cast(quantity AS BIGINT) IS NULL THEN 'malformed'
+            WHEN customer_id IS NULL THEN 'guest'
+            ELSE 'loadable'
+        END"""
+    )
+
+
+def classify_records(lines: DataFrame) -> DataFrame:
+    """Every line with its ``file_name``, whether that file is ``accepted``, its ``outcome`` and its values.
+
+    The outcome is ``header`` or one of ``OUTCOMES``. A first scan finds each file's header, and a second
+    one parses. Both number the lines alike, since they read the same splits in the same order.
+    """
+    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    split = with_computed_once(attach(numbered, _headers(numbered), ["path"]), {"fields": F.expr(_FIELDS)})
+    texts = with_computed_once(split, {name: _text_at(position) for position, name in enumerate(COLUMNS)})
+    values = (
+        f"if(outcome IN ('guest', 'loadable'), CAST({name} AS {kind}), NULL) AS {name}"
+        for name, kind in schemas.types(schemas.CSV_RAW).items()
     )
+    classified = with_computed_once(texts, {"outcome": _outcome()})
+    return classified.selectExpr("file_name", "accepted", "outcome", "record", *values)
 
 
 def read_records(source: Folder, encoding: str = ENCODING) -> DataFrame:
-    """:func:`classify_records` for a file or a folder of files."""
-    if not source.children():
+    """:func:`classify_records` for a file or a folder. A folder may be empty only if it is marked complete."""
+    if not source.children() and not source.is_complete():
         raise FileNotFoundError(f"There are no invoice files at {source.path}.")
     return classify_records(file_lines(source.spark.read, source, encoding))
 

@@ -26,9 +26,6 @@ class Write(NamedTuple):
     name: str
     folder: Folder
 
-    def is_complete(self) -> bool:
-        return (self.folder / "_SUCCESS").exists()
-
 
 class Table:
     """A Parquet table that is replaced, or appended to, wholly or not at all.
@@ -117,14 +114,15 @@ class Table:
         return sorted(found, key=lambda write: write.number)
 
     def _named(self, name: str) -> list[Write]:
-        return [write for write in self._writes() if write.name == name and write.is_complete()]
+        return [write for write in self._writes() if write.name == name and write.folder.is_complete()]
 
     def _current(self) -> list[Write]:
         current = []
-        for write in filter(Write.is_complete, reversed(self._writes())):
-            current.append(write)
-            if write.replaces:
-                break
+        for write in reversed(self._writes()):
+            if write.folder.is_complete():
+                current.append(write)
+                if write.replaces:
+                    break
         return current[::-1]
 
     def _required(self) -> list[Write]:

@@ -21,7 +21,7 @@ class Landing:
         sound = "outcome = 'loadable'"
         rows = records.where("outcome IN ('loadable', 'refused', 'malformed')").selectExpr(
             "file_name",
-            *(f"if({sound}, {name}, NULL) AS {name}" for name in invoice_csv.COLUMNS),
+            *invoice_csv.COLUMNS,
             f"if({sound}, NULL, outcome) AS reason",
             f"if({sound}, NULL, record) AS record",
         )
