@@ -93,14 +93,10 @@ def test_a_plain_file_gives_the_customers_worked_out_by_hand(folder, tmp_path, l
     ]
 
 
-def test_a_file_read_in_many_splits_loses_only_its_header(spark, folder, tmp_path):
+def test_a_file_read_in_many_splits_loses_only_its_header(configure, folder, tmp_path):
     (tmp_path / "big.csv").write_text("".join(f"{number},A,x,1,,1,1,Home\n" for number in range(3000)))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
-    try:
-        lines = invoice_csv.ingest_csv(folder).selectExpr("int(invoice_no)", "spark_partition_id()")
-        numbers, tasks = zip(*rows(lines))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    configure({"spark.sql.files.maxPartitionBytes": "4k"})
+    numbers, tasks = zip(*rows(invoice_csv.ingest_csv(folder).selectExpr("int(invoice_no)", "spark_partition_id()")))
     assert sorted(numbers) == list(range(1, 3000)) and len(set(tasks)) > 10
 
 

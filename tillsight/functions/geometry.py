@@ -47,23 +47,11 @@ def cheapest_start(
     return min(runs, key=lambda centres: squared_distances(centres, cells).min(axis=0) @ weights)
 
 
-def silhouettes(
-    points: np.ndarray, segments: np.ndarray, cells: np.ndarray, variances: np.ndarray, members: np.ndarray
-) -> np.ndarray:
-    """Each point's silhouette among cells that hold ``members[cell, segment]`` points, itself included.
+def summed_distances(points: np.ndarray, cells: np.ndarray, variances: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Each point's total distance to each segment, of which a cell holds ``members[cell, segment]`` points.
 
     The mean distance to a cell's points is taken as that to its mean, widened by the two thirds of its
     variance that lie across the line of sight. That is exact for cells of equal points.
     """
     blocks = np.array_split(points, 1 + len(points) * len(cells) // BLOCK_DISTANCES)
-    sums = np.vstack([np.sqrt(squared_distances(block, cells) + variances * 2 / 3) @ members for block in blocks])
-    sizes = members.sum(axis=0)
-    own = segments[:, None] == np.arange(len(sizes))
-    others = sizes - own
-    means = np.divide(sums, others, out=np.full_like(sums, np.inf), where=others > 0)
-    inner, outer = means[own], np.where(own, np.inf, means).min(axis=1)
-    larger = np.maximum(inner, outer)
-    defined = np.isfinite(larger) & (larger > 0)
-    result = np.zeros(len(points))
-    result[defined] = (outer[defined] - inner[defined]) / larger[defined]
-    return result
+    return np.vstack([np.sqrt(squared_distances(block, cells) + variances * 2 / 3) @ members for block in blocks])

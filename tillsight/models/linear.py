@@ -7,7 +7,6 @@ by an analyst, and scores inside whole-stage code generation.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,11 +50,16 @@ class LinearModel(NamedTuple):
         return F.expr(f"exp({self._predictor()})")
 
 
-def _examples(training: DataFrame, terms: Sequence[str], label: str, weight: str = "1") -> DataFrame:
-    features = array_to_vector(F.expr(f"array({', '.join(f'double({term})' for term in terms)})"))
-    return training.select(
-        features.alias("features"), F.expr(f"double({label}) AS label"), F.expr(f"double({weight}) AS weight")
+def _fit(training: DataFrame, terms: Sequence[str], label: str, weight: str, family: str, ridge: float) -> dict:
+    """Coefficients by reweighted least squares, which needs a handful of passes where L-BFGS needs dozens."""
+    examples = training.select(
+        array_to_vector(F.array(*(F.expr(f"double({term})") for term in terms))).alias("features"),
+        F.expr(f"double({label}) AS label"),
+        F.expr(f"double({weight}) AS weight"),
     )
+    regression = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=ridge, tol=1e-3, maxIter=100)
+    fitted = regression.fit(examples)
+    return {"1": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))}
 
 
 def fit_probability(training: DataFrame, outcome: str, terms: Sequence[str] = BEHAVIOUR) -> LinearModel:
@@ -65,8 +69,7 @@ def fit_probability(training: DataFrame, outcome: str, terms: Sequence[str] = BE
         return LinearModel({})
     if rate in (0, 1):
         return LinearModel({"1": _CERTAIN if rate else -_CERTAIN})
-    fitted = LogisticRegression(regParam=1 / examples, tol=1e-5).fit(_examples(training, terms, outcome))
-    return LinearModel({"1": fitted.intercept, **dict(zip(terms, fitted.coefficients.toArray().tolist()))})
+    return LinearModel(_fit(training, terms, outcome, "1", "binomial", ridge=1 / examples))
 
 
 def fit_amount(training: DataFrame, amount: str, base: str, terms: Sequence[str] = BEHAVIOUR) -> LinearModel:
@@ -78,7 +81,5 @@ def fit_amount(training: DataFrame, amount: str, base: str, terms: Sequence[str]
     mean = training.selectExpr(f"avg(double({amount}))").first()[0]
     if not mean:
         return LinearModel({} if mean is None else {"1": -_CERTAIN})
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=1e-4, tol=1e-3, maxIter=100)
-    fitted = regression.fit(_examples(training, terms, f"double({amount}) / ({base})", base))
-    weights = dict(zip(terms, fitted.coefficients.toArray().tolist()))
-    return LinearModel({"1": fitted.intercept, f"ln({base})": 1.0, **weights})
+    multiple = _fit(training, terms, f"double({amount}) / ({base})", base, "poisson", ridge=1e-4)
+    return LinearModel({**multiple, f"ln({base})": 1.0})

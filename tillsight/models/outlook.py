@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import schemas
+from tillsight.concurrency import in_parallel
 from tillsight.models.linear import LinearModel, fit_amount, fit_probability
 from tillsight.operators import rfm
 from tillsight.operators.relational import attach
@@ -36,7 +37,7 @@ def training_and_scoring(sales: DataFrame, horizon_days: int = HORIZON_DAYS) ->
         cutoff = latest and latest - timedelta(days=count * horizon_days)
         return rfm.with_recency(checkpoint(rfm.customers_at(sales, cutoff, horizon_days)), cutoff)
 
-    return horizons_back(2), horizons_back(1)
+    return tuple(in_parallel(sales.sparkSession, lambda: horizons_back(2), lambda: horizons_back(1)))
 
 
 def churn_probability(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Prediction:

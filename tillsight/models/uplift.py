@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import schemas
+from tillsight.concurrency import in_parallel
 from tillsight.functions.labels import AT_RISK, LOST
 from tillsight.models.linear import BEHAVIOUR, LinearModel, fit_probability
 from tillsight.models.outlook import Prediction
@@ -52,7 +53,9 @@ def uplift_call_list(outcomes: DataFrame, scored: DataFrame, lapsed: Sequence[st
     """Rank all lapsed customers by uplift. ``scored`` must describe customers as they were before the trials."""
     customers = dated_customers(scored).select(*schemas.columns(schemas.RFM), "segment_label")
     examples = checkpoint(outcomes.join(customers, "customer_id").selectExpr("*", "int(arm = 'offer') AS offered"))
-    model = fit_probability(examples, "returned", TERMS)
+    model, quality = in_parallel(
+        scored.sparkSession, lambda: fit_probability(examples, "returned", TERMS), lambda: held_out_lift(examples)
+    )
     candidates = with_uplift(filter_segments(customers, lapsed), model)
     ranked = ranking.ordinal_rank(candidates.selectExpr("*", "-uplift AS loss"), ["loss", "customer_id"])
-    return Prediction(model, ranked.selectExpr(*candidates.columns, "rank AS call_rank"), held_out_lift(examples))
+    return Prediction(model, ranked.selectExpr(*candidates.columns, "rank AS call_rank"), quality)

@@ -54,10 +54,7 @@ class Clustering:
 def _squared_distances(centres: str, k: int) -> str:
     """SQL for the point's squared distances to an array of at most ``k`` centres."""
     terms = (
-        " + ".join(
-            f"({name} - get({centres}, {segment})[{axis}]) * ({name} - get({centres}, {segment})[{axis}])"
-            for axis, name in enumerate(POINT)
-        )
+        " + ".join(f"pow({name} - get({centres}, {segment})[{axis}], 2)" for axis, name in enumerate(POINT))
         for segment in range(k)
     )
     return f"array({', '.join(terms)})"

@@ -24,46 +24,64 @@ BAND_ROWS = 250_000
 BANDS_PER_LOG_UNIT = 256
 MAX_CUTS = 4_096
 
+# What a band knows of the band that it was cut from: the column there, and the value for a first band.
+_INHERITED = {
+    "_parent": ("_rows_before", "0L"),
+    "_parent_amount": ("_amount_before", "0"),
+    "_known_n": ("n", "bigint(NULL)"),
+    "_known_total": ("grand_total", "int(NULL)"),
+}
+
 
 def _histogram(banded: DataFrame, order: Sequence[str], within: Sequence[str], amount: str) -> DataFrame:
     """Per band: its rows and ranges, the rows and amount before it, and the totals of its group."""
-    ranges = (f"{end}({name}) AS _{end}_{name}" for name in order for end in ("min", "max"))
+    ranges = {f"_{end}_{name}": f"{end}({name})" for name in order for end in ("min", "max")}
+    figures = {"_rows": "count(*)", "_amount": f"sum({amount})", **ranges}
     siblings = f"PARTITION BY {', '.join([*within, '_parent'])}"
     return (
-        banded.groupBy(*within, "_parent", "_band")
-        .agg(
-            *map(F.expr, ("count(*) AS _rows", f"sum({amount}) AS _amount", *ranges)),
-            *(F.expr(f"max({name}) AS _known_{name}") for name in ("_amount_before", "n", "grand_total")),
-        )
+        banded.groupBy(*within, *_INHERITED, "_band")
+        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in figures.items()))
         .selectExpr(
-            "* EXCEPT (_amount, _known__amount_before, _known_n, _known_grand_total)",
+            *(*within, "_parent", "_band", "_rows", *ranges),
             f"_parent + sum(_rows) OVER ({siblings} ORDER BY _band) - _rows AS _rows_before",
-            f"_known__amount_before + sum(_amount) OVER ({siblings} ORDER BY _band) - _amount AS _amount_before",
+            f"_parent_amount + sum(_amount) OVER ({siblings} ORDER BY _band) - _amount AS _amount_before",
             f"coalesce(_known_n, sum(_rows) OVER ({siblings})) AS n",
-            f"coalesce(_known_grand_total, sum(_amount) OVER ({siblings})) AS grand_total",
+            f"coalesce(_known_total, sum(_amount) OVER ({siblings})) AS grand_total",
         )
     )
 
 
+def _finer_band(order: Sequence[str]) -> str:
+    """A row's slice of its band, along the first column that varies there. Differences are exact decimals."""
+    cases = " ".join(
+        f"WHEN _min_{name} < _max_{name} "
+        f"THEN double({name} * 1BD - _min_{name}) / double(_max_{name} * 1BD - _min_{name})"
+        for name in order
+    )
+    return f"floor(CASE {cases} END * least({MAX_CUTS}, 8 * _rows DIV {BAND_ROWS}))"
+
+
 def _in_small_bands(
     df: DataFrame, order: Sequence[str], within: Sequence[str], amount: str = "0", keep: str = "true"
 ) -> DataFrame:
     """The rows with their band's line of the :func:`_histogram`, leaving out bands that fail ``keep``."""
-    too_large = f"_rows > {BAND_ROWS} AND ({' OR '.join(f'_min_{name} < _max_{name}' for name in order)})"
-    across = " ".join(
-        f"WHEN _min_{name} < _max_{name} THEN double({name} * 1BD - _min_{name}) / double(_max_{name} * 1BD - _min_{name})"
-        for name in order
+    varies = " OR ".join(f"_min_{name} < _max_{name}" for name in order)
+    too_large = f"_rows > {BAND_ROWS} AND ({varies})"
+    banded = df.selectExpr(
+        "*",
+        f"floor(sign({order[0]}) * log1p(abs(double({order[0]}))) * {BANDS_PER_LOG_UNIT}) AS _band",
+        *(f"{first} AS {name}" for name, (_, first) in _INHERITED.items()),
     )
-    finer_band = f"if({too_large}, floor(CASE {across} END * least({MAX_CUTS}, 8 * _rows DIV {BAND_ROWS})), 0)"
-    first_band = f"floor(sign({order[0]}) * log1p(abs(double({order[0]}))) * {BANDS_PER_LOG_UNIT})"
-    unknown = ("0 AS _amount_before", "bigint(NULL) AS n", "int(NULL) AS grand_total")
-    banded = df.selectExpr("*", "0L AS _parent", f"{first_band} AS _band", *unknown)
     while True:
         bands = broadcast_if_small(_histogram(banded, order, within, amount).where(keep))
-        placed = join_null_safe(banded.select(*df.columns, "_parent", "_band"), bands, [*within, "_parent", "_band"])
+        placed = join_null_safe(banded, bands, [*within, "_parent", "_band"])
         if bands.where(too_large).isEmpty():
             return placed
-        banded = placed.withColumns({"_parent": F.expr("_rows_before"), "_band": F.expr(finer_band)})
+        banded = placed.selectExpr(
+            *df.columns,
+            f"if({too_large}, {_finer_band(order)}, 0) AS _band",
+            *(f"{column} AS {name}" for name, (column, _) in _INHERITED.items()),
+        )
 
 
 def _within_band(order: Sequence[str], within: Sequence[str]) -> str:

@@ -10,9 +10,14 @@ from pyspark.sql.types import StructType
 
 from tillsight.sources.scratch import checkpoint
 
+# The most that is ever broadcast: rows of a narrow summary, or bare 64-bit keys.
 BROADCAST_ROWS = 50_000
 BROADCAST_KEYS = 2_000_000
 
+# A customer with this share of a table's rows is spread over this many tasks in a join.
+HOT_SHARE = 0.002
+SALTS = 128
+
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few rows, such as model parameters, as a DataFrame. Going through Arrow spares it a Spark job."""
@@ -37,6 +42,19 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
 
 
+def join_customers(rows: DataFrame, customers: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to a table with one row per customer, salting the customers that have very many rows.
+
+    One scan without a shuffle finds at most ``1 / HOT_SHARE`` candidates. Their rows, and those without an
+    id, are spread by the column ``spread_by``, and only their customer rows are copied.
+    """
+    candidates = rows.select("customer_id").freqItems(["customer_id"], HOT_SHARE).first()[0]
+    is_hot = f"customer_id IN ({', '.join(str(key) for key in candidates if key is not None) or 'NULL'})"
+    salt = f"if(customer_id IS NULL OR {is_hot}, pmod(hash({spread_by}), {SALTS}), 0) AS _salt"
+    copies = f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt"
+    return rows.selectExpr("*", salt).join(customers.selectExpr("*", copies), ["customer_id", "_salt"], how).drop("_salt")
+
+
 def held_if_small(df: DataFrame) -> DataFrame | None:
     """``df`` computed and held in memory, or None if it has more than ``BROADCAST_ROWS`` rows."""
     rows = df.limit(BROADCAST_ROWS + 1).toArrow()
@@ -56,7 +74,7 @@ def attach(df: DataFrame, summary: DataFrame, within: Sequence[str] = (), how: s
     """
     if within:
         return join_null_safe(df, broadcast_if_small(summary), within, how)
-    row = summary.selectExpr("to_json(struct(*))").first()
+    row = summary.select(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})).first()
     constants = F.from_json(F.lit(row[0] if row else "{}"), summary.schema)
     return df.withColumn("_summary", constants).select(*df.columns, "_summary.*")
 

@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight import schemas
+from tillsight.concurrency import in_parallel
 from tillsight.functions import exact, labels
 from tillsight.operators import features, kmeans, silhouette
 from tillsight.operators.relational import attach, held_if_small, small_frame
@@ -24,8 +24,6 @@ MIN_CLUSTER_SHARE = 0.02
 # Typical (recency_days, frequency, monetary) of champions, potential loyalists, at-risk and lost customers.
 STANDARD_PROFILES = ((24, 20, 11500), (27, 3, 843), (204, 5.5, 2100), (391, 1.4, 345))
 
-SCORED_COLUMNS = schemas.columns(schemas.SCORED)
-
 WARNINGS = {
     "has_tiny_cluster": "A cluster holds too few customers to be a useful segment.",
     "has_shared_label": "Several clusters got the same label; look at their profiles.",
@@ -54,19 +52,6 @@ def choose_k(candidates: DataFrame, min_share: float = MIN_CLUSTER_SHARE) -> Dat
     return candidates.selectExpr("*", f"row_number() OVER (ORDER BY {preference}) = 1 AS chosen").orderBy("k")
 
 
-def cluster_customers(rfm: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> tuple[DataFrame, DataFrame]:
-    """The dated customers with their ``segment`` under the best k, and the candidates for k.
-
-    With too few distinct customers for any k, both are empty.
-    """
-    points = features.rfm_points(rfm)
-    candidates = held_if_small(choose_k(evaluate_k(points, ks)))
-    winner = candidates.where("chosen").first()
-    if not winner:
-        return rfm.withColumn("segment", F.lit(0)).limit(0), candidates
-    return points.select(*rfm.columns, kmeans.nearest_centre(winner.centres).alias("segment")), candidates
-
-
 def cluster_means(assigned: DataFrame, within: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
     """Each segment's size, mean values and mean scores ``r``, ``f`` and ``m``, plus ``extra`` aggregates."""
     means = (
@@ -127,19 +112,6 @@ def label_checks(profile: DataFrame, min_share: float = MIN_CLUSTER_SHARE) -> Da
     return checks
 
 
-class Segmentation(NamedTuple):
-    scored: DataFrame
-    candidates: DataFrame
-    profile: DataFrame
-
-
-def segment_customers(rfm: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> Segmentation:
-    """Score the dated customers, cluster them under the best k and name the clusters."""
-    assigned, candidates = cluster_customers(rfm_quantile_scores(rfm), ks)
-    profile = held_if_small(cluster_profile(assigned))
-    return Segmentation(attach_labels(assigned, profile).select(*SCORED_COLUMNS), candidates, profile)
-
-
 @dataclass(frozen=True)
 class SegmentModel:
     """All that is needed to place and label a customer later, without fitting again."""
@@ -165,13 +137,20 @@ class SegmentModel:
         return small_frame(spark, [(*self.scaling, self.centres, self.labels)], self.SCHEMA)
 
     def assign(self, rfm: DataFrame) -> DataFrame:
-        """The dated customers with their points, nearest ``segment`` and ``distance``."""
-        return kmeans.assign_clusters(features.rfm_points(rfm, self.scaling), self.centres)
+        """The dated customers with their points, nearest ``segment`` and ``distance``. None without centres."""
+        points = features.rfm_points(rfm, self.scaling)
+        if not self.centres:
+            return points.selectExpr("*", "0 AS segment", "0D AS distance").limit(0)
+        return kmeans.assign_clusters(points, self.centres)
+
+    def named_by(self, profile: DataFrame) -> "SegmentModel":
+        """The model with the labels of a profile of its segments. A segment without members gets none."""
+        named = dict(profile.select("segment", "label").collect())
+        return replace(self, labels=[named.get(number) for number in range(len(self.centres))])
 
     def named_after(self, scores: DataFrame) -> "SegmentModel":
-        """The model with the labels that these scored customers give its segments. Empty ones get none."""
-        named = dict(name_clusters(cluster_means(self.assign(scores))).select("segment", "label").collect())
-        return SegmentModel(self.scaling, self.centres, [named.get(number) for number in range(len(self.centres))])
+        """The model with the labels that these scored customers give its segments."""
+        return self.named_by(name_clusters(cluster_means(self.assign(scores))))
 
     def label(self, rfm: DataFrame) -> DataFrame:
         """The dated customers with ``segment`` and the model's ``segment_label``."""
@@ -181,5 +160,38 @@ class SegmentModel:
 
 def label_by_profiles(rfm: DataFrame, profiles: Sequence[Sequence[float]] = STANDARD_PROFILES) -> DataFrame:
     """The full scored table from given typical customers instead of a fit."""
-    scores = rfm_quantile_scores(rfm)
-    return SegmentModel.from_profiles(rfm, profiles).named_after(scores).label(scores)
+    scores, model = in_parallel(
+        rfm.sparkSession, lambda: rfm_quantile_scores(rfm), lambda: SegmentModel.from_profiles(rfm, profiles)
+    )
+    return model.named_after(scores).label(scores)
+
+
+def fit_best_model(rfm: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> tuple[SegmentModel, DataFrame]:
+    """The model of the best k, and the candidates for k. With too few distinct customers it has no centres."""
+    scaling = features.fit_scaling(features.log_features(dated_customers(rfm)))
+    candidates = held_if_small(choose_k(evaluate_k(features.rfm_points(rfm, scaling), ks)))
+    winner = candidates.where("chosen").first()
+    return SegmentModel(scaling, winner.centres if winner else []), candidates
+
+
+def cluster_customers(rfm: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+    """The dated customers with their ``segment`` under the best k."""
+    model, _ = fit_best_model(rfm, ks)
+    return model.assign(rfm).select(*rfm.columns, "segment")
+
+
+class Segmentation(NamedTuple):
+    scored: DataFrame
+    model: SegmentModel
+    candidates: DataFrame
+    profile: DataFrame
+
+
+def segment_customers(rfm: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> Segmentation:
+    """Score the dated customers, cluster them under the best k and name the clusters."""
+    scores, (model, candidates) = in_parallel(
+        rfm.sparkSession, lambda: rfm_quantile_scores(rfm), lambda: fit_best_model(rfm, ks)
+    )
+    profile = held_if_small(cluster_profile(model.assign(scores)))
+    model = model.named_by(profile)
+    return Segmentation(model.label(scores), model, candidates, profile)

@@ -36,6 +36,8 @@ def _running_totals(sales: DataFrame) -> DataFrame:
             F.expr("count_if(is_new) AS orders"),
             F.expr("sum(revenue) AS revenue"),
         )
+        # These rows are about to multiply, so adaptive execution must not merge their partitions.
+        .repartition(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
         .selectExpr(
             "customer_id",
             "month AS bought_in",

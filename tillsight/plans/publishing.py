@@ -2,13 +2,12 @@
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from tillsight.concurrency import in_parallel
 from tillsight.functions.labels import AT_RISK, CHAMPIONS, LOYAL
 from tillsight.models.outlook import Prediction
 from tillsight.operators import rfm, scoring
@@ -55,13 +54,6 @@ SEGMENT_INSIGHTS = {
 }
 
 
-def in_parallel(spark: SparkSession, *jobs: Callable[[], object]) -> list:
-    """Run independent Spark jobs at once, so that the short last stages of one do not idle the cluster."""
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
-
-
 def publish_reports(reports: Mapping[str, Report], warehouse: Warehouse) -> dict[str, DataFrame]:
     """Build each report from the stored stages, replace its earlier version, and return what is stored."""
     stages = {stage: getattr(warehouse, stage).read() for report in reports.values() for stage in report.inputs}
@@ -69,7 +61,8 @@ def publish_reports(reports: Mapping[str, Report], warehouse: Warehouse) -> dict
     def publish(name: str, report: Report) -> DataFrame:
         return warehouse.report(name).replace(report.build(*(stages[stage] for stage in report.inputs))).read()
 
-    return dict(zip(reports, in_parallel(warehouse.spark, *(partial(publish, *entry) for entry in reports.items()))))
+    jobs = (partial(publish, name, report) for name, report in reports.items())
+    return dict(zip(reports, in_parallel(warehouse.spark, *jobs)))
 
 
 def long_form(results: Mapping[str, DataFrame], reports: Mapping[str, Report], key_names: Sequence[str]) -> DataFrame:
@@ -88,8 +81,13 @@ def long_form(results: Mapping[str, DataFrame], reports: Mapping[str, Report], k
 def publish_dashboard(export: Folder, warehouse: Warehouse) -> DataFrame:
     """Store the headline figures and the panels of a CSV export, and return the panels."""
     scored = checkpoint(read_scored_csv(export))
-    publish_and_log(concentration.headline_kpis(scored), warehouse.report("headline_kpis"))
-    return warehouse.report("dashboard_panels").replace(dashboard.segment_panels(scored)).read()
+    panels = warehouse.report("dashboard_panels")
+    in_parallel(
+        warehouse.spark,
+        lambda: publish_and_log(concentration.headline_kpis(scored), warehouse.report("headline_kpis")),
+        lambda: panels.replace(dashboard.segment_panels(scored)),
+    )
+    return panels.read()
 
 
 def publish_audiences(

@@ -30,12 +30,12 @@ RECEIPT_SCHEMA = "delivery string, rows_received bigint, guest_rows bigint, rows
 
 
 def monthly_deliveries(feed: DataFrame) -> dict[str, DataFrame]:
-    """The feed's raw lines by month of arrival, in order, named like ``2025-03``. A message counts once."""
+    """The feed's raw lines by month of arrival, in order, named like ``2025-03``."""
     deliveries = {}
     for (first_day,) in sorted(feed.select(month_of("received_at")).distinct().collect()):
         following = (first_day + timedelta(days=31)).replace(day=1)
         month = feed.where(f"received_at >= TIMESTAMP_NTZ '{first_day}' AND received_at < TIMESTAMP_NTZ '{following}'")
-        deliveries[f"{first_day:%Y-%m}"] = month.distinct().select(*schemas.columns(schemas.RAW))
+        deliveries[f"{first_day:%Y-%m}"] = month.select(*schemas.columns(schemas.RAW))
     return deliveries
 
 

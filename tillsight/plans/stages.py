@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillsight.concurrency import in_parallel
 from tillsight.operators import cleaning, rfm, segmentation
-from tillsight.plans.publishing import in_parallel, publish_and_log
+from tillsight.plans.publishing import publish_and_log
 from tillsight.sources import invoice_csv
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import Warehouse
@@ -53,11 +54,12 @@ def set_aside_undated(customers: DataFrame, warehouse: Warehouse) -> int:
 
 
 def build_scored(customers: DataFrame, warehouse: Warehouse) -> int:
-    """Segment the customers; replace the scored table, its export and the reports on the fit."""
+    """Segment the customers; replace the scored table, its export, the model and the reports on the fit."""
     result = segmentation.segment_customers(customers)
     in_parallel(
         warehouse.spark,
         lambda: set_aside_undated(customers, warehouse),
+        lambda: warehouse.model("segments").replace(result.model.to_frame(warehouse.spark)),
         lambda: publish_and_log(result.candidates, warehouse.report("cluster_candidates")),
         lambda: publish_and_log(result.profile, warehouse.report("cluster_profile")),
         lambda: warehouse.report("label_checks").replace(segmentation.label_checks(result.profile)),

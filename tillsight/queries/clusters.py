@@ -78,8 +78,7 @@ def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each dated customer's values and their segment in the winning fit."""
-    assigned, _ = segmentation.cluster_customers(Shop(spark, data_dir).rfm)
-    return assigned
+    return segmentation.cluster_customers(Shop(spark, data_dir).rfm)
 
 
 def feature_transform_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +105,10 @@ def segment_customers(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def csv_to_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stored scored table that the whole job makes of the archived CSV files."""
-    warehouse = Warehouse(spark, output)
-    stages.csv_to_segments(Shop(spark, data_dir).csv_files, warehouse)
+    """The stored scored table that the whole job makes of the archived CSV files. A second start changes nothing."""
+    files, warehouse = Shop(spark, data_dir).csv_files, Warehouse(spark, output)
+    stages.csv_to_segments(files, warehouse)
+    stages.csv_to_segments(files, warehouse)
     return warehouse.scored.read()
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillsight import schemas
 from tillsight.functions import exact, parsing
-from tillsight.operators.relational import small_frame, with_computed_once
+from tillsight.operators.relational import join_customers, small_frame, with_computed_once
 
 
 def segment_panels(scored: DataFrame) -> DataFrame:
@@ -42,22 +42,22 @@ def segment_profile(scored: DataFrame) -> DataFrame:
     return segment_panels(scored).select("segment_name", "avg_recency_days", "avg_frequency", "avg_monetary")
 
 
+def _read_searches(requests: DataFrame) -> DataFrame:
+    """Each request's ``customer_id``, or the ``fault`` of its text."""
+    return with_computed_once(requests, {"number": parsing.typed_number("id_text")}).select(
+        "request_id",
+        parsing.id_from_double("number", truncate=True).alias("customer_id"),
+        F.expr("CASE WHEN coalesce(id_text, '') = '' THEN 'empty' WHEN number IS NULL THEN 'invalid' END AS fault"),
+    )
+
+
 def answer_lookups(requests: DataFrame, scored: DataFrame) -> DataFrame:
     """Answer every search with an ``outcome`` (empty, invalid, not_found or found) and the customer's row.
 
     The text is read as a number and truncated, so ``42.9`` finds customer 42.
     """
-    details = [name for name in scored.columns if name != "customer_id"]
-    searches = (
-        with_computed_once(requests, {"number": parsing.typed_number("id_text")})
-        .withColumn("customer_id", parsing.id_from_double("number", truncate=True))
-        .selectExpr(
-            "request_id",
-            "customer_id",
-            "CASE WHEN coalesce(id_text, '') = '' THEN 'empty' WHEN number IS NULL THEN 'invalid' END AS fault",
-        )
-    )
-    return searches.join(scored.selectExpr("*", "'found' AS hit"), "customer_id", "left").selectExpr(
+    searches, details = _read_searches(requests), scored.drop("customer_id").columns
+    return join_customers(searches, scored.selectExpr("*", "'found' AS hit"), "request_id", "left").selectExpr(
         "request_id", "coalesce(fault, hit, 'not_found') AS outcome", "customer_id", *details
     )
 
@@ -65,5 +65,5 @@ def answer_lookups(requests: DataFrame, scored: DataFrame) -> DataFrame:
 def customer_lookup(scored: DataFrame, id_text: str | None) -> DataFrame:
     """Answer a single search. The id becomes a filter that reaches the scan of a stored table."""
     request = small_frame(scored.sparkSession, [(0, None, id_text)], schemas.LOOKUP_REQUESTS)
-    wanted = answer_lookups(request, scored.limit(0)).first().customer_id
+    wanted = _read_searches(request).first().customer_id
     return answer_lookups(request, scored.where(F.col("customer_id") == wanted)).drop("request_id")

@@ -16,15 +16,11 @@ from tillsight.sources.scratch import checkpoint
 SKETCH_BITS = 14
 
 
-def _by_month(sales: DataFrame) -> DataFrame:
+def with_month(sales: DataFrame) -> DataFrame:
+    """The sales with their ``revenue`` and ``month``."""
     return with_revenue(sales).withColumn("month", month_of("invoice_date"))
 
 
-def monthly_invoices(sales: DataFrame) -> DataFrame:
-    """Revenue per month, customer and invoice: the smallest table that still gives exact distinct counts."""
-    return _by_month(sales).groupBy("month", "customer_id", "invoice_no").agg(F.expr("sum(revenue) AS revenue"))
-
-
 def sales_activity(invoices: DataFrame, *keys: str) -> DataFrame:
     """Distinct customers, distinct invoice numbers and revenue per group."""
     return invoices.groupBy(*keys).agg(
@@ -36,7 +32,9 @@ def sales_activity(invoices: DataFrame, *keys: str) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Active customers, orders and revenue for each calendar month that has sales."""
-    return sales_activity(monthly_invoices(sales), "month").orderBy(F.asc_nulls_last("month"))
+    # Two distinct counts triple their input, so lines are reduced to invoices first.
+    invoices = with_month(sales).groupBy("month", "customer_id", "invoice_no").agg(F.expr("sum(revenue) AS revenue"))
+    return sales_activity(invoices, "month").orderBy(F.asc_nulls_last("month"))
 
 
 def top_countries(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -61,7 +59,7 @@ def top_countries(sales: DataFrame, count: int = 10) -> DataFrame:
 
 def country_monthly_share(sales: DataFrame) -> DataFrame:
     """Each country's revenue per month, as a share of that month and of all time."""
-    cells = checkpoint(_by_month(sales).groupBy("month", "country").agg(exact.total("revenue").alias("revenue")))
+    cells = checkpoint(with_month(sales).groupBy("month", "country").agg(exact.total("revenue").alias("revenue")))
     months = cells.groupBy("month").agg(F.expr("sum(revenue) AS in_month"))
     return (
         attach(cells, months.selectExpr("*", "sum(in_month) OVER () AS in_all"), ["month"])
@@ -77,7 +75,7 @@ def country_monthly_share(sales: DataFrame) -> DataFrame:
 def activity_sketches(sales: DataFrame) -> DataFrame:
     """One summary of bounded size per month and country: mergeable distinct counters and exact revenue."""
     return (
-        _by_month(sales)
+        with_month(sales)
         .groupBy("month", "country")
         .agg(
             F.expr(f"hll_sketch_agg(customer_id, {SKETCH_BITS}) AS customer_sketch"),

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import exact, labels
 from tillsight.operators import ranking, scoring
+from tillsight.operators.relational import join_customers
 from tillsight.operators.rfm import latest_country, with_revenue
-from tillsight.reports.sales import monthly_invoices, sales_activity
+from tillsight.reports.sales import sales_activity, with_month
 from tillsight.schemas import MONEY
 from tillsight.sources.scratch import checkpoint
 
@@ -151,12 +152,10 @@ def rf_score_matrix(scored: DataFrame) -> DataFrame:
     )
 
 
-def segment_monthly_revenue(scored: DataFrame, sales: DataFrame) -> DataFrame:
-    """The monthly sales history of each present segment, to see when its customers went quiet.
-
-    Lines are reduced to invoices before the join. Adaptive execution splits what skew remains.
-    """
-    labelled = monthly_invoices(sales).join(scored.select("customer_id", "segment_label"), "customer_id")
+def segment_monthly_revenue(scored: DataFrame, orders: DataFrame) -> DataFrame:
+    """The monthly sales history of each present segment, from stored or checkpointed order totals."""
+    invoices = with_month(orders).select("month", "customer_id", "invoice_no", "revenue")
+    labelled = join_customers(invoices, scored.select("customer_id", "segment_label"), spread_by="invoice_no")
     return (
         sales_activity(labelled, "month", "segment_label")
         .withColumn("pct_of_month", exact.share_of_total("revenue", 1, within="month"))
