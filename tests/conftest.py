@@ -18,9 +18,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # A zone with summer time shows up any code that lets the session's zone touch a time.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
-    os.environ.setdefault("SPARK_DRIVER_MEMORY", "4g")
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

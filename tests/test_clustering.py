@@ -141,7 +141,8 @@ def test_monthly_tracking_equals_clustering_each_month_alone(run, shop):
         members = members.assign(label=brute.segment_labels(members), before=members.customer_id.map(earlier))
         for (segment, label), group in members.groupby(["segment", "label"]):
             stayed, new = (group.before == segment).sum(), group.before.isna().sum()
-            expected.append((month, segment, label, len(group), group.monetary.sum(), stayed, len(group) - stayed - new, new))
+            flows = (stayed, len(group) - stayed - new, new)
+            expected.append((month, segment, label, len(group), group.monetary.sum(), *flows))
         earlier = dict(zip(members.customer_id, members.segment))
     assert_same_rows(rows(run("monthly_cluster_tracking", shop)), expected)
 
@@ -186,6 +187,20 @@ def test_planted_segments_are_found_whatever_the_partitioning(spark):
     assert list(first.segment_label[::600]) == ["Champions", "Potential Loyalists", "At Risk", "Lost / Churned"]
 
 
+def test_a_population_larger_than_the_sample_and_the_grid(spark):
+    random = np.random.default_rng(6)
+    orders = np.ceil(random.lognormal(0.8, 1, 7000))
+    values = zip(random.exponential(400 / orders**0.5), orders, orders * random.lognormal(5, 0.7, 7000))
+    points = features.rfm_points(customer_frame(spark, [(int(r), int(f), m) for r, f, m in values]))
+    (model,) = kmeans.fit(points, [4])
+    assigned = kmeans.assign_clusters(points, model.centres)
+    estimates = frame(silhouette.customer_silhouettes(assigned))
+    segments, _ = assert_good_centres(estimates[POINT].to_numpy(), np.array(model.centres))
+    exact = brute.silhouettes(estimates[POINT].to_numpy(), segments)
+    assert np.abs(estimates.silhouette - exact).max() <= 0.05
+    assert rows(silhouette.sampled_silhouette(assigned)) == [(3000, pytest.approx(exact.mean(), abs=0.03))]
+
+
 def test_too_few_distinct_points_give_no_model(spark):
     three = point_frame(spark, [0, 1, 2] * 50)
     assert kmeans.fit(three, [4]) == []

@@ -76,7 +76,8 @@ def test_any_mix_of_quotes_and_commas(spark, texts):
     lines = [shops.HEADER, *(f"{a},A,{b},1,,1,1,{c}" for a, b, c in texts)]
     archive = [("fuzz.csv", number, text.encode("latin-1")) for number, text in enumerate(lines)]
     files = replay.restore_csv_files(small_frame(spark, archive, schemas.CSV_ARCHIVE), scratch_folder(spark) / "in")
-    assert_same_rows(rows(invoice_csv.ingest_csv(files)), [row[4] for row in brute.classified_archive(archive) if row[4]])
+    sound = [values for *_, values in brute.classified_archive(archive) if values]
+    assert_same_rows(rows(invoice_csv.ingest_csv(files)), sound)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

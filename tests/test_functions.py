@@ -25,7 +25,8 @@ def check(spark, schema, expression, cases):
 
 def test_ratios_round_once(spark):
     pairs = [(4_999_996, 100_000_000), (1, 4), (3, 4), (250_000_001, 10**9), (-1, 4), (1, 0)]
-    up, even = (evaluate(spark, "a long, b long", pairs, exact.ratio("a", "b", 1, half_even=way)) for way in (False, True))
+    up = evaluate(spark, "a long, b long", pairs, exact.ratio("a", "b", 1))
+    even = evaluate(spark, "a long, b long", pairs, exact.ratio("a", "b", 1, half_even=True))
     assert list(map(str, up)) == ["0.0", "0.3", "0.8", "0.3", "-0.3", "None"]
     assert list(map(str, even)) == ["0.0", "0.2", "0.8", "0.3", "-0.2", "None"]
 

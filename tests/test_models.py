@@ -47,7 +47,8 @@ def test_spend_model_beats_its_baselines(run, sample_shop):
 def test_stored_model_owes_nothing_to_sales_after_the_scoring_cutoff(spark, sample_shop, folder):
     orders, warehouse = Shop(spark, sample_shop).orders, Warehouse(spark, folder.path)
     latest = rfm.latest_time(orders, "invoice_date")
-    thinned = orders.where(f"invoice_date <= {time_literal(latest - timedelta(90))} OR invoice_date = {time_literal(latest)}")
+    cutoff = latest - timedelta(outlook.HORIZON_DAYS)
+    thinned = orders.where(f"invoice_date <= {time_literal(cutoff)} OR invoice_date = {time_literal(latest)}")
     publish_prediction("churn", outlook.churn_probability(orders), warehouse)
     stored = linear.LinearModel.from_frame(warehouse.model("churn").read())
     assert stored.coefficients == pytest.approx(outlook.churn_probability(thinned).model.coefficients, rel=1e-3)
@@ -76,7 +77,8 @@ def test_uplift_finds_a_planted_effect(spark):
     returned = random.random(count) < 0.05 + 0.3 * (recency < 90) + 0.3 * offered * (orders > 1)
     scored = customer_frame(spark, [(int(r), int(f), 50 * f, "At Risk") for r, f in zip(recency, orders)])
     trial = [(i + 1, "offer" if offered[i] else "control", bool(returned[i])) for i in range(count)]
-    prediction = uplift.uplift_call_list(small_frame(spark, trial, "customer_id long, arm string, returned boolean"), scored)
+    outcomes = small_frame(spark, trial, "customer_id long, arm string, returned boolean")
+    prediction = uplift.uplift_call_list(outcomes, scored)
     calls = frame(prediction.customers).sort_values("call_rank")
     assert (calls.frequency[:3000] > 1).all()
     assert dict(calls.groupby("frequency").uplift.mean()) == pytest.approx({1: 0, 6: 0.3}, abs=0.04)

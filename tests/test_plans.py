@@ -15,6 +15,7 @@ from tillsight.plans.ledger import SalesLedger
 from tillsight.queries import clusters_sql, customers_sql, shop_sql
 from tillsight.queries.catalog import QUERIES
 from tillsight.queries.shop import Shop
+from tillsight.sources import invoice_csv
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -25,13 +26,14 @@ def csv_stages(awkward_shop, tmp_path_factory):
     raw = [values for _, _, outcome, _, values in archive if outcome == "loadable"]
     loaded = shops.write_shop(tmp_path_factory.mktemp("loaded"), {"inferred_transactions": raw})
     clean = sql_rows(customers_sql.CLEAN_INFERRED_TRANSACTIONS, loaded)
-    history = [(no, code, None, units, time, price, str(id_), land) for id_, no, code, units, time, price, land in clean]
+    history = [(*row[1:3], None, *row[3:6], str(row[0]), row[6]) for row in clean]
     return shops.write_shop(tmp_path_factory.mktemp("clean"), {"retail_transactions": history}), len(raw)
 
 
 def test_whole_job_builds_once(spark, awkward_shop, csv_stages, folder):
     warehouse = Warehouse(spark, folder.path)
-    assert {result.action for result in stages.csv_to_segments(Shop(spark, awkward_shop).csv_files, warehouse)} == {"built"}
+    first = stages.csv_to_segments(Shop(spark, awkward_shop).csv_files, warehouse)
+    assert {result.action for result in first} == {"built"}
     scored = warehouse.scored.read()
     assert_matches_sql(scored.drop("segment", "segment_label"), shop_sql.QUINTILE_SCORES, csv_stages[0])
     assert_same_rows(rows(warehouse.export.read()), rows(scored))
@@ -61,6 +63,19 @@ def test_stages_without_rows_are_built_again(spark, folder, tmp_path):
     assert warehouse.undated.count() == 1
 
 
+def test_new_raw_lines_make_the_later_stages_stale(spark, folder, tmp_path):
+    def deliver(name, customers):
+        records = (f"1,A,x,{number},1/{number}/2024 9:00,1,{number},Home" for number in customers)
+        (tmp_path / name).write_text("\n".join(["a,b,c,d,e,f,g,h", *records]))
+        return folder / name
+
+    warehouse = Warehouse(spark, (folder / "out").path)
+    stages.csv_to_segments(deliver("first.csv", range(1, 6)), warehouse)
+    warehouse.landing.append(invoice_csv.read_records(deliver("second.csv", range(5, 9))), "second")
+    results = stages.csv_to_segments(folder / "first.csv", warehouse)
+    assert [result[1:] for result in results] == [("skipped", 9), ("built", 8), ("built", 8), ("built", 8)]
+
+
 def test_the_job_stops_at_a_missing_input(spark, folder):
     warehouse = Warehouse(spark, folder.path)
     with pytest.raises(FileNotFoundError):
@@ -94,6 +109,7 @@ def test_a_refresh_resumes_within_a_month(spark, folder, monkeypatch, stopped_at
     with pytest.raises(InterruptedError):
         refresh.refresh_customers(ledger, deliveries)
     resumed = SalesLedger(folder)
+    resumed.totals.compact_after = 1
     assert [refresh.refresh_customers(resumed, deliveries) for _ in range(2)] == [["march", "april"], []]
     assert sorted(rows(resumed.customers().drop("last_purchase_date"))) == [
         (1, 0, 1, 10, "updated"),
@@ -105,7 +121,10 @@ def test_a_refresh_resumes_within_a_month(spark, folder, monkeypatch, stopped_at
 
 @pytest.mark.parametrize(
     ("query", "reports", "width"),
-    [("business_questions_report", publishing.BUSINESS_QUESTIONS, 1), ("segment_insights_report", publishing.SEGMENT_INSIGHTS, 2)],
+    [
+        ("business_questions_report", publishing.BUSINESS_QUESTIONS, 1),
+        ("segment_insights_report", publishing.SEGMENT_INSIGHTS, 2),
+    ],
 )
 def test_report_packs_equal_the_single_reports_on_cluster_labels(run, shop, query, reports, width):
     expected = []

@@ -51,7 +51,12 @@ def test_only_more_than_thirty_percent_dropped_is_flagged(spark, guests, flagged
 
 @pytest.mark.parametrize(
     ("text", "answer"),
-    [("2.9", ("found", 2, 8)), ("3", ("not_found", 3, None)), ("abc", ("invalid", None, None)), ("", ("empty", None, None))],
+    [
+        ("2.9", ("found", 2, 8)),
+        ("3", ("not_found", 3, None)),
+        ("abc", ("invalid", None, None)),
+        ("", ("empty", None, None)),
+    ],
 )
 def test_single_lookup(spark, text, answer):
     (row,) = rows(dashboard.customer_lookup(customer_frame(spark, [(7, 1, 1), (8, 1, 1)]), text))

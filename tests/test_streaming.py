@@ -35,7 +35,10 @@ def day(number: float) -> datetime:
 def receive(job, *messages):
     """Put one file of (customer, day sold, day received) into the inbox and run the job."""
     inbox = Path(job.inbox.create().path)
-    feed = [(0, day(got), *shops.line(customer, when=None if sold is None else day(sold))) for customer, sold, got in messages]
+    feed = [
+        (number, day(received), *shops.line(customer, when=None if sold is None else day(sold)))
+        for number, (customer, sold, received) in enumerate(messages)
+    ]
     shops.write_table(inbox / f"{len(list(inbox.iterdir()))}.parquet", feed, schemas.FEED)
     return job.catch_up()
 

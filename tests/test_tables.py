@@ -65,7 +65,15 @@ def test_upserts_keep_the_newest_row_through_compaction(spark, folder):
     for step in range(6):
         table.upsert(small_frame(spark, [(None, step), (f"key {step % 4}", step)], schema), f"step-{step}")
     assert dict(rows(table.read())) == {None: 5, "key 0": 4, "key 1": 5, "key 2": 2, "key 3": 3}
-    assert table.has("step-0") and table.obsolete_folders()
+    assert table.has("step-5") and len(folder.children()) <= 2
+
+
+def test_changes_may_be_derived_from_the_table_that_they_go_to(spark, folder):
+    table = UpsertTable(folder, "id bigint, visits int", ["id"], compact_after=1)
+    table.upsert(spark.range(1).selectExpr("id", "0 AS visits"))
+    for _ in range(3):
+        table.upsert(table.read().selectExpr("id", "visits + 1 AS visits"))
+    assert rows(table.read()) == [(0, 3)]
 
 
 def test_one_month_is_replaced_alone(spark, folder):

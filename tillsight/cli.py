@@ -47,9 +47,10 @@ def lookup(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    """Run a streaming job on an inbox. Its tables go to streams/JOB in the warehouse."""
+    """Run a streaming job on an inbox. The csv job appends to the raw table; the others write to streams/JOB."""
     warehouse = Warehouse(spark, arguments.warehouse)
-    job = STREAMS[arguments.job](Folder(spark, arguments.inbox), warehouse.folder / "streams" / arguments.job)
+    output = warehouse.folder if arguments.job == "csv" else warehouse.folder / "streams" / arguments.job
+    job = STREAMS[arguments.job](Folder(spark, arguments.inbox), output)
     if hasattr(job, "prepare"):
         job.prepare(warehouse.clean.read())
     if arguments.every:

@@ -1,7 +1,7 @@
 """What a customer will do in the next 90 days: buy nothing, or spend how much.
 
 Both models are validated out of time. They learn from the customers as they stood two horizons before
-the latest sale, and are judged on the customers as they stood one horizon before it.
+the latest sale, and are evaluated on the customers as they stood one horizon before it.
 """
 
 from datetime import timedelta

@@ -30,11 +30,11 @@ def extents(points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 def cell(cuts: int, few_points: int) -> Column:
     """A point's cell, given its group's :func:`extents`. A group fills at most ``max(cuts**3, few_points)``."""
     count = f"if(distinct_points <= {few_points}, {FINEST_CUTS}, {cuts})"
-    steps = (
-        f"least({count} - 1, floor({count} * nvl(try_divide(asinh({name}) - low[{axis}], high[{axis}] - low[{axis}]), 0)))"
-        for axis, name in enumerate(POINT)
-    )
-    return F.expr(" + ".join(f"{step} * {FINEST_CUTS**axis}" for axis, step in enumerate(steps)) + " AS cell")
+    steps = []
+    for axis, name in enumerate(POINT):
+        along = f"coalesce(try_divide(asinh({name}) - low[{axis}], high[{axis}] - low[{axis}]), 0)"
+        steps.append(f"least(floor({along} * {count}), {count} - 1) * {FINEST_CUTS**axis}")
+    return F.expr(" + ".join(steps)).alias("cell")
 
 
 def summarize_cells(points: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -52,7 +52,8 @@ def join_customers(rows: DataFrame, customers: DataFrame, spread_by: str, how: s
     is_hot = f"customer_id IN ({', '.join(str(key) for key in candidates if key is not None) or 'NULL'})"
     salt = f"if(customer_id IS NULL OR {is_hot}, pmod(hash({spread_by}), {SALTS}), 0) AS _salt"
     copies = f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt"
-    return rows.selectExpr("*", salt).join(customers.selectExpr("*", copies), ["customer_id", "_salt"], how).drop("_salt")
+    joined = rows.selectExpr("*", salt).join(customers.selectExpr("*", copies), ["customer_id", "_salt"], how)
+    return joined.drop("_salt")
 
 
 def held_if_small(df: DataFrame) -> DataFrame | None:
@@ -93,7 +94,8 @@ def unseen(arrived: DataFrame, stored: DataFrame, arrived_rows: int) -> DataFram
     return join_null_safe(arrived, stored.select(*keys), keys, "left_anti")
 
 
-def matching(stored: DataFrame, ids: DataFrame, id_rows: int) -> DataFrame:
-    """The stored rows of the customers in ``ids``, which has at most ``id_rows`` rows and is broadcast if few."""
-    ids = ids.select("customer_id")
-    return stored.join(F.broadcast(ids) if id_rows <= BROADCAST_KEYS else ids, "customer_id", "left_semi")
+def matching(stored: DataFrame, arrived: DataFrame, arrived_rows: int) -> DataFrame:
+    """The stored rows of the customers in ``arrived``, whose ids are broadcast if it has few rows."""
+    ids = arrived.select("customer_id")
+    ids = F.broadcast(ids) if arrived_rows <= BROADCAST_KEYS else ids.distinct()
+    return stored.join(ids, "customer_id", "left_semi")

@@ -34,21 +34,28 @@ def with_rank_bins(
     bin_end: Callable[[int, int], str],
     within: Sequence[str] = (),
 ) -> DataFrame:
-    """For each name and expression in ``values``, add the bin of the customer's ascending rank on it."""
+    """For each name and expression in ``values``, add the bin of the customer's ascending rank on it.
+
+    An edge is the sort key of the last customer in a bin, and a bin is 1 plus the edges below one's own key.
+    """
     if bins < 2:
         raise ValueError(f"Scoring needs at least two bins, not {bins}.")
-    ends = [bin_end(number, bins) for number in range(1, bins)]
+    kept = [name for name in customers.columns if name not in values]
+    keys = (f"struct({value} AS value, customer_id) AS {name}" for name, value in values.items())
+    keyed, slots = customers.selectExpr(*kept, *keys), range(bins - 1)
+
+    def edge(name: str, slot: int) -> Column:
+        key = f"CAST(struct(value, customer_id) AS {dict(keyed.dtypes)[name]})"
+        return F.expr(f"any_value({key}) FILTER (WHERE measure = '{name}' AND slot = {slot}) AS _{name}_{slot}")
+
+    def bin_of(name: str) -> str:
+        return " + ".join(["1", *(f"int({name} > _{name}_{slot})" for slot in slots)]) + f" AS {name}"
+
     measures = stacked_measures(customers, *within, "customer_id", values=values)
+    ends = [bin_end(slot + 1, bins) for slot in slots]
     last_in_bin = ranking.rows_at(measures, ["value", "customer_id"], ends, [*within, "measure"])
-    kept = [name for name in customers.columns if name not in values]
-    keyed = customers.selectExpr(*kept, *(f"struct({value} AS value, customer_id) AS {name}" for name, value in values.items()))
-    types, slots = dict(keyed.dtypes), range(bins - 1)
-    edge = "any_value(CAST(struct(value, customer_id) AS {2})) FILTER (WHERE measure = '{0}' AND slot = {1}) AS _{0}_{1}"
-    edges = last_in_bin.groupBy(*within).agg(
-        *(F.expr(edge.format(name, slot, types[name])) for name in values for slot in slots)
-    )
-    passed = {name: " + ".join(f"int({name} > _{name}_{slot})" for slot in slots) for name in values}
-    return attach(keyed, edges, within).selectExpr(*kept, *(f"1 + {passed[name]} AS {name}" for name in values))
+    edges = last_in_bin.groupBy(*within).agg(*(edge(name, slot) for name in values for slot in slots))
+    return attach(keyed, edges, within).selectExpr(*kept, *map(bin_of, values))
 
 
 def rfm_quantile_scores(rfm: DataFrame, within: Sequence[str] = (), bins: int = BINS) -> DataFrame:

@@ -13,6 +13,7 @@ from tillsight.functions.calendar import elapsed_days, month_of
 from tillsight.operators.relational import attach
 from tillsight.operators.rfm import with_revenue
 from tillsight.operators.scoring import rule_labelled
+from tillsight.session import fixed_partitions
 from tillsight.sources.scratch import checkpoint
 
 NEW_CUSTOMER = "New"
@@ -37,7 +38,7 @@ def _running_totals(sales: DataFrame) -> DataFrame:
             F.expr("sum(revenue) AS revenue"),
         )
         # These rows are about to multiply, so adaptive execution must not merge their partitions.
-        .repartition(int(sales.sparkSession.conf.get("spark.sql.shuffle.partitions")), "customer_id")
+        .repartition(fixed_partitions(sales.sparkSession), "customer_id")
         .selectExpr(
             "customer_id",
             "month AS bought_in",

@@ -55,4 +55,4 @@ def refresh_customers(ledger: SalesLedger, deliveries: Mapping[str, DataFrame])
 
 def merge_snapshot(history: UpsertTable, snapshot: DataFrame) -> None:
     """Close the periods that the newest month's labels end, and open their successors."""
-    history.upsert(snapshots.period_changes(history.create().read(), snapshot))
+    history.upsert(snapshots.period_changes(history.read_or_empty(), snapshot))

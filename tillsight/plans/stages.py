@@ -12,6 +12,7 @@ from tillsight.operators import cleaning, rfm, segmentation
 from tillsight.plans.publishing import publish_and_log
 from tillsight.sources import invoice_csv
 from tillsight.sources.files import Folder
+from tillsight.sources.tables import Table
 from tillsight.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,15 +35,15 @@ def load_raw(source: Folder, warehouse: Warehouse) -> int:
     return _reported("raw", warehouse.landing.count())
 
 
-def build_clean(raw: DataFrame, warehouse: Warehouse) -> int:
+def build_clean(raw: DataFrame, warehouse: Warehouse, origin: str = "rows") -> int:
     """Replace the clean table and the quarantine of unreadable lines. Returns the number of clean lines."""
     warehouse.unreadable.replace(cleaning.unreadable_lines(raw))
-    return _reported("clean", warehouse.clean.replace(cleaning.clean_transactions(raw)).count())
+    return _reported("clean", warehouse.clean.replace(cleaning.clean_transactions(raw), origin).count())
 
 
-def build_rfm(clean: DataFrame, warehouse: Warehouse) -> int:
+def build_rfm(clean: DataFrame, warehouse: Warehouse, origin: str = "rows") -> int:
     """Replace the customer table. Returns the number of customers."""
-    return _reported("rfm", warehouse.rfm.replace(rfm.rfm_table(clean)).count())
+    return _reported("rfm", warehouse.rfm.replace(rfm.rfm_table(clean), origin).count())
 
 
 def set_aside_undated(customers: DataFrame, warehouse: Warehouse) -> int:
@@ -53,51 +54,53 @@ def set_aside_undated(customers: DataFrame, warehouse: Warehouse) -> int:
     return count
 
 
-def build_scored(customers: DataFrame, warehouse: Warehouse) -> int:
-    """Segment the customers; replace the scored table, its export, the model and the reports on the fit."""
+def build_scored(customers: DataFrame, warehouse: Warehouse, origin: str = "rows") -> int:
+    """Segment the customers. Replaces the scored table, the model, the reports on the fit and, last, the export."""
     result = segmentation.segment_customers(customers)
     in_parallel(
         warehouse.spark,
+        lambda: warehouse.scored.replace(result.scored, origin),
         lambda: set_aside_undated(customers, warehouse),
         lambda: warehouse.model("segments").replace(result.model.to_frame(warehouse.spark)),
         lambda: publish_and_log(result.candidates, warehouse.report("cluster_candidates")),
         lambda: publish_and_log(result.profile, warehouse.report("cluster_profile")),
         lambda: warehouse.report("label_checks").replace(segmentation.label_checks(result.profile)),
     )
-    publish_scored(result.scored, warehouse)
+    warehouse.export.replace(warehouse.scored.read(), _origin(warehouse.scored))
     return _reported("scored", warehouse.scored.count())
 
 
-def publish_scored(scored: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the scored table, then the export, which is named after the write that it copies."""
-    table = warehouse.scored.replace(scored)
-    warehouse.export.replace(table.read(), f"of-{table.last_write().number}")
-
-
 def stored_rows(stage: str, warehouse: Warehouse) -> int:
-    """The rows of a stage's complete output. Scored customers count only with the matching export."""
-    if stage != "scored":
-        return {"raw": warehouse.landing, "clean": warehouse.clean, "rfm": warehouse.rfm}[stage].count()
-    table, export = warehouse.scored.last_write(), warehouse.export.last_write()
-    return warehouse.scored.count() if table and export and export.name == f"of-{table.number}" else 0
+    """The rows of a stage's complete output. Scored customers count only together with their export."""
+    if stage == "scored" and (not warehouse.export.exists() or _is_stale(warehouse.export, warehouse.scored)):
+        return 0
+    return warehouse.landing.count() if stage == "raw" else getattr(warehouse, stage).count()
 
 
 def run_stages(source: Folder, warehouse: Warehouse) -> Iterator[StageResult]:
     """Run what is left to do, yielding after each stage. An error stops the job where it happens.
 
-    Stored state alone decides: work resumes after the last stage whose output is complete and has rows.
+    Stored state alone decides. A stage is built if it has no rows, or if the stage before it has changed
+    since. Once the final output is complete and up to date, nothing is built.
     """
+    landing, clean, customers = warehouse.landing, warehouse.clean, warehouse.rfm
+    inputs = {"clean": landing.table, "rfm": clean, "scored": customers}
     builders = {
         "raw": lambda: load_raw(source, warehouse),
-        "clean": lambda: build_clean(warehouse.landing.lines(), warehouse),
-        "rfm": lambda: build_rfm(warehouse.clean.read(), warehouse),
-        "scored": lambda: build_scored(warehouse.rfm.read(), warehouse),
+        "clean": lambda: build_clean(landing.lines(), warehouse, _origin(landing.table)),
+        "rfm": lambda: build_rfm(clean.read(), warehouse, _origin(clean)),
+        "scored": lambda: build_scored(customers.read(), warehouse, _origin(customers)),
     }
-    found = [stored_rows(stage, warehouse) for stage in STAGES]
-    for position, stage in enumerate(STAGES):
-        if any(found[position:]):
-            log.info("%s: skipped, %d rows stored", stage, found[position])
-            yield StageResult(stage, "skipped", found[position])
+
+    def is_stale(stage: str) -> bool:
+        return stage in inputs and _is_stale(getattr(warehouse, stage), inputs[stage])
+
+    finished = stored_rows("scored", warehouse) and not any(map(is_stale, STAGES))
+    for stage in STAGES:
+        rows = stored_rows(stage, warehouse)
+        if finished or (rows and not is_stale(stage)):
+            log.info("%s: skipped, %d rows stored", stage, rows)
+            yield StageResult(stage, "skipped", rows)
         else:
             yield StageResult(stage, "built", builders[stage]())
 
@@ -107,6 +110,15 @@ def csv_to_segments(source: Folder, warehouse: Warehouse) -> list[StageResult]:
     return list(run_stages(source, warehouse))
 
 
+def _origin(table: Table) -> str:
+    """The name for a write that is made from ``table`` as it is now."""
+    return f"of-{table.folder.name}-{table.last_write().number}"
+
+
+def _is_stale(table: Table, made_from: Table) -> bool:
+    return table.exists() and made_from.exists() and table.last_write().name != _origin(made_from)
+
+
 def _reported(stage: str, rows: int) -> int:
     log.info("%s: %d rows stored", stage, rows)
     return rows

@@ -67,7 +67,8 @@ RFM_DRIFT = f"""
         FROM (SELECT measure, list(amount ORDER BY amount) AS sorted FROM measured WHERE is_baseline GROUP BY ALL)),
     binned AS (
         SELECT measure, 1 + len([t FOR t IN thresholds IF t < amount])::INT AS bin,
-               count(*) FILTER (is_baseline) AS baseline_customers, count(*) FILTER (NOT is_baseline) AS current_customers
+               count(*) FILTER (is_baseline) AS baseline_customers,
+               count(*) FILTER (NOT is_baseline) AS current_customers
         FROM measured JOIN limits USING (measure) GROUP BY 1, 2)
     SELECT * EXCLUDE (b, c), (c - b) * ln(c / b) AS drift
     FROM (SELECT *, nullif(baseline_customers, 0) / sum(baseline_customers) OVER (PARTITION BY measure) AS b,

@@ -15,8 +15,12 @@ def _with_logs(customers: str) -> str:
 
 def _with_points(customers: str) -> str:
     scaling = ", ".join(f"avg(log_{axis}) AS mean_{axis}, stddev_pop(log_{axis}) AS spread_{axis}" for axis in _AXES)
-    point = ", ".join(f"if(spread_{axis} > 0, (log_{axis} - mean_{axis}) / spread_{axis}, 0) AS {axis}_z" for axis in _AXES)
-    return f"SELECT logs.*, {point} FROM ({_with_logs(customers)}) logs, (SELECT {scaling} FROM ({_with_logs(shop.DATED)}))"
+    point = ", ".join(
+        f"if(spread_{axis} > 0, (log_{axis} - mean_{axis}) / spread_{axis}, 0) AS {axis}_z" for axis in _AXES
+    )
+    return f"""
+        SELECT logs.*, {point}
+        FROM ({_with_logs(customers)}) logs, (SELECT {scaling} FROM ({_with_logs(shop.DATED)}))"""
 
 
 def with_nearest_profile(customers: str) -> str:

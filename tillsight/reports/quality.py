@@ -107,7 +107,8 @@ def label_threshold_review(
     return (
         segmentation.cluster_means(assigned)
         .selectExpr("*", f"inline(CAST(array({pairs}) AS {kind}))")
-        .groupBy("recent_from", "quiet_below", labels.cluster_label("recent_from", "quiet_below").alias("segment_label"))
+        .withColumn("segment_label", labels.cluster_label("recent_from", "quiet_below"))
+        .groupBy("recent_from", "quiet_below", "segment_label")
         .agg(
             F.expr("int(count(*)) AS clusters"),
             F.expr("sum(customers) AS customers"),

@@ -5,16 +5,12 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillsight.session import is_local
 from tillsight.sources.files import Folder
 
 SETTING = "spark.checkpoint.dir"
 
 
-def is_local(spark: SparkSession) -> bool:
-    """Whether the whole session runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a local session may fall back on a temporary one."""
     folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()

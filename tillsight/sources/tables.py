@@ -38,7 +38,7 @@ class Table:
         self.folder = folder
         self.schema = schema
         self.partition = partition
-        self._own_version: WrittenFolder | None = None
+        self._own_writes: list[WrittenFolder] = []
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -51,42 +51,50 @@ class Table:
         return self.read().count() if self.exists() else 0
 
     def has(self, name: str) -> bool:
-        """Whether a write of this name was completed."""
-        return bool(self._named(name))
+        """Whether the table holds a write of this name."""
+        return any(write.name == name for write in self._current())
 
     def last_write(self) -> Write | None:
         return next(reversed(self._current()), None)
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned writes. They are never read, and are left for their owner to expire."""
-        current = {write.number for write in self._current()}
-        return [w.folder.path for w in self._writes() if w.number < max(current, default=0) and w.number not in current]
+        """Superseded and abandoned writes of earlier runs. They are never read, and are safe to expire."""
+        current = [write.number for write in self._current()]
+        older = (write for write in self._writes() if write.number < max(current, default=0))
+        return [write.folder.path for write in older if write.number not in current]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table as it is now, or only the given partitions of it."""
+        """The table as it is now, or only the given partitions of it. A missing table is an error."""
         folders = [write.folder for write in self._required()]
         if partitions is not None:
             wanted = {f"{self.partition[0]}={value}" for value in partitions}
             folders = [part for folder in folders for part in folder.children() if unquote(part.name) in wanted]
         return self._load(folders)
 
+    def read_or_empty(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """Like :meth:`read`, but a missing table has no rows."""
+        return self.read(partitions) if self.exists() else self._load([])
+
     def read_write(self, name: str) -> DataFrame:
         """The rows that one named write added."""
-        return self._load([write.folder for write in self._named(name)])
+        return self._load([write.folder for write in self._required() if write.name == name])
 
     def read_except(self, name: str) -> DataFrame:
         """The rows of all writes but the named one."""
-        return self._load([write.folder for write in self._required() if write.name != name])
+        return self._load([write.folder for write in self._current() if write.name != name])
 
     def create(self) -> "Table":
         """Create the table, typed and empty, if it is absent."""
-        return self if self.exists() else self.replace(self._load([]))
+        return self if self.exists() else self.replace(self._load([]), "empty")
 
     def replace(self, df: DataFrame, name: str = "rows") -> "Table":
-        """Make ``df`` the whole table. Readers see the old rows until the new ones are complete."""
-        earlier, self._own_version = self._own_version, self._write(df, "all", name)
-        if earlier:
-            earlier.remove()
+        """Make ``df`` the whole table. Readers see the old rows until the new ones are complete.
+
+        Of the superseded writes, only those that this object made itself are removed.
+        """
+        self._write(df, "all", name)
+        while len(self._own_writes) > 1:
+            self._own_writes.pop(0).remove()
         return self
 
     def append(self, df: DataFrame, name: str) -> bool:
@@ -113,9 +121,6 @@ class Table:
                     found.append(Write(int(number), kind == "all", unquote(name), child))
         return sorted(found, key=lambda write: write.number)
 
-    def _named(self, name: str) -> list[Write]:
-        return [write for write in self._writes() if write.name == name and write.folder.is_complete()]
-
     def _current(self) -> list[Write]:
         current = []
         for write in reversed(self._writes()):
@@ -130,7 +135,7 @@ class Table:
             return current
         raise FileNotFoundError(f"Nothing complete is stored at {self.folder.path}. Run the job that builds it.")
 
-    def _write(self, df: DataFrame, kind: str, name: str) -> WrittenFolder:
+    def _write(self, df: DataFrame, kind: str, name: str) -> None:
         number = max((write.number for write in self._writes()), default=0) + 1
         rows = self._conform(df, number)
         if self.partition:
@@ -138,7 +143,8 @@ class Table:
             writer = self._writer(rows.withColumn(column, F.expr(value))).partitionBy(column)
         else:
             writer = self._writer(rows)
-        return WrittenFolder(self.folder / f"{number:06d}-{kind}-{quote(name, safe='')}", writer)
+        target = self.folder / f"{number:06d}-{kind}-{quote(name, safe='')}"
+        self._own_writes.append(WrittenFolder(target, writer))
 
     def _conform(self, df: DataFrame, number: int) -> DataFrame:
         """``df`` in the table's column order. Other types are refused, since they could not be read back."""
@@ -161,7 +167,10 @@ class Table:
 
 
 class UpsertTable(Table):
-    """A table with one row per key. An upsert writes only the changed rows; reading keeps the newest."""
+    """A table with one row per key. An upsert writes only the changed rows; reading keeps the newest.
+
+    After ``compact_after`` writes the table is rewritten as one, so reading stays cheap.
+    """
 
     def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_after: int = 24):
         super().__init__(folder, f"{schema}, write_number int")
@@ -170,9 +179,9 @@ class UpsertTable(Table):
 
     def upsert(self, changes: DataFrame, name: str = "changes") -> None:
         """Insert or update one row per key. Storing the same changes again is harmless."""
-        if len(self._current()) > self.compact_after:
-            self.replace(self.read(), "compacted")
         self._write(changes, "add", name)
+        if len(self._current()) > self.compact_after:
+            self.replace(self.read(), name)
 
     def _conform(self, df: DataFrame, number: int) -> DataFrame:
         return super()._conform(df.withColumn("write_number", F.lit(number)), number)

@@ -29,11 +29,11 @@ class Landing:
 
     def lines(self) -> DataFrame:
         """The raw table, with the file that each line came from."""
-        return self.table.read(["lines"]).drop("reason", "record")
+        return self.table.read_or_empty(["lines"]).drop("reason", "record")
 
     def quarantine(self) -> DataFrame:
         """The records of refused files and the malformed records, as they were delivered."""
-        return self.table.read(["quarantine"]).select("file_name", "reason", "record")
+        return self.table.read_or_empty(["quarantine"]).select("file_name", "reason", "record")
 
     def count(self) -> int:
         return self.lines().count() if self.table.exists() else 0

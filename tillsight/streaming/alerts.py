@@ -43,7 +43,7 @@ class InactivityAlerts(StreamJob):
         size, latest = bursts.selectExpr("count(*)", "max(last_purchase_date)").first()
         if not size:
             return
-        stored = self.table.create().read()
+        stored = self.table.read_or_empty()
         clock = max(latest, rfm.latest_time(stored, "last_seen") or latest)
         is_due = f"last_seen + {self.trigger} < {time_literal(clock)}"
         affected = matching(stored, bursts, size).union(stored.where(f"NOT alerted AND {is_due}"))
@@ -72,8 +72,7 @@ class InactivityAlerts(StreamJob):
     def result(self) -> DataFrame:
         """The alerts that stand, each with the time at which the customer came back, if they did."""
         return (
-            self.table.create()
-            .read()
+            self.table.read_or_empty()
             .selectExpr("*", "posexplode(spells) AS (position, spell)")
             .where("alerted OR position + 1 < size(spells)")
             .selectExpr(

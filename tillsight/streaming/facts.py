@@ -29,7 +29,7 @@ def line_facts(lines: DataFrame, keys: Sequence[str], counted: Sequence[str]) ->
             yield from rows.combine_chunks().to_batches()
 
     kinds = ", ".join(f"'{kind}'" for kind in (LINE, *counted))
-    details = (f"if(fact IN ('{LINE}', '{name}'), {name}, NULL) AS {name}" for name in lines.columns if name not in keys)
+    details = (f"if(fact IN ('{LINE}', '{name}'), {name}, NULL) AS {name}" for name in lines.drop(*keys).columns)
     facts = lines.selectExpr("*", f"explode(array({kinds})) AS fact").selectExpr("fact", *keys, *details)
     return facts.mapInArrow(distinct_per_batch, facts.schema)
 

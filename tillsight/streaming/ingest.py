@@ -29,7 +29,6 @@ class CsvIngest(StreamJob):
         self.landing.append(invoice_csv.classify_records(batch), name)
 
     def result(self) -> DataFrame:
-        self.landing.table.create()
         return self.landing.lines()
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillsight import schemas
+from tillsight.session import SHUFFLE_PARTITIONS, fixed_partitions
 from tillsight.sources.files import Folder
 
 # Exact de-duplication remembers every line, which is more than the heap should hold.
@@ -26,7 +27,7 @@ BYTES_PER_CORE = 64 * 2**20
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset while a query starts. The query keeps its own copy."""
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    defaults = {**STATE_SETTINGS, SHUFFLE_PARTITIONS: fixed_partitions(spark)}
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

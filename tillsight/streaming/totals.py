@@ -33,7 +33,7 @@ class RunningTotals(StreamJob):
         self.table.upsert(batch, name)
 
     def result(self) -> DataFrame:
-        return self.table.create().read()
+        return self.table.read_or_empty()
 
 
 class CustomerTotals(RunningTotals):
@@ -136,7 +136,8 @@ class WinbackReturns(RunningTotals):
 
     def __init__(self, inbox: Folder, output: Folder):
         super().__init__(inbox, output)
-        self.watch_list = Table(output / "watch_list", f"customer_id bigint, historical_spend {MONEY}, since timestamp_ntz")
+        listed = f"customer_id bigint, historical_spend {MONEY}, since timestamp_ntz"
+        self.watch_list = Table(output / "watch_list", listed)
 
     def prepare(self, history: DataFrame, label: str = AT_RISK) -> "WinbackReturns":
         """Draw the watch list from the history's clean lines by the rule-based labels, unless it is stored."""
