@@ -4,7 +4,8 @@ import re
 
 import pytest
 
-from tillsight.operators import rfm
+from tests.support import frame
+from tillsight.operators import cleaning, rfm
 from tillsight.queries.catalog import QUERIES
 from tillsight.queries.shop import Shop
 
@@ -26,10 +27,26 @@ def test_cleaning_pushes_its_filters_down_and_skips_the_description(spark, awkwa
     assert "description" not in read and plan.count("RLIKE") == 1
 
 
-def test_every_shuffle_of_the_customer_totals_has_a_map_side_combine(spark, awkward_shop, plan_of):
-    steps = plan_of(rfm.customer_orders(Shop(spark, awkward_shop).clean)).splitlines()
-    below_shuffles = [below for step, below in zip(steps, steps[1:]) if "Exchange" in step]
-    assert len(below_shuffles) == 3 and all("HashAggregate" in step for step in below_shuffles)
+def test_customer_totals_shuffle_the_lines_once(spark, awkward_shop, plan_of):
+    plan = plan_of(rfm.customer_orders(Shop(spark, awkward_shop).clean))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", plan) == ["customer_id", "invoice_no"]
+    assert plan.count("Exchange") == 2
+
+
+def test_a_huge_invoice_and_a_flood_of_copies_bypass_the_shuffle_by_invoice(spark, configure):
+    configure({"spark.sql.adaptive.enabled": False})
+    raw = spark.range(90_000).selectExpr(
+        "elt(int(id % 3) + 1, 'huge', 'copies', string(id DIV 12)) AS invoice_no",
+        "if(id % 3 = 1, 'A', string(id)) AS stock_code",
+        "1 AS quantity",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS invoice_date",
+        "CAST(1 AS DECIMAL(10,2)) AS unit_price",
+        "'7' AS customer_id",
+        "'Home' AS country",
+    )
+    assert sorted(cleaning.hot_invoices(raw)) == ["copies", "huge"]
+    tasks = frame(cleaning.clean_transactions(raw).selectExpr("spark_partition_id() AS task")).task
+    assert len(tasks) == 60_001 and tasks.value_counts().max() < 60_000 / 6
 
 
 @pytest.mark.parametrize("name", ["rfm_quantile_scores", "rfm_ntile_scores", "cluster_labelled_customers"])

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 from tillsight import schemas
 from tillsight.functions import parsing
 from tillsight.operators.relational import with_computed_once
+from tillsight.session import fixed_partitions
 
 # The first letter of the invoice number of a cancellation.
 CANCELLATION_PREFIX = "C"
 
+# An invoice with fewer lines than this is never hot.
+HOT_INVOICE_LINES = 5_000
+_PROBE_FRACTION = 0.01
+
 CLEAN_COLUMNS = schemas.columns(schemas.CLEAN)
 
 
@@ -72,7 +77,7 @@ def normalize_types(raw: DataFrame) -> DataFrame:
 
 
 def dedup_lines(lines: DataFrame) -> DataFrame:
-    """One of each line. The shuffle is keyed on the whole line, so no customer or invoice can skew it."""
+    """One of each line. Copies combine before the shuffle, whose key is the whole line, so nothing can skew it."""
     return lines.distinct()
 
 
@@ -85,9 +90,31 @@ def purchase_lines(raw: DataFrame) -> DataFrame:
     return normalize_types(_purchases(raw))
 
 
+def hot_invoices(raw: DataFrame) -> list[str]:
+    """The invoice numbers with over a quarter of a partition's lines, so at most four per partition.
+
+    They are estimated from a sample of one column. That affects only the balance of a shuffle, not its result.
+    """
+    most = 4 * fixed_partitions(raw.sparkSession)
+    sampled = raw.select("invoice_no").where("invoice_no IS NOT NULL").sample(_PROBE_FRACTION, seed=0)
+    counts = sampled.rollup("invoice_no").count().where(f"count >= {HOT_INVOICE_LINES * _PROBE_FRACTION}")
+    largest = dict(counts.orderBy(F.desc("count")).take(most + 1))
+    total = largest.pop(None, 0)
+    return [invoice for invoice, count in largest.items() if count * most > total]
+
+
 def clean_transactions(raw: DataFrame) -> DataFrame:
-    """Distinct purchase lines. Lines that differ only in description or in the spelling of the id are one."""
-    return dedup_lines(purchase_lines(raw))
+    """Distinct purchase lines. Lines that differ only in description or in the spelling of the id are one.
+
+    Repeats are removed in a shuffle by invoice. Counting orders reuses that partitioning instead of
+    shuffling all lines again, and the stored table compresses better. Hot invoices, which include any
+    flood of copies, go through :func:`dedup_lines` instead.
+    """
+    lines = purchase_lines(raw)
+    if not (hot := hot_invoices(raw)):
+        return lines.repartition("invoice_no").distinct()
+    is_hot = F.col("invoice_no").isin(hot)
+    return lines.where(~is_hot).repartition("invoice_no").distinct().union(dedup_lines(lines.where(is_hot)))
 
 
 def unreadable_lines(raw: DataFrame) -> DataFrame:

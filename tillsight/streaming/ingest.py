@@ -53,7 +53,7 @@ class CleanLines(StreamJob):
 
     def store(self, batch: DataFrame, name: str) -> None:
         self.unreadable.append(cleaning.unreadable_lines(batch), name)
-        self.ledger.merge(cleaning.clean_transactions(batch), name)
+        self.ledger.merge(cleaning.purchase_lines(batch), name)
 
     def result(self) -> DataFrame:
         """The lines that the stream has added."""
