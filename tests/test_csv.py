@@ -63,7 +63,11 @@ def test_quarantine_keeps_rejected_records_as_delivered(spark, folder):
     files = replay.restore_csv_files(small_frame(spark, archive, schemas.CSV_ARCHIVE), folder / "in", 7_000)
     warehouse = Warehouse(spark, (folder / "out").path)
     stages.load_raw(files, warehouse)
-    rejected = [(r[0], r[2], r[3]) for r in brute.classified_archive(archive) if r[2] in ("refused", "malformed")]
+    rejected = [
+        (name, outcome if accepted else "refused", record)
+        for name, accepted, outcome, record, _ in brute.classified_archive(archive)
+        if outcome == "malformed" or not accepted
+    ]
     assert_same_rows(rows(warehouse.landing.quarantine()), rejected)
 
 
@@ -96,8 +100,10 @@ def test_a_plain_file_gives_the_customers_worked_out_by_hand(folder, tmp_path, l
 
 def test_a_file_read_in_many_splits_loses_only_its_header(configure, folder, tmp_path):
     (tmp_path / "big.csv").write_text("".join(f"{number},A,x,1,,1,1,Home\n" for number in range(3000)))
-    configure({"spark.sql.files.maxPartitionBytes": "4k"})
-    numbers, tasks = zip(*rows(invoice_csv.ingest_csv(folder).selectExpr("int(invoice_no)", "spark_partition_id()")))
+    lines = invoice_csv.ingest_csv(folder)
+    # Splits follow the number of executors, so they can change between the header check and the parse.
+    configure({"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    numbers, tasks = zip(*rows(lines.selectExpr("int(invoice_no)", "spark_partition_id()")))
     assert sorted(numbers) == list(range(1, 3000)) and len(set(tasks)) > 10
 
 

@@ -97,8 +97,8 @@ def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles that earn most in each segment, with ties."""
-    shop = Shop(spark, data_dir)
-    return segments.segment_top_products(shop.by_rule, shop.clean)
+    clean = Warehouse(spark).clean.replace(Shop(spark, data_dir).clean).read()
+    return segments.segment_top_products(scoring.rule_labelled(rfm.rfm_table(clean)), clean)
 
 
 def segment_returns_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ inside its last quote. So files are read as splittable text, and built-in string
 line and cast it to ``schemas.CSV_RAW``.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -66,19 +70,29 @@ def _file_name() -> Column:
     )
 
 
-def _headers(numbered: DataFrame) -> DataFrame:
-    """One row per file: its name, where its header is, and whether the header has the right width."""
-    return (
-        numbered.where("in_first_split")
-        .selectExpr("*", "row_number() OVER (PARTITION BY path ORDER BY position) AS line_no")
-        .where("line_no = 1")
-        .select(
-            "path",
-            _file_name().alias("file_name"),
-            F.expr("position AS header_position"),
-            F.expr(f"array_size({_FIELDS}) <=> {len(COLUMNS)} AS accepted"),
-        )
-    )
+def _is_header() -> Column:
+    """Whether a line opens its file: it is the first that its task reads from the file's first split.
+
+    The text source has no line numbers, and a window would shuffle all lines. This looks only at the order
+    within a task, so it holds however files are split. Only a hash of the path travels to Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            keys = batch.to_numpy()
+            yield pa.array(np.append(keys[0] != previous, keys[1:] != keys[:-1]))
+            previous = keys[-1]
+
+    opens_split = differs_from_previous.asNondeterministic()(F.xxhash64("path", "in_first_split"))
+    return opens_split & F.col("in_first_split")
+
+
+def _files(lines: DataFrame) -> DataFrame:
+    """One row per file: its name, and whether its header has the right width."""
+    accepted = F.expr(f"array_size({_FIELDS}) <=> {len(COLUMNS)} AS accepted")
+    return lines.where("is_header").select("path", _file_name().alias("file_name"), accepted)
 
 
 def _text_at(position: int) -> Column:
@@ -99,7 +113,7 @@ def _outcome() -> Column:
     bad_number = " OR ".join(rf"{name} NOT RLIKE r'\A *+{form} *+\z'" for name, form in _NUMBERS.items())
     return F.expr(
         f"""CASE
-            WHEN position = header_position THEN 'header'
+            WHEN is_header THEN 'header'
             WHEN NOT accepted THEN 'refused'
             WHEN record = '' THEN 'empty'
             WHEN NOT array_size(fields) <=> {len(COLUMNS)} OR {bad_number} THEN 'malformed'
@@ -113,11 +127,10 @@ def _outcome() -> Column:
 def classify_records(lines: DataFrame) -> DataFrame:
     """Every line with its ``file_name``, whether that file is ``accepted``, its ``outcome`` and its values.
 
-    The outcome is ``header`` or one of ``OUTCOMES``. A first scan finds each file's header, and a second
-    one parses. Both number the lines alike, since they read the same splits in the same order.
+    The outcome is ``header`` or one of ``OUTCOMES``. A first scan checks the headers, and a second one parses.
     """
-    numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    split = with_computed_once(attach(numbered, _headers(numbered), ["path"]), {"fields": F.expr(_FIELDS)})
+    marked = lines.withColumn("is_header", _is_header())
+    split = with_computed_once(attach(marked, _files(marked), ["path"]), {"fields": F.expr(_FIELDS)})
     texts = with_computed_once(split, {name: _text_at(position) for position, name in enumerate(COLUMNS)})
     values = (
         f"if(outcome IN ('guest', 'loadable'), CAST({name} AS {kind}), NULL) AS {name}"

@@ -17,13 +17,15 @@ class Landing:
         self.table = Table(folder, schema, ("kept_as", "if(reason IS NULL, 'lines', 'quarantine')"))
 
     def append(self, records: DataFrame, name: str) -> bool:
-        """Store classified records under a name, once. Headers, empty records and guests are left out."""
-        sound = "outcome = 'loadable'"
-        rows = records.where("outcome IN ('loadable', 'refused', 'malformed')").selectExpr(
+        """Store classified records under a name, once.
+
+        A refused file is quarantined whole. Of the others, headers, empty records and guests are left out.
+        """
+        rows = records.where("NOT accepted OR outcome IN ('loadable', 'malformed')").selectExpr(
             "file_name",
             *invoice_csv.COLUMNS,
-            f"if({sound}, NULL, outcome) AS reason",
-            f"if({sound}, NULL, record) AS record",
+            "if(accepted, nullif(outcome, 'loadable'), 'refused') AS reason",
+            "if(outcome = 'loadable', NULL, record) AS record",
         )
         return self.table.append(rows, name)
 

@@ -17,6 +17,8 @@ from tillsight.sources.tables import Table, UpsertTable
 from tillsight.streaming import facts
 from tillsight.streaming.job import StreamJob
 
+_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
+
 
 class RunningTotals(StreamJob):
     """A streaming aggregation whose changed rows are upserted, so a batch costs no more than its own size."""
@@ -95,6 +97,8 @@ class DailyCountryRevenue(RunningTotals):
         self.delay = f"{24 + grace_hours + disorder_hours} hours"
 
     def stream(self) -> DataFrame:
+        if self.spark.conf.get(_WATERMARK_POLICY).lower() != "min":
+            raise ValueError(f"This job would lose lines unless {_WATERMARK_POLICY} is min.")
         feed = self.feed()
         lines = cleaning.purchase_lines(feed.where(self.on_time)).selectExpr("*", "date(invoice_date) AS sale_day")
         sold = self._watermarked(facts.line_facts(lines, self.key, ["customer_id"]), "sale_day")
