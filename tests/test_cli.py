@@ -2,10 +2,11 @@
 
 import pytest
 
-from tests.support import rows
+from tests.support import assert_matches_sql, rows, sql_for
 from tillsight import cli
 from tillsight.plans import publishing
 from tillsight.queries.shop import Shop
+from tillsight.sources.database import Database
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,20 @@ def test_from_arriving_files_to_reports_and_lookup(spark, awkward_shop, folder,
     assert "|found" in capsys.readouterr().out
 
 
+def test_segmenting_a_database(spark, awkward_shop, folder, monkeypatch):
+    database = Database.embedded(spark)
+    database.append(Shop(spark, awkward_shop).raw, "retail_transactions")
+    monkeypatch.setenv("TILLSIGHT_DB_URL", database.url)
+    cli.main(["database", folder.path])
+    scores = database.read("rfm_scored", split_on="customer_id").drop("segment", "segment_label")
+    assert_matches_sql(scores, sql_for("rfm_quantile_scores"), awkward_shop)
+
+
+def test_a_query_keeps_its_tables_in_a_warehouse(spark, awkward_shop, folder):
+    cli.main(["query", "rfm_table", awkward_shop, "--warehouse", folder.path])
+    assert_matches_sql(Warehouse(spark, folder.path).rfm.read(), sql_for("rfm_table"), awkward_shop)
+
+
 def test_a_query_is_saved(spark, awkward_shop, folder):
     cli.main(["query", "top_countries", awkward_shop, "--save", (folder / "top").path])
     assert len(rows(spark.read.parquet((folder / "top").path))) == 10

@@ -65,6 +65,15 @@ def test_a_batch_that_is_stored_but_not_committed_counts_once(spark, awkward_sho
     assert_matches_sql(opened(JOBS[name]).result(), sql_for(name), awkward_shop)
 
 
+def test_a_backlog_can_be_worked_off_in_limited_batches(spark, awkward_shop, folder):
+    job = totals.MonthlyRevenue(folder / "inbox", folder / "output")
+    job.max_batch_bytes = 1
+    waves = len(list(replay.deliver_feed(Shop(spark, awkward_shop).feed, job.inbox, waves=4)))
+    (query,) = job.catch_up()
+    assert len(query.recentProgress) == waves == 4
+    assert_matches_sql(job.result(), sql_for("stream_monthly_revenue"), awkward_shop)
+
+
 def test_alerts_fall_due_by_the_shops_clock_and_late_lines_correct_them(folder):
     job = alerts.InactivityAlerts(folder / "inbox", folder / "output")
     receive(job, ("1", 0, 0), ("2", 76, 76))
@@ -77,7 +86,7 @@ def test_alerts_fall_due_by_the_shops_clock_and_late_lines_correct_them(folder):
     assert rows(job.result()) == [(2, day(-1), day(75), day(76))]
 
 
-def test_closed_days_leave_the_state_but_a_line_from_the_future_closes_none(folder):
+def test_closed_days_leave_the_state_but_a_line_from_the_future_closes_none(folder, caplog):
     job = totals.DailyCountryRevenue(folder / "inbox", folder / "output")
     receive(job, ("1", 0, 0), ("1", 400, 0))
     receive(job, ("2", 0, 1), ("3", None, 1))
@@ -90,6 +99,9 @@ def test_closed_days_leave_the_state_but_a_line_from_the_future_closes_none(fold
     ]
     assert sorted(rows(job.late_rows().select("customer_id"))) == [("3",), ("4",)]
     assert [state.numRowsTotal for state in main.lastProgress.stateOperators] == [2, 4]
+    assert "dropped" not in caplog.text
+    receive(job, ("5", 0, 0))
+    assert "dropped because their files came long after newer ones" in caplog.text
 
 
 def test_unreadable_messages_are_quarantined_while_the_job_keeps_running(spark, folder):

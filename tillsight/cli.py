@@ -7,10 +7,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from tillsight.plans import publishing, stages
+from tillsight.plans import database_exchange, publishing, stages
 from tillsight.queries.catalog import QUERIES
 from tillsight.reports import dashboard
 from tillsight.session import build_session
+from tillsight.sources.database import Database, configured_settings
 from tillsight.sources.files import Folder
 from tillsight.sources.warehouse import Warehouse
 from tillsight.streaming import alerts, clusters, ingest, totals
@@ -33,6 +34,12 @@ def segment(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stages.csv_to_segments(Folder(spark, arguments.input), Warehouse(spark, arguments.warehouse))
 
 
+def database(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Segment the raw table of the configured database, and replace its customer and scored tables."""
+    target = Database.from_settings(spark, configured_settings(spark))
+    database_exchange.segment_database(target, Warehouse(spark, arguments.warehouse), arguments.split_on)
+
+
 def report(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Store the business reports, the segment insights and the dashboard's figures."""
     warehouse = Warehouse(spark, arguments.warehouse)
@@ -63,7 +70,10 @@ def stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = QUERIES[arguments.name](spark, arguments.data)
+    run = QUERIES[arguments.name]
+    if arguments.warehouse and "output" not in inspect.signature(run).parameters:
+        raise ValueError(f"{arguments.name} takes no warehouse. Use --save for its result.")
+    result = run(spark, arguments.data, arguments.warehouse) if arguments.warehouse else run(spark, arguments.data)
     if arguments.save:
         result.write.parquet(arguments.save)
     else:
@@ -82,6 +92,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command(segment, "input", "warehouse")
+    command(database, "warehouse").add_argument(
+        "--split-on", default="invoice_date", metavar="COLUMN", help="the number or time column to read in ranges"
+    )
     command(report, "warehouse")
     command(lookup, "warehouse", "customer")
 
@@ -95,6 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     queries = command(query, epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
     queries.add_argument("name", choices=QUERIES, metavar="name")
     queries.add_argument("data")
+    queries.add_argument("--warehouse", metavar="FOLDER", help="keep the tables that the query stores in this folder")
     queries.add_argument("--save", metavar="FOLDER", help="write the result to a new folder instead of showing it")
     return parser
 
@@ -106,5 +120,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillsight").setLevel(logging.INFO)
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"tillsight: {error}\n")

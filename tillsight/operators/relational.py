@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillsight.session import fixed_partitions
 from tillsight.sources.scratch import checkpoint
 
 # The most that is ever broadcast: rows of a narrow summary, or bare 64-bit keys.
 BROADCAST_ROWS = 50_000
 BROADCAST_KEYS = 2_000_000
 
-# A customer with this share of a table's rows is spread over this many tasks in a join.
+# A customer with this share of a table's rows is salted in a join: one salt per partition, or this many.
 HOT_SHARE = 0.002
-SALTS = 128
+MIN_SALTS = 128
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -50,8 +51,9 @@ def join_customers(rows: DataFrame, customers: DataFrame, spread_by: str, how: s
     """
     candidates = rows.select("customer_id").freqItems(["customer_id"], HOT_SHARE).first()[0]
     is_hot = f"customer_id IN ({', '.join(str(key) for key in candidates if key is not None) or 'NULL'})"
-    salt = f"if(customer_id IS NULL OR {is_hot}, pmod(hash({spread_by}), {SALTS}), 0) AS _salt"
-    copies = f"explode(sequence(0, if({is_hot}, {SALTS - 1}, 0))) AS _salt"
+    salts = max(MIN_SALTS, fixed_partitions(rows.sparkSession))
+    salt = f"if(customer_id IS NULL OR {is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt"
+    copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
     joined = rows.selectExpr("*", salt).join(customers.selectExpr("*", copies), ["customer_id", "_salt"], how)
     return joined.drop("_salt")
 

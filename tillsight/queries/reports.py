@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillsight.operators import cleaning, rfm, scoring
 from tillsight.queries.shop import Shop
 from tillsight.reports import concentration, sales, segments
+from tillsight.sources.scratch import scratch_table
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -97,7 +98,7 @@ def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten articles that earn most in each segment, with ties."""
-    clean = Warehouse(spark).clean.replace(Shop(spark, data_dir).clean).read()
+    clean = scratch_table(Shop(spark, data_dir).clean)
     return segments.segment_top_products(scoring.rule_labelled(rfm.rfm_table(clean)), clean)
 
 

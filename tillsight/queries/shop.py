@@ -8,7 +8,7 @@ from tillsight import schemas
 from tillsight.operators import cleaning, features, rfm, scoring, segmentation
 from tillsight.sources import replay
 from tillsight.sources.files import Folder
-from tillsight.sources.scratch import checkpoint, scratch_folder
+from tillsight.sources.scratch import scratch_folder, scratch_table
 
 
 class Shop:
@@ -61,8 +61,8 @@ class Shop:
 
     @cached_property
     def orders(self) -> DataFrame:
-        """Checkpointed order totals, for queries that would otherwise clean the history more than once."""
-        return checkpoint(rfm.order_totals(self.clean))
+        """Stored order totals, for queries that would otherwise clean the history more than once."""
+        return scratch_table(rfm.order_totals(self.clean))
 
     @cached_property
     def countries(self) -> DataFrame:

@@ -153,7 +153,7 @@ def rf_score_matrix(scored: DataFrame) -> DataFrame:
 
 
 def segment_monthly_revenue(scored: DataFrame, orders: DataFrame) -> DataFrame:
-    """The monthly sales history of each present segment, from stored or checkpointed order totals."""
+    """The monthly sales history of each present segment, from stored order totals."""
     invoices = with_month(orders).select("month", "customer_id", "invoice_no", "revenue")
     labelled = join_customers(invoices, scored.select("customer_id", "segment_label"), spread_by="invoice_no")
     return (

@@ -32,3 +32,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that neither reuse nor a lost executor repeats it."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def scratch_table(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as Parquet. For large results, which gain from compression and pruning."""
+    folder = scratch_folder(df.sparkSession) / "table"
+    df.write.parquet(folder.path)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.pattern)

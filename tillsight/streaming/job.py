@@ -1,5 +1,6 @@
 """What all streaming jobs share: a watched folder, a checkpoint and a way to run."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,6 +12,8 @@ from tillsight import schemas
 from tillsight.session import SHUFFLE_PARTITIONS, fixed_partitions
 from tillsight.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 # Exact de-duplication remembers every line, which is more than the heap should hold.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,9 +23,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
-# A backlog is worked off in micro-batches of about this much input per core.
-BYTES_PER_CORE = 64 * 2**20
-
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
@@ -47,6 +47,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # By default a micro-batch takes all files that are waiting. With a limit, it takes the oldest first.
+    max_batch_bytes: int | None = None
+
     def __init__(self, inbox: Folder, output: Folder):
         self.spark = output.spark
         self.inbox = inbox
@@ -82,6 +85,9 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
+        states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
+        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
+            log.error("%d rows were dropped because their files came long after newer ones", dropped)
         return queries
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -90,8 +96,8 @@ class StreamJob(ABC):
         return {"main": writer.foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))}
 
     def reader(self) -> DataStreamReader:
-        batch_bytes = BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        return self.spark.readStream.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True)
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
+        return reader.option("maxBytesPerTrigger", self.max_batch_bytes) if self.max_batch_bytes else reader
 
     def feed(self) -> DataFrame:
         """The inbox as a stream of feed messages in Parquet files."""
