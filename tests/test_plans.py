@@ -54,13 +54,13 @@ def test_a_stopped_job_resumes_at_its_unfinished_stage(run, awkward_shop, csv_st
     ]
 
 
-def test_stages_without_rows_are_built_again(spark, folder, tmp_path):
+def test_stages_without_rows_are_built_again(spark, folder, tmp_path, caplog):
     (tmp_path / "in.csv").write_text("a,b,c,d,e,f,g,h\n")
     warehouse = Warehouse(spark, (folder / "out").path)
     assert [result[1:] for result in stages.csv_to_segments(folder / "in.csv", warehouse)] == [("built", 0)] * 4
-    (tmp_path / "in.csv").write_text("a,b,c,d,e,f,g,h\n1,A,x,1,,1,7,Home\n")
-    assert [result.stored_rows for result in stages.csv_to_segments(folder / "in.csv", warehouse)] == [1, 1, 1, 0]
-    assert warehouse.undated.count() == 1
+    (tmp_path / "in.csv").write_text("a,b,c,d,e,f,g,h\n1,A,x,1,,1,7,Home\nC1,A,x,1,,1,7,Home\n")
+    assert [result.stored_rows for result in stages.csv_to_segments(folder / "in.csv", warehouse)] == [2, 1, 1, 0]
+    assert warehouse.undated.count() == 1 and "Cleaning dropped over 30%" in caplog.text
 
 
 def test_new_raw_lines_make_the_later_stages_stale(spark, folder, tmp_path):

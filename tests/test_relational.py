@@ -17,6 +17,17 @@ def test_a_one_row_summary_is_attached_without_loss(spark):
     assert rows(relational.attach(spark.range(1), summary.limit(0))) == [(0, *[None] * 5)]
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10, "BroadcastHashJoin"), (9, "SortMergeJoin")])
+def test_a_summary_is_broadcast_only_up_to_the_limit(spark, configure, monkeypatch, capsys, limit, join):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", limit)
+    summary = spark.range(10).selectExpr("nullif(id, 0) AS key", "id AS detail")
+    joined = relational.attach(spark.range(20).selectExpr("nullif(id % 10, 0) AS key"), summary, ["key"])
+    joined.explain()
+    assert join in capsys.readouterr().out
+    assert_same_rows(rows(joined), [(number or None, number) for number in range(10)] * 2)
+
+
 @pytest.mark.parametrize("claimed_rows", [4, 10**12])
 def test_unseen_rows_treat_nulls_as_equal(spark, claimed_rows):
     schema = "a string, b string"
@@ -29,7 +40,7 @@ def test_a_hot_customer_is_spread_over_the_tasks_of_a_join(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
     owner = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS customer_id"
     customers = spark.range(6000).selectExpr("id AS customer_id", "id + 1 AS detail")
-    joined = relational.join_customers(spark.range(9000).selectExpr("id", owner), customers, "id", "left")
+    joined = relational.join_customers(spark.range(9000).selectExpr("id", owner), customers, ["id"], "left")
     result = frame(joined.selectExpr("*", "spark_partition_id() AS task"))
     assert sorted(result.id) == list(range(9000))
     assert (result.detail == result.customer_id + 1).sum() == result.detail.count() == 5000

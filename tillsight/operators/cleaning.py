@@ -41,7 +41,7 @@ def drop_cancellations(raw: DataFrame, prefix: str = CANCELLATION_PREFIX) -> Dat
     return raw.where(~F.startswith("invoice_no", F.lit(prefix)))
 
 
-def conversions(raw: DataFrame) -> dict[str, Column]:
+def _conversions(raw: DataFrame) -> dict[str, Column]:
     """For each column that lacks its clean type, its converted value: null where that is impossible."""
     types = dict(raw.dtypes)
     wanted = schemas.types(schemas.CLEAN)
@@ -62,7 +62,7 @@ def conversions(raw: DataFrame) -> dict[str, Column]:
 
 def _converted(raw: DataFrame) -> tuple[DataFrame, list[str], str]:
     """The lines with converted values added, the clean columns among them, and the test for success."""
-    values = conversions(raw)
+    values = _conversions(raw)
     if not values:
         return raw, CLEAN_COLUMNS, "true"
     lines = with_computed_once(raw, {f"_{name}": value for name, value in values.items()})
@@ -108,7 +108,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
 
     Repeats are removed in a shuffle by invoice. Counting orders reuses that partitioning instead of
     shuffling all lines again, and the stored table compresses better. Hot invoices, which include any
-    flood of copies, go through :func:`dedup_lines` instead.
+    flood of copies, take a second scan and go through :func:`dedup_lines` instead.
     """
     lines = purchase_lines(raw)
     if not (hot := hot_invoices(raw)):

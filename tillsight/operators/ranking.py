@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.operators.relational import attach, broadcast_if_small, join_null_safe
+from tillsight.operators.relational import attach, broadcast_if_small, computed, join_null_safe
 
 # No task sorts a band with more rows than this.
 BAND_ROWS = 250_000
@@ -73,8 +73,8 @@ def _in_small_bands(
         *(f"{first} AS {name}" for name, (_, first) in _INHERITED.items()),
     )
     while True:
-        bands = broadcast_if_small(_histogram(banded, order, within, amount).where(keep))
-        placed = join_null_safe(banded, bands, [*within, "_parent", "_band"])
+        bands = computed(_histogram(banded, order, within, amount).where(keep))
+        placed = join_null_safe(banded, broadcast_if_small(bands), [*within, "_parent", "_band"])
         if bands.where(too_large).isEmpty():
             return placed
         banded = placed.selectExpr(

@@ -43,31 +43,34 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
 
 
-def join_customers(rows: DataFrame, customers: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+def join_customers(rows: DataFrame, customers: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per customer, salting the customers that have very many rows.
 
     One scan without a shuffle finds at most ``1 / HOT_SHARE`` candidates. Their rows, and those without an
-    id, are spread by the column ``spread_by``, and only their customer rows are copied.
+    id, are spread by the columns ``spread_by``, and only their customer rows are copied.
     """
     candidates = rows.select("customer_id").freqItems(["customer_id"], HOT_SHARE).first()[0]
     is_hot = f"customer_id IN ({', '.join(str(key) for key in candidates if key is not None) or 'NULL'})"
     salts = max(MIN_SALTS, fixed_partitions(rows.sparkSession))
-    salt = f"if(customer_id IS NULL OR {is_hot}, pmod(hash({spread_by}), {salts}), 0) AS _salt"
+    salt = f"if(customer_id IS NULL OR {is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0) AS _salt"
     copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
     joined = rows.selectExpr("*", salt).join(customers.selectExpr("*", copies), ["customer_id", "_salt"], how)
     return joined.drop("_salt")
 
 
-def held_if_small(df: DataFrame) -> DataFrame | None:
-    """``df`` computed and held in memory, or None if it has more than ``BROADCAST_ROWS`` rows."""
-    rows = df.limit(BROADCAST_ROWS + 1).toArrow()
-    return df.sparkSession.createDataFrame(rows, df.schema) if len(rows) <= BROADCAST_ROWS else None
+def computed(summary: DataFrame) -> DataFrame:
+    """A narrow summary, worked out now: held in memory up to ``BROADCAST_ROWS`` rows, else checkpointed."""
+    if summary.isLocal():
+        return summary
+    rows = summary.limit(BROADCAST_ROWS + 1).toArrow()
+    if len(rows) > BROADCAST_ROWS:
+        return checkpoint(summary)
+    return summary.sparkSession.createDataFrame(rows, summary.schema)
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """A narrow summary, computed: broadcast if it proves small, else checkpointed for a shuffled join."""
-    held = held_if_small(df)
-    return checkpoint(df) if held is None else F.broadcast(held)
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Broadcast a :func:`computed` summary if it is held in memory. A larger one takes a shuffled join."""
+    return F.broadcast(summary) if summary.isLocal() else summary
 
 
 def attach(df: DataFrame, summary: DataFrame, within: Sequence[str] = (), how: str = "inner") -> DataFrame:
@@ -76,7 +79,7 @@ def attach(df: DataFrame, summary: DataFrame, within: Sequence[str] = (), how: s
     Without groups the summary is a single row, which enters the plan as constants instead of a join.
     """
     if within:
-        return join_null_safe(df, broadcast_if_small(summary), within, how)
+        return join_null_safe(df, broadcast_if_small(computed(summary)), within, how)
     row = summary.select(F.to_json(F.struct("*"), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})).first()
     constants = F.from_json(F.lit(row[0] if row else "{}"), summary.schema)
     return df.withColumn("_summary", constants).select(*df.columns, "_summary.*")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillsight.concurrency import in_parallel
 from tillsight.functions import exact, labels
 from tillsight.operators import features, kmeans, silhouette
-from tillsight.operators.relational import attach, held_if_small, small_frame
+from tillsight.operators.relational import attach, computed, small_frame
 from tillsight.operators.rfm import dated_customers
 from tillsight.operators.scoring import rfm_quantile_scores
 
@@ -48,8 +48,9 @@ def evaluate_k(points: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS, seed: int
 
 def choose_k(candidates: DataFrame, min_share: float = MIN_CLUSTER_SHARE) -> DataFrame:
     """Mark as ``chosen`` the best silhouette without a tiny cluster, or the best of all if each has one."""
-    preference = f"smallest_share >= {min_share}D DESC, silhouette DESC NULLS LAST, k"
-    return candidates.selectExpr("*", f"row_number() OVER (ORDER BY {preference}) = 1 AS chosen").orderBy("k")
+    balanced = F.col("smallest_share") >= min_share
+    best = candidates.orderBy(balanced.desc(), F.desc_nulls_last("silhouette"), "k").first()
+    return candidates.withColumn("chosen", F.col("k") == (best.k if best else None))
 
 
 def cluster_means(assigned: DataFrame, within: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
@@ -96,7 +97,7 @@ def smallest_cluster_share(assigned: DataFrame) -> DataFrame:
 
 def label_checks(profile: DataFrame, min_share: float = MIN_CLUSTER_SHARE) -> DataFrame:
     """One row of flags on a :func:`cluster_profile`. Each raised flag is logged as a warning."""
-    checks = held_if_small(
+    checks = computed(
         profile.selectExpr(
             "int(count(*)) AS clusters",
             "min(customers) / sum(customers) AS smallest_share",
@@ -169,7 +170,7 @@ def label_by_profiles(rfm: DataFrame, profiles: Sequence[Sequence[float]] = STAN
 def fit_best_model(rfm: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> tuple[SegmentModel, DataFrame]:
     """The model of the best k, and the candidates for k. With too few distinct customers it has no centres."""
     scaling = features.fit_scaling(features.log_features(dated_customers(rfm)))
-    candidates = held_if_small(choose_k(evaluate_k(features.rfm_points(rfm, scaling), ks)))
+    candidates = choose_k(evaluate_k(features.rfm_points(rfm, scaling), ks))
     winner = candidates.where("chosen").first()
     return SegmentModel(scaling, winner.centres if winner else []), candidates
 
@@ -192,6 +193,6 @@ def segment_customers(rfm: DataFrame, ks: Sequence[int] = CLUSTER_COUNTS) -> Seg
     scores, (model, candidates) = in_parallel(
         rfm.sparkSession, lambda: rfm_quantile_scores(rfm), lambda: fit_best_model(rfm, ks)
     )
-    profile = held_if_small(cluster_profile(model.assign(scores)))
+    profile = computed(cluster_profile(model.assign(scores)))
     model = model.named_by(profile)
     return Segmentation(model.label(scores), model, candidates, profile)

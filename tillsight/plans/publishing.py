@@ -5,12 +5,14 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from tillsight.concurrency import in_parallel
 from tillsight.functions.labels import AT_RISK, CHAMPIONS, LOYAL
 from tillsight.models.outlook import Prediction
 from tillsight.operators import rfm, scoring
+from tillsight.operators.relational import small_frame
 from tillsight.reports import concentration, dashboard, retention, sales, segments
 from tillsight.schemas import MONEY
 from tillsight.sources.files import Folder
@@ -107,7 +109,7 @@ def publish_prediction(name: str, prediction: Prediction, warehouse: Warehouse)
 
 def publish_and_log(summary: DataFrame, table: Table) -> None:
     """Store a summary of a few rows, and log them."""
-    table.replace(summary)
-    if log.isEnabledFor(logging.INFO):
-        for row in table.read().toLocalIterator():
-            log.info("%s: %s", table.folder.name, row.asDict())
+    rows = summary.collect()
+    table.replace(small_frame(summary.sparkSession, rows, summary.schema))
+    text = pd.DataFrame(rows, columns=summary.columns).round(3).to_string(index=False, max_colwidth=30)
+    log.info("%s:\n%s", table.folder.name, text)

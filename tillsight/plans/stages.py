@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from tillsight.concurrency import in_parallel
 from tillsight.operators import cleaning, rfm, segmentation
 from tillsight.plans.publishing import publish_and_log
+from tillsight.reports.quality import MAX_DROPPED_PCT
 from tillsight.sources import invoice_csv
 from tillsight.sources.files import Folder
 from tillsight.sources.tables import Table
@@ -107,7 +108,10 @@ def run_stages(source: Folder, warehouse: Warehouse) -> Iterator[StageResult]:
 
 def csv_to_segments(source: Folder, warehouse: Warehouse) -> list[StageResult]:
     """Load, clean, aggregate, score, cluster, label and export. Safe to start again at any time."""
-    return list(run_stages(source, warehouse))
+    raw, clean, *_ = results = list(run_stages(source, warehouse))
+    if clean.action == "built" and 100 * (raw.stored_rows - clean.stored_rows) > MAX_DROPPED_PCT * raw.stored_rows:
+        log.warning("Cleaning dropped over %d%% of the lines. Are the columns in the right order?", MAX_DROPPED_PCT)
+    return results
 
 
 def _origin(table: Table) -> str:

@@ -57,7 +57,7 @@ def answer_lookups(requests: DataFrame, scored: DataFrame) -> DataFrame:
     The text is read as a number and truncated, so ``42.9`` finds customer 42.
     """
     searches, details = _read_searches(requests), scored.drop("customer_id").columns
-    return join_customers(searches, scored.selectExpr("*", "'found' AS hit"), "request_id", "left").selectExpr(
+    return join_customers(searches, scored.selectExpr("*", "'found' AS hit"), ["request_id"], "left").selectExpr(
         "request_id", "coalesce(fault, hit, 'not_found') AS outcome", "customer_id", *details
     )
 

@@ -154,8 +154,8 @@ def rf_score_matrix(scored: DataFrame) -> DataFrame:
 
 def segment_monthly_revenue(scored: DataFrame, orders: DataFrame) -> DataFrame:
     """The monthly sales history of each present segment, from stored order totals."""
-    invoices = with_month(orders).select("month", "customer_id", "invoice_no", "revenue")
-    labelled = join_customers(invoices, scored.select("customer_id", "segment_label"), spread_by="invoice_no")
+    members = scored.select("customer_id", "segment_label")
+    labelled = join_customers(with_month(orders), members, spread_by=["invoice_no", "invoice_date"])
     return (
         sales_activity(labelled, "month", "segment_label")
         .withColumn("pct_of_month", exact.share_of_total("revenue", 1, within="month"))
