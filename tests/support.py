@@ -31,7 +31,7 @@ def database(data_dir: str):
 
 
 def sql_rows(sql: str, data_dir: str) -> list[tuple]:
-    return database(data_dir).execute(sql).fetchall()
+    return database(data_dir).cursor().execute(sql).fetchall()
 
 
 def rows(df: DataFrame) -> list[tuple]:

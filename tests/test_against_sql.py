@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same names, types and rows as that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql, sql_for
@@ -28,8 +30,22 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def comparisons(run, request):
+    """All selected comparisons, finished. On tables this small, several at a time keep the cores busy."""
+
+    def compare(name, data_dir):
+        assert_matches_sql(run(name, data_dir), sql_for(name), data_dir, name in ORDERED)
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (case["name"], case["shop"]): pool.submit(compare, case["name"], request.getfixturevalue(case["shop"]))
+            for case in cases
+        }
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql_for(name)])
 @pytest.mark.parametrize("shop", ["sample_shop", "awkward_shop", "empty_shop"])
-def test_query_matches_its_sql(run, request, name, shop):
-    data_dir = request.getfixturevalue(shop)
-    assert_matches_sql(run(name, data_dir), sql_for(name), data_dir, name in ORDERED)
+def test_query_matches_its_sql(comparisons, name, shop):
+    comparisons[name, shop].result()

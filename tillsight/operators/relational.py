@@ -59,7 +59,10 @@ def join_customers(rows: DataFrame, customers: DataFrame, spread_by: Sequence[st
 
 
 def computed(summary: DataFrame) -> DataFrame:
-    """A narrow summary, worked out now: held in memory up to ``BROADCAST_ROWS`` rows, else checkpointed."""
+    """A narrow summary, worked out now: held in memory up to ``BROADCAST_ROWS`` rows, else checkpointed.
+
+    One that is in memory already, such as a :func:`small_frame`, stays as it is.
+    """
     if summary.isLocal():
         return summary
     rows = summary.limit(BROADCAST_ROWS + 1).toArrow()

@@ -126,5 +126,5 @@ def country_monthly_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_customers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Estimated distinct customers and orders by month and country, from stored sketches."""
     sketches = Warehouse(spark, output).report("activity_sketches")
-    sketches.replace(sales.activity_sketches(Shop(spark, data_dir).clean))
+    sketches.replace(sales.activity_sketches(rfm.order_totals(Shop(spark, data_dir).clean)))
     return sales.approx_active_customers(sketches.read())

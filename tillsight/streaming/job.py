@@ -1,6 +1,7 @@
 """What all streaming jobs share: a watched folder, a checkpoint and a way to run."""
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
@@ -70,7 +73,7 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> list[StreamingQuery]:
         """Start the job: with a batch every ``interval``, or else until the inbox is worked off."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _stream_settings(self.spark):
+        with _STARTING, _stream_settings(self.spark):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=(self.output / "checkpoints" / name).path)
                 for name, writer in self.writers().items()
