@@ -8,7 +8,7 @@ import pytest
 from tests import shops
 from tillsight.queries.catalog import QUERIES
 from tillsight.queries.shop import Shop
-from tillsight.session import build_session
+from tillsight.session import JAVA_OPTIONS, build_session
 from tillsight.sources.files import Folder
 
 
@@ -19,6 +19,7 @@ def spark():
         # A zone with summer time shows up any code that lets the session's zone touch a time.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": JAVA_OPTIONS,
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

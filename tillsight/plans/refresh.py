@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillsight import schemas
+from tillsight.concurrency import in_parallel
 from tillsight.functions.calendar import month_of
 from tillsight.operators import cleaning, snapshots
 from tillsight.plans.ledger import SalesLedger
@@ -42,8 +43,10 @@ def monthly_deliveries(feed: DataFrame) -> dict[str, DataFrame]:
 def append_delivery(raw: Table, name: str, delivery: DataFrame) -> Receipt:
     """Append a delivery without its guests, wholly or not at all. A name that is in already adds nothing."""
     raw.create().append(cleaning.drop_guest_rows(delivery), name)
-    received, appended = delivery.selectExpr("count(*)", "count(customer_id)").first()
-    receipt = Receipt(name, received, received - appended, appended, raw.count())
+    guests, appended, stored = in_parallel(
+        delivery.sparkSession, delivery.where("customer_id IS NULL").count, raw.read_write(name).count, raw.count
+    )
+    receipt = Receipt(name, guests + appended, guests, appended, stored)
     log.info("%s", receipt)
     return receipt
 

@@ -17,13 +17,14 @@ WAVES = 3
 def _write_csv_pieces(archive: DataFrame, target: Folder, lines_per_piece: int, waves: int) -> None:
     """Write each file's lines in order. A long file becomes several pieces, so that no task writes all of it."""
     lines = archive.selectExpr("file_name", "line_no", "content", f"line_no DIV {lines_per_piece} AS number")
-    repeated_headers = (
-        lines.selectExpr("*", "row_number() OVER (PARTITION BY file_name, number ORDER BY line_no) AS place")
-        .where("place = 1")
-        .selectExpr("*", "min(struct(line_no, content)) OVER (PARTITION BY file_name) AS header")
-        .where("line_no > header.line_no")
-        .select("file_name", "header.line_no", "header.content", "number")
+    later_pieces = (
+        lines.groupBy("file_name", "number")
+        .agg(F.expr("min(line_no) AS first_line"))
+        .selectExpr("*", "min(first_line) OVER (PARTITION BY file_name) AS line_no")
+        .where("first_line > line_no")
+        .drop("first_line")
     )
+    repeated_headers = attach(lines.drop("number"), later_pieces, ["file_name", "line_no"])
     (
         lines.unionByName(repeated_headers)
         .select(
