@@ -1,6 +1,6 @@
 """Stored tables, exports and the database survive failed writes and give back what went in."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -115,6 +115,22 @@ def test_raw_lines_survive_the_database(spark, database):
         assert_same_rows(rows(database.read("lines", split_on=column)), lines)
 
 
+@pytest.fixture
+def java_with_summer_time(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Berlin"))
+    yield
+    zones.setDefault(before)
+
+
+def test_times_that_the_local_zone_skips_or_repeats_survive_the_database(spark, database, java_with_summer_time):
+    changes = (datetime(2023, 3, 26, 0, 30, 0, 1), datetime(2023, 10, 29, 0, 30))
+    lines = [shops.line(when=night + timedelta(hours=hours)) for night in changes for hours in range(4)]
+    database.replace(raw_frame(spark, lines), "nights")
+    assert_same_rows(rows(database.read("nights", split_on="invoice_date")), lines)
+
+
 def test_a_failed_database_write_changes_nothing(spark, database):
     database.replace(spark.range(5), "ids")
     database.replace(spark.range(3), "ids")
