@@ -129,7 +129,7 @@ def equal_suffixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[
         if depth - done < DIGIT_BYTES:
             digit >>= np.uint64(8 * (DIGIT_BYTES - depth + done))
         splits = np.flatnonzero((digit[1:] != digit[:-1]) & ~heads[1:])
-        if not len(splits):
+        if done and not len(splits):
             continue
         bounds = np.append(np.flatnonzero(heads), len(heads))
         mixed = np.unique(np.searchsorted(bounds, splits, "right") - 1)
@@ -208,8 +208,8 @@ def _repeated_runs(texts: DataFrame, window: int, part_size: int) -> DataFrame:
     return settled.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs"))
 
 
-def _cut(documents: pa.StructArray, window: int) -> tuple[list, list]:
-    all_spans, kept = [], []
+def _cut(documents: pa.StructArray, window: int) -> Iterator[tuple[list, list[bytes]]]:
+    """For each document, the byte ranges that its runs cover, and the stretches of text between them."""
     for text, runs in zip(documents.field("content").to_pylist(), documents.field("runs").to_pylist()):
         spans = []
         for run in runs or ():
@@ -219,9 +219,7 @@ def _cut(documents: pa.StructArray, window: int) -> tuple[list, list]:
             else:
                 spans.append((start, end))
         edges = [0, *(edge for span in spans for edge in span), len(text)]
-        all_spans.append(spans)
-        kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-    return all_spans, kept
+        yield spans, [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
 def _with_runs(docs: DataFrame, window: int, part_size: int) -> DataFrame:
@@ -242,11 +240,14 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW, part_size: int = PIECE
     texts have no spans. Repeated rows are copies of each other, and rows without an id take part like any other.
     ``part_size`` bounds what is sorted at once and never changes the result.
     """
+
+    def spans_and_rest(documents: pa.StructArray) -> list:
+        return list(zip(*((spans, b"".join(between)) for spans, between in _cut(documents, window))))
+
     found = _with_runs(docs.select("doc_id", "text"), window, part_size)
     source = F.struct(text_bytes("row.text").alias("content"), "runs")
     columns = "spans array<struct<start: long, end: long>>, kept binary"
-    cut = with_batch_columns(found, source, columns, functools.partial(_cut, window=window))
-    return cut.select("row.doc_id", "spans", "kept")
+    return with_batch_columns(found, source, columns, spans_and_rest).select("row.doc_id", "spans", "kept")
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW, part_size: int = PIECES_PER_PART) -> DataFrame:
@@ -256,7 +257,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, part_size: int = PIECE
     """
 
     def remaining(documents: pa.StructArray) -> list:
-        return [[kept.decode(errors="ignore") if spans else None for spans, kept in zip(*_cut(documents, window))]]
+        cuts = _cut(documents, window)
+        return [["".join(part.decode(errors="ignore") for part in rest) if spans else None for spans, rest in cuts]]
 
     touched = F.when(F.col("runs").isNotNull(), text_bytes("row.text")).otherwise(F.lit(b""))
     source = F.struct(touched.alias("content"), "runs")
