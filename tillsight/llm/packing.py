@@ -175,9 +175,10 @@ def pack(
 
     Documents are cut only where they exceed ``capacity``, or to top up the sequences that are still open when
     a task ends or holds over ``max_open``. Gaps under ``shortest_cut`` are left for padding. Documents are
-    taken in id order within their partition, so a retried task builds the same sequences.
+    taken in the order of a hash of their id. That mixes their lengths, and a retried task repeats it.
     """
-    ordered = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).sortWithinPartitions(1, 2)
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+    ordered = texts.sortWithinPartitions(F.xxhash64("doc_id"), "text")
     task = functools.partial(_pack, codec=codec, packer=Packer(capacity, max_open, shortest_cut), end_id=end_id)
     return ordered.withColumn("partition", F.spark_partition_id()).mapInArrow(task, from_arrow_schema(PIECES))
 
