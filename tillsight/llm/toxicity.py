@@ -61,12 +61,12 @@ def _words(texts: pa.StringArray) -> pa.ListArray:
 
 
 def _terms_and_family(texts: pa.BinaryArray) -> list:
-    """Each text's distinct words and stems (``idiot*``), and a min-hash that its near copies mostly share."""
+    """Each text's distinct words, each with its stems (``idiot*``), and a min-hash that near copies mostly share."""
     terms, families = [], []
     for scalar in _words(_readable(texts)):
         words = scalar.values.to_numpy(zero_copy_only=False).tolist()
         distinct = set(words) - {""}
-        terms.append([*distinct, *{f"{word[:n]}*" for n in STEM_LENGTHS for word in distinct if len(word) > n}])
+        terms.append([*distinct, *(f"{word[:n]}*" for n in STEM_LENGTHS for word in distinct if len(word) > n)])
         shingles = map(" ".join, zip(words, [*words[1:], ""], [*words[2:], "", ""]))
         families.append(min(map(xxhash.xxh32_intdigest, map(str.encode, shingles))))
     return [terms, families]
@@ -84,10 +84,10 @@ def induce_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, flo
         return {}
     expected = totals[1] / (totals[0] + totals[1])
     occurrences = families.select("label", F.explode("terms").alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("documents"), F.avg("label").alias("share"))
+    counts = occurrences.groupBy("term").agg(F.count("*").alias("uses"), F.avg("label").alias("share")).where("uses > 1")
     share = F.col("share")
     divergence = share * F.log(share / expected) + F.nvl((1 - share) * F.log((1 - share) / (1 - expected)), F.lit(0))
-    leaning = counts.where(share > (1 + expected) / 2).select("term", (F.col("documents") * divergence).alias("ratio"))
+    leaning = counts.where(share > (1 + expected) / 2).select("term", (F.col("uses") * divergence).alias("ratio"))
     strongest = leaning.where(F.col("ratio") >= WEAK_EVIDENCE).orderBy(F.desc("ratio"), "term").limit(max_terms)
     return dict(strongest.collect())
 
