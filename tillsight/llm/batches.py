@@ -51,6 +51,14 @@ def flat_bytes(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_text(values: pa.BinaryArray) -> pa.StringArray:
+    """The bytes as UTF-8, with a replacement character wherever they are not valid."""
+    try:
+        return values.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([value.decode(errors="replace") for value in values.to_pylist()], pa.string())
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
     """Batches sorted by ``key``, cut again to about ``rows`` rows without dividing the rows of a key."""
     held = None

@@ -8,18 +8,19 @@ are compiled into one column expression, and can be read and reviewed like any h
 import functools
 import operator
 import re
-from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.llm.batches import as_text
 from tillsight.llm.frames import text_bytes, with_batch_columns
 from tillsight.llm.training import fit_logistic, labelled_sample
 
@@ -50,38 +51,42 @@ STATISTICS = (
 )
 
 
-def text_statistics(text: bytes) -> list[float]:
-    """The values of ``STATISTICS``, which need no knowledge of the language. All are 0 for a text without words.
-
-    A plain word has only letters, and an echo is a word that equals the one before it.
-    """
-    if not (words := text.decode(errors="replace").split()):
-        return [0.0] * len(STATISTICS)
-    counts, lines = Counter(words), [line for line in text.splitlines() if line.strip()]
-    byte_counts = np.bincount(np.frombuffer(text, np.uint8), minlength=256).tolist()
-    return [
-        len(words),
-        sum(map(len, words)) / len(words),
-        len(words) / len(lines),
-        sum(map(str.isalpha, words)) / len(words),
-        len(counts) / len(words),
-        (max(counts.values()) - 1) / len(words),
-        sum(map(operator.eq, words, words[1:])) / len(words),
-        1 - len(set(lines)) / len(lines),
-        len(pa.compress(text, "lz4_raw")) / len(text),
-        *(sum(byte_counts[byte] for byte in members) / len(text) for members in CHARACTER_CLASSES.values()),
-    ]
-
-
-def with_statistics(docs: DataFrame, output: str = "statistics") -> DataFrame:
-    """Add a struct with the :func:`text_statistics` of each whole text."""
-
-    def statistics(texts: pa.Array) -> list:
-        values = np.array([text_statistics(text) for text in texts.to_pylist()], np.float64)
-        return [pa.StructArray.from_arrays(list(values.T), STATISTICS)]
-
-    fields = ", ".join(f"{name}: double" for name in STATISTICS)
-    return with_batch_columns(docs, text_bytes(), f"{output} struct<{fields}>", statistics)
+def _word_statistics(texts: pa.BinaryArray) -> dict[str, np.ndarray]:
+    """A plain word has only letters, and an echo is a word that equals the one before it."""
+    split = pc.utf8_split_whitespace(as_text(texts))
+    present = pc.not_equal(split.flatten(), "")
+    coded = split.flatten().filter(present).dictionary_encode()
+    row, kind = split.value_parent_indices().filter(present).to_numpy(), coded.indices.to_numpy()
+    words, uses = np.bincount(row, minlength=len(texts)), row << 32 | kind
+    distinct, times = np.unique(uses, return_counts=True)
+    top = np.zeros(len(texts), np.int64)
+    np.maximum.at(top, distinct >> 32, times - 1)
+    totals = {
+        "word_length": np.bincount(row, pc.utf8_length(coded.dictionary).to_numpy()[kind], len(texts)),
+        "plain_word_share": np.bincount(row, np.asarray(pc.utf8_is_alpha(coded.dictionary))[kind], len(texts)),
+        "distinct_word_share": np.bincount(distinct >> 32, minlength=len(texts)),
+        "top_word_share": top,
+        "echo_share": np.bincount(row[1:], uses[1:] == uses[:-1], len(texts)),
+    }
+    return {"words": words, **{name: total / np.maximum(words, 1) for name, total in totals.items()}}
+
+
+def text_statistics(texts: pa.BinaryArray) -> pa.StructArray:
+    """The ``STATISTICS`` of each text, which need no knowledge of its language."""
+    values, layout = _word_statistics(texts), []
+    for text, words in zip(texts.to_pylist(), values["words"].tolist()):
+        lines, size = [line for line in text.splitlines() if line.strip()] or [b""], max(len(text), 1)
+        shares = (1 - len(text.translate(None, members)) / size for members in CHARACTER_CLASSES.values())
+        compressed = len(pa.compress(text, "lz4_raw")) / size
+        layout.append([words / len(lines), 1 - len(set(lines)) / len(lines), compressed, *shares])
+    values |= zip(["words_per_line", "repeated_line_share", "compressed_share", *CHARACTER_CLASSES], np.array(layout).T)
+    return pa.StructArray.from_arrays([values[name].astype(np.float64) for name in STATISTICS], STATISTICS)
+
+
+def with_statistics(docs: DataFrame) -> DataFrame:
+    """Add the struct ``statistics``, with the :func:`text_statistics` of each whole text."""
+    schema = f"statistics struct<{', '.join(f'{name}: double' for name in STATISTICS)}>"
+    return with_batch_columns(docs, text_bytes(), schema, lambda texts: [text_statistics(texts)])
 
 
 class Condition(NamedTuple):

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.batches import offsets_of
+from tillsight.llm.batches import as_text, offsets_of
 from tillsight.llm.frames import bounded_sample, stored, text_bytes, with_batch_columns
 from tillsight.llm.label_model import LabelModel, fit_label_model
 from tillsight.llm.training import fit_logistic, known_labels, labelled_sample, sigmoid
@@ -51,10 +51,6 @@ PADDING_WORDS = 100
 NOTICEABLE, DENSE = 0.25, (0.5, 1.0)
 
 
-def _readable(texts: pa.BinaryArray) -> pa.StringArray:
-    return pc.utf8_lower(pa.array([text.decode(errors="replace") for text in texts.to_pylist()], pa.string()))
-
-
 def _words(texts: pa.StringArray) -> pa.ListArray:
     spaced = pc.replace_substring_regex(texts, r"[^\pL\pM\pN\s]+", " ")
     return pc.ascii_split_whitespace(pc.ascii_trim_whitespace(spaced))
@@ -63,7 +59,7 @@ def _words(texts: pa.StringArray) -> pa.ListArray:
 def _terms_and_family(texts: pa.BinaryArray) -> list:
     """Each text's distinct words, each with its stems (``idiot*``), and a min-hash that near copies mostly share."""
     terms, families = [], []
-    for scalar in _words(_readable(texts)):
+    for scalar in _words(pc.utf8_lower(as_text(texts))):
         words = scalar.values.to_numpy(zero_copy_only=False).tolist()
         distinct = set(words) - {""}
         terms.append([*distinct, *(f"{word[:n]}*" for n in STEM_LENGTHS for word in distinct if len(word) > n)])
@@ -125,13 +121,13 @@ class Voters:
 
     def __call__(self, texts: pa.BinaryArray) -> tuple[np.ndarray, ...]:
         """The votes of each text, and the row, number and value of all non-zero features, by row."""
-        readable = _readable(texts)
-        words = _words(readable)
+        lowered = pc.utf8_lower(as_text(texts))
+        words = _words(lowered)
         per_hit = 100 / (words.value_lengths().to_numpy() + PADDING_WORDS)
         row, terms = self._hits(words)
         counts = [np.bincount(row, (member[terms] & (terms >= 0)).any(axis=1), len(texts)) for member in self.members]
         *rates, pooled = (count * per_hit for count in counts)
-        matches = [pc.match_substring_regex(readable, p).to_numpy(zero_copy_only=False) for p in self.patterns]
+        matches = [pc.match_substring_regex(lowered, p).to_numpy(zero_copy_only=False) for p in self.patterns]
         votes = [*(r >= NOTICEABLE for r in rates), *((pooled >= rate) & (counts[-1] > 1) for rate in DENSE), *matches]
 
         cells, times = np.unique((row[:, None] * self.features + terms)[terms >= 0], return_counts=True)
