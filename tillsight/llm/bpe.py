@@ -6,12 +6,12 @@ all their words lie in one flat array. In each merge round, every word joins its
 
 import json
 import os
-from itertools import chain
+import re
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +24,18 @@ REMEMBERED_CHUNKS = 400_000
 # How byte-level vocabularies spell bytes: printable ones as themselves, the others from U+0100 on.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_OF_LETTER = {byte: byte for byte in PRINTABLE} | dict(enumerate(sorted({*range(256)} - {*PRINTABLE}), 0x100))
-BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+# The two word patterns of byte-level tokenizers: with the space before a word, or without any white space.
+SPACED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+BARE_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+BARE_SPLIT = {"type": "Split", "pattern": {"Regex": BARE_WORDS}, "behavior": "Removed", "invert": True}
+
+# Below U+0300, the lead byte 0xCC, no text needs composing and all Unicode versions agree.
+LATIN = sorted({letter for code in range(0x300) for letter in chr(code) + chr(code).lower()})
+BEYOND_LATIN = r"[\xCC-\xFF]"
+CHUNK_END = "\uffff"
+# No word begins with this byte, so it can mark special tokens among words.
+SPECIAL = b"\xff"
 
 # The normalizers that never look across the start of white space.
 LOWERCASE = {"type": "Lowercase"}
@@ -50,6 +61,13 @@ def _spelled_bytes(token: str) -> bytes:
     return token.translate(BYTE_OF_LETTER).encode("latin-1")
 
 
+def _for_latin(pattern: str) -> re.Pattern:
+    """A word pattern for many Latin chunks in one string. Each is followed by ``CHUNK_END``, a word of its own."""
+    for kind in "LN":
+        pattern = pattern.replace(rf"\p{{{kind}}}", "".join(c for c in LATIN if unicodedata.category(c)[0] == kind))
+    return re.compile(f"{CHUNK_END}|" + pattern.replace(r"\s", r"\t-\r \x85\xa0").replace("[^", f"[^{CHUNK_END}"))
+
+
 class MergeTable:
     """A vocabulary's merges as sorted pair keys, with the rank and the result of each."""
 
@@ -110,17 +128,14 @@ class MergeTable:
         return pa.ListArray.from_arrays(offsets_of(counts), ids[ranges(offsets[:-1], counts)])
 
 
-def _gather(lists: pa.ListArray, indices: pa.Array, bounds: np.ndarray) -> pa.ListArray:
+def _gather(lists: pa.ListArray, indices: pa.Array, bounds: pa.Array | np.ndarray) -> pa.ListArray:
     """The lists at ``indices``, concatenated between each pair of ``bounds``."""
     taken = lists.take(indices)
     return pa.ListArray.from_arrays(taken.offsets.take(bounds), taken.values)
 
 
 class Codec:
-    """A byte-level BPE tokenizer, with or without word ends. Only the process that builds it reads the file.
-
-    The tokenizer's words must end where white space begins, as they do in the usual patterns.
-    """
+    """A byte-level BPE tokenizer, with or without word ends. Only the process that builds it reads the file."""
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -129,25 +144,27 @@ class Codec:
         normalizers = _steps(spec["normalizer"], "normalizers")
         splitters = _steps(spec["pre_tokenizer"], "pretokenizers")
         self.specials = {token["content"]: token["id"] for token in spec["added_tokens"]}
-        matching = [(s["type"], s.get("behavior"), s.get("invert"), s.get("use_regex")) for s in splitters]
-        byte_level = matching == [("ByteLevel", None, None, True)] and SINGLE_SPACES not in normalizers
+        *splits, byte_level = splitters or [{}]
+        spaced = byte_level.get("use_regex")
         if (
             model["type"] != "BPE"
-            or not (byte_level or matching == [("Split", "Removed", True, None), ("ByteLevel", None, None, False)])
-            or splitters[-1]["add_prefix_space"]
+            or byte_level.get("type") != "ByteLevel"
+            or byte_level["add_prefix_space"]
+            or splits != ([] if spaced else [BARE_SPLIT])
+            or (spaced and SINGLE_SPACES in normalizers)
             or any(step not in NORMALIZERS for step in normalizers)
             or any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
             or any(t[flag] for t in spec["added_tokens"] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-            or any(regex.search(r"\s", special) for special in self.specials)
+            or any(re.search(r"\s", special) for special in self.specials)
             or (spec["decoder"] and spec["decoder"]["type"] != "ByteLevel")
         ):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")
 
         self.merges = MergeTable(model)
         self.lowercase = LOWERCASE in normalizers
-        self.word_pattern = regex.compile(BYTE_LEVEL_WORDS if byte_level else splitters[0]["pattern"]["Regex"])
+        self.word_pattern = _for_latin(SPACED_WORDS if spaced else BARE_WORDS)
         longest_first = sorted(self.specials, key=len, reverse=True)
-        self.special_pattern = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         library = Tokenizer.from_file(path)
         self.normalizer, self.pre_tokenizer = library.normalizer, library.pre_tokenizer
 
@@ -157,34 +174,36 @@ class Codec:
         self.has_decoder = spec["decoder"] is not None
         self.chunks, self.chunk_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
-    def _unusual_words(self, chunk: str) -> list[str | int]:
-        """A chunk's words and special ids. Beyond Latin, the library's own Unicode tables find the words."""
+    def _latin_words(self, chunks: pa.BinaryArray) -> pa.ListArray:
+        joined = CHUNK_END.encode().join([*np.asarray(chunks), b""]).decode(errors="replace")
+        words = pa.array(self.word_pattern.findall(joined.lower() if self.lowercase else joined), pa.binary())
+        is_word = np.asarray(pc.not_equal(words, CHUNK_END.encode()))
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(is_word)[~is_word]), words.filter(is_word))
+
+    def _unusual_words(self, chunk: bytes) -> list[bytes]:
+        """A chunk's words and special tokens. Beyond Latin, the library's own Unicode tables find the words."""
         words = []
-        for part in self.special_pattern.split(chunk):
+        for part in self.special_pattern.split(chunk.decode(errors="replace")):
             if part in self.specials:
-                words.append(self.specials[part])
+                words.append(SPECIAL + part.encode())
             else:
                 part = self.normalizer.normalize_str(part) if self.normalizer else part
-                words += [_spelled_bytes(word).decode() for word, _ in self.pre_tokenizer.pre_tokenize_str(part)]
+                words += [_spelled_bytes(word) for word, _ in self.pre_tokenizer.pre_tokenize_str(part)]
         return words
 
     def _encode_chunks(self, chunks: pa.BinaryArray) -> pa.ListArray:
-        texts = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
-        words = list(map(self.word_pattern.findall, map(str.lower, texts) if self.lowercase else texts))
-        unusual = pc.match_substring_regex(chunks, r"[\xCC-\xFF]")
+        unusual = np.asarray(pc.match_substring_regex(chunks, BEYOND_LATIN))
         for special in self.specials:
-            unusual = pc.or_(unusual, pc.match_substring(chunks, special))
-        special_ids = []
-        for row in pc.indices_nonzero(unusual).to_pylist():
-            found = self._unusual_words(texts[row])
-            special_ids += [[word] for word in found if isinstance(word, int)]
-            words[row] = [None if isinstance(word, int) else word for word in found]
-
-        coded = pa.array(list(chain.from_iterable(words)), pa.string()).cast(pa.binary()).dictionary_encode()
-        ids = pa.concat_arrays([self.merges.encode(coded.dictionary), pa.array(special_ids, self.chunk_ids.type)])
-        indices = coded.indices.fill_null(-1).to_numpy().copy()
-        indices[indices < 0] = len(coded.dictionary) + np.arange(len(special_ids))
-        return _gather(ids, indices, offsets_of(np.fromiter(map(len, words), np.int64)))
+            unusual = unusual | np.asarray(pc.match_substring(chunks, special))
+        others = [self._unusual_words(chunk) for chunk in chunks.filter(unusual).to_pylist()]
+        words = pa.concat_arrays([self._latin_words(chunks.filter(~unusual)), pa.array(others, pa.list_(pa.binary()))])
+        words = words.take(np.argsort(np.argsort(unusual, kind="stable")))
+
+        specials = pa.array([SPECIAL + special.encode() for special in self.specials], pa.binary())
+        special_ids = pa.array([[number] for number in self.specials.values()], self.chunk_ids.type)
+        coded = pa.concat_arrays([specials, words.values]).dictionary_encode()
+        ids = pa.concat_arrays([special_ids, self.merges.encode(coded.dictionary[len(specials) :])])
+        return _gather(ids, coded.indices[len(specials) :], words.offsets)
 
     def encode(self, texts: pa.BinaryArray) -> pa.ListArray:
         """The ids of each UTF-8 text."""

@@ -76,7 +76,7 @@ def text_statistics(texts: pa.BinaryArray) -> pa.StructArray:
     values, layout = _word_statistics(texts), []
     for text, words in zip(texts.to_pylist(), values["words"].tolist()):
         lines, size = [line for line in text.splitlines() if line.strip()] or [b""], max(len(text), 1)
-        shares = (1 - len(text.translate(None, members)) / size for members in CHARACTER_CLASSES.values())
+        shares = ((len(text) - len(text.translate(None, members))) / size for members in CHARACTER_CLASSES.values())
         compressed = len(pa.compress(text, "lz4_raw")) / size
         layout.append([words / len(lines), 1 - len(set(lines)) / len(lines), compressed, *shares])
     values |= zip(["words_per_line", "repeated_line_share", "compressed_share", *CHARACTER_CLASSES], np.array(layout).T)
