@@ -208,9 +208,32 @@ def test_too_few_distinct_points_give_no_model(spark):
     assert segmentation.evaluate_k(three).isEmpty()
 
 
-def test_no_segment_stays_empty_when_the_grid_has_fewer_cells_than_k(spark):
-    (model,) = kmeans.fit(point_frame(spark, [i * 1e-6 for i in range(1500)] + [50]), [4])
+def test_points_squeezed_together_by_an_outlier_are_still_fitted_well(spark):
+    coordinates = [i * 1e-6 for i in range(1500)] + [50]
+    (model,) = kmeans.fit(point_frame(spark, coordinates), [4])
     assert all(model.sizes) and sum(model.sizes) == 1501
+    assert sum(model.costs) <= 1.01 * brute.cost(np.array(coordinates), np.arange(1501) // 500)
+
+
+@pytest.mark.parametrize("kind", ["spread", "three_prices"])
+def test_one_dominant_account_does_not_spoil_the_fit(spark, kind):
+    random = np.random.default_rng(3)
+    recency, spend = random.choice([0, 30], 3000), random.lognormal(5, 1, 3000)
+    if kind == "three_prices":
+        recency, spend = 0 * recency, random.choice([100, 110, 120], 3000) + random.uniform(0, 5, 3000)
+    customers = customer_frame(spark, [*((int(r), 1, m) for r, m in zip(recency, spend)), (0, 1, 20_000_000)])
+    points = features.standardize_features(customers, columns=brute.MEASURES)
+    (model,) = kmeans.fit(points, [4])
+    assert_good_centres(frame(points)[POINT].to_numpy(), np.array(model.centres))
+
+
+def test_silhouette_estimates_hold_beside_a_far_outlier(spark):
+    coordinates = [*np.random.default_rng(5).normal(0, 0.001, 2000).tolist(), 1.0, 40.0]
+    segments = [int(x > 0) + int(x > 2) for x in coordinates]
+    estimates = frame(silhouette.customer_silhouettes(point_frame(spark, coordinates, segments)))
+    exact = brute.silhouettes(estimates[POINT].to_numpy(), estimates.segment.to_numpy())
+    errors = np.abs(estimates.silhouette - exact)
+    assert np.quantile(errors, 0.99) <= 0.05 and errors.max() <= 0.15
 
 
 def test_a_warm_start_leaves_a_centre_without_points(spark, monkeypatch):

@@ -1,6 +1,7 @@
-"""NumPy helpers that tasks run on one batch of points or on one bounded grid summary."""
+"""NumPy helpers that tasks run on one batch of points."""
 
 import sys
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -16,35 +17,34 @@ def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return sum((points[:, [axis]] - others[:, axis]) ** 2 for axis in range(points.shape[1]))
 
 
-def _spread_out_centres(cells: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ (Arthur and Vassilvitskii, 2007) on weighted points."""
-    centres = cells[random.choice(len(cells), 1, p=weights / weights.sum())]
-    while len(centres) < k:
-        gaps = squared_distances(centres, cells).min(axis=0)
-        chances = weights * gaps if gaps.any() else weights
-        offers = cells[random.choice(len(cells), 4, p=chances / chances.sum())]
-        remaining = np.minimum(squared_distances(offers, cells), gaps) @ weights
-        centres = np.vstack([centres, offers[remaining.argmin()]])
-    return centres
+def cluster_totals(points: np.ndarray, weights: np.ndarray, centres: Sequence) -> np.ndarray:
+    """A row per centre: its members' weight, cost and summed coordinates, and the cost and place of the farthest."""
+    distances = squared_distances(np.array(centres, float), points)
+    nearest, costs = distances.argmin(axis=0), distances.min(axis=0)
+    sums = [np.bincount(nearest, weights * values, len(centres)) for values in (1, costs, *points.T)]
+    farthest, worst = np.zeros((len(centres), 1 + points.shape[1])), costs.argmax()
+    farthest[nearest[worst]] = costs[worst], *points[worst]
+    return np.column_stack([*sums, farthest])
 
 
-def cheapest_start(
-    cells: np.ndarray, weights: np.ndarray, k: int, seed: int, starts: int, max_iterations: int, tolerance: float
+def _waiting_times(tickets: np.ndarray, seed: Sequence[int], count: int) -> np.ndarray:
+    """``count`` rows of exponential random numbers, each of which depends only on its ticket and the seed."""
+    mixed = tickets.view(np.uint64) ^ np.random.SeedSequence(seed).generate_state(count, np.uint64)[:, None]
+    for factor in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB):
+        mixed = (mixed ^ mixed >> 30) * np.uint64(factor)
+    return -np.log(((mixed >> 12) + 0.5) / 2**52)
+
+
+def next_centres(
+    points: np.ndarray, weights: np.ndarray, tickets: np.ndarray, centres: Sequence, seed: Sequence[int], count: int
 ) -> np.ndarray:
-    """The centres with the lowest cost among several k-means runs on weighted points."""
-    random = np.random.default_rng(seed)
-    runs = []
-    for _ in range(starts):
-        centres = _spread_out_centres(cells, weights, k, random)
-        for _ in range(max_iterations):
-            nearest = squared_distances(centres, cells).argmin(axis=0)
-            mass = np.bincount(nearest, weights, k)[:, None]
-            sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in cells.T])
-            before, centres = centres, np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-            if ((centres - before) ** 2).sum() <= tolerance:
-                break
-        runs.append(centres)
-    return min(runs, key=lambda centres: squared_distances(centres, cells).min(axis=0) @ weights)
+    """``count`` k-means++ draws (Arthur and Vassilvitskii, 2007), as rows of the centres' cost, a score and a point.
+
+    Over all batches, the highest score falls on each point in proportion to its cost.
+    """
+    costs = weights * (squared_distances(np.array(centres), points).min(axis=0) if centres else 1.0)
+    scores = costs / _waiting_times(tickets, [*seed, len(centres)], count)
+    return np.column_stack([np.full(count, costs.sum()), scores.max(axis=1), points[scores.argmax(axis=1)]])
 
 
 def summed_distances(points: np.ndarray, cells: np.ndarray, variances: np.ndarray, members: np.ndarray) -> np.ndarray:

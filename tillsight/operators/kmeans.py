@@ -1,13 +1,13 @@
 """Euclidean k-means for many models at once: several k, several seeds, or one model per group.
 
 MLlib fits one model from one start, and choosing k takes forty of those, each with dozens of passes
-over the customers. Here the starts compete on a grid summary, in parallel tasks. The winners then
-share Lloyd iterations over all points, one aggregation per iteration, of which they need very few.
+over the customers. Here all starts of all models share their passes, first to draw centres by k-means++
+and then for Lloyd iterations. Every start sees every point, and the lowest true cost wins.
 Only centres and per-cluster totals leave the executors.
 """
 
-import json
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillsight.functions import geometry
-from tillsight.operators import grid
 from tillsight.operators.features import POINT
 from tillsight.operators.relational import attach, small_frame
 from tillsight.sources.scratch import checkpoint
@@ -28,9 +27,10 @@ STARTS = 10
 MAX_ITERATIONS = 300
 TOLERANCE = 1e-4
 
-# A group's summary has at most 40 ** 3 = 64,000 cells.
-GRID_CUTS = 40
-FEW_POINTS = 1_000
+# Each starting centre is the best of so many draws.
+DRAWS = 3
+# Centres that keep their direction move this many Lloyd steps at once. Below 2, the cost still cannot rise.
+LONG_STEP = 1.9
 
 MODELS_PER_PASS = 1_000
 
@@ -105,39 +105,32 @@ def fit(
     """Fit one model per group, k and seed, each the best of ``starts`` starts and without empty segments.
 
     A k is left out for a group with fewer than ``k + spare_points`` distinct points. Segments are
-    numbered by their starting centres, the most recent first.
+    numbered by their centres, the most recent first. The draws do not depend on the order of rows.
     """
-    extents = grid.extents(points, within).where(f"distinct_points >= {min(ks) + spare_points}")
-    groups = {tuple(row[: len(within)]): row for row in extents.collect()}
-    wanted = [
-        (group, k, seed)
-        for group, row in groups.items()
-        for k in ks
-        for seed in seeds
-        if row.distinct_points >= k + spare_points
-    ]
-    if not wanted:
+    sizes = points.select(*within, *POINT).distinct().groupBy(*within).count()
+    sizes = sizes.where(F.col("count") >= min(ks) + spare_points).collect()
+    possible = {tuple(group): [k for k in ks if k + spare_points <= distinct] for *group, distinct in sizes}
+    if not possible:
         return []
-    numbers = {group: number for number, group in enumerate(groups)}
-    rows = [(*row, numbers[group]) for group, row in groups.items()]
-    boxes = _per_group(points, within, rows, "distinct_points long, low array<double>, high array<double>, number int")
-    numbered = checkpoint(attach(points, boxes, within).select("number", *POINT, grid.cell(GRID_CUTS, FEW_POINTS)))
-    centres = _starting_centres(numbered, [(numbers[group], k, seed) for group, k, seed in wanted], starts)
-    models = [Clustering(centres[numbers[group], k, seed], group, seed) for group, k, seed in wanted]
-    return _iterate(numbered, numbers, models, MAX_ITERATIONS, refill=True)
+    cloud = _Cloud(points, within, list(possible))
+    chains = [(group, seed, start) for group in possible for seed in seeds for start in range(starts)]
+    drawn = _starting_centres(cloud, chains, max(map(max, possible.values())))
+    runs = [Clustering(c[:k], group, seed) for (group, seed, _), c in zip(chains, drawn) for k in possible[group]]
+    rivals = defaultdict(list)
+    for run in _iterate(cloud, runs, MAX_ITERATIONS, fresh=True):
+        rivals[run.group, run.k, run.seed].append(run)
+    return [_renumbered(min(runs, key=lambda run: sum(run.costs))) for runs in rivals.values()]
 
 
 def refine(
     points: DataFrame, models: Sequence[Clustering], within: Sequence[str] = (), max_iterations: int = MAX_ITERATIONS
 ) -> list[Clustering]:
-    """Run Lloyd iterations from given centres, which keep their numbers. A centre without points stays.
+    """Run plain Lloyd iterations from given centres, which keep their numbers. A centre without points stays.
 
     Each model stops by itself, and later passes skip the points of groups that are done.
     """
-    numbers = {group: number for number, group in enumerate(dict.fromkeys(model.group for model in models))}
-    groups = _per_group(points, within, [(*group, number) for group, number in numbers.items()], "number int")
-    numbered = checkpoint(attach(points, groups, within).select("number", *POINT))
-    return _iterate(numbered, numbers, models, max_iterations, refill=False)
+    cloud = _Cloud(points, within, list(dict.fromkeys(model.group for model in models)))
+    return _iterate(cloud, models, max_iterations, fresh=False)
 
 
 def _per_group(points: DataFrame, within: Sequence[str], rows: Sequence[tuple], fields: str) -> DataFrame:
@@ -145,89 +138,102 @@ def _per_group(points: DataFrame, within: Sequence[str], rows: Sequence[tuple],
     return small_frame(points.sparkSession, rows, schema)
 
 
-def _starting_centres(numbered: DataFrame, wanted: Sequence[tuple[int, int, int]], starts: int) -> dict:
-    """For each group number, k and seed, the cheapest of the starts on the group's grid summary."""
-    axes, cheapest_start, limits = POINT, geometry.cheapest_start, (starts, MAX_ITERATIONS, TOLERANCE / 10)
-
-    def compete(key: tuple, cells: pa.Table) -> pa.Table:
-        number, k, seed = (part.as_py() for part in key)
-        cells = cells.sort_by("cell")
-        means = np.asfortranarray(np.column_stack([cells[axis] for axis in axes]))
-        centres = cheapest_start(means, cells["weight"].to_numpy().astype(float), k, seed, *limits)
-        return pa.table({"number": [number], "k": [k], "seed": [seed], "centres": [sorted(centres.tolist())]})
-
-    spark = numbered.sparkSession
-    tasks = small_frame(spark, wanted, "number int, k int, seed long")
-    winners = (
-        attach(grid.summarize_cells(numbered, ["number"]).drop("variance"), tasks, ["number"])
-        .repartition(min(2 * len(wanted), spark.sparkContext.defaultParallelism), "number", "k", "seed")
-        .groupBy("number", "k", "seed")
-        .applyInArrow(compete, "number long, k long, seed long, centres array<array<double>>")
-    )
-    return {(row.number, row.k, row.seed): row.centres for row in winners.collect()}
-
-
-def _cluster_totals(numbered: DataFrame, numbers: dict, models: Sequence[Clustering], refill: bool) -> list[list[Row]]:
-    """One pass: for each model the size, cost and mean of its segments that have members."""
-    first = min(numbers[model.group] for model in models)
-    by_group = [[] for _ in range(max(numbers[model.group] for model in models) - first + 1)]
-    for index, model in enumerate(models):
-        by_group[numbers[model.group] - first].append({"model": index, "centres": model.centres})
-    # One array constant leaves the generated code the same from pass to pass, so it is compiled once.
-    constant = f"from_json('{json.dumps(by_group)}', 'array<array<struct<model:int, centres:array<array<double>>>>>')"
-    distances = _squared_distances("centres", max(model.k for model in models))
-    totals = ["count(*) AS size", "sum(cost) AS cost", f"array({', '.join(f'avg({axis})' for axis in POINT)}) AS mean"]
-    if refill:
-        totals.append(f"array({', '.join(f'max_by({axis}, cost)' for axis in POINT)}) AS farthest")
-    rows = (
-        numbered.selectExpr(*POINT, f"inline(get({constant}, number - {first}))")
-        .selectExpr(*POINT, "model", f"{distances} AS distances")
-        .selectExpr(*POINT, "model", f"{_nearest('distances')} AS segment", "array_min(distances) AS cost")
-        .groupBy("model", "segment")
-        .agg(*map(F.expr, totals))
-        .collect()
+class _Cloud:
+    """The distinct points of some groups with their weights, stored for many passes."""
+
+    def __init__(self, points: DataFrame, within: Sequence[str], groups: Sequence[tuple]):
+        self.numbers = {group: number for number, group in enumerate(groups)}
+        numbered = _per_group(points, within, [(*group, n) for group, n in self.numbers.items()], "number int")
+        weighted = attach(points, numbered, within).groupBy("number", *POINT).agg(F.count("*").alias("weight"))
+        self.points = checkpoint(weighted.withColumn("ticket", F.xxhash64(*POINT)).sortWithinPartitions("number"))
+
+    def scan(self, jobs: Sequence[tuple], measure: Callable, columns: Sequence[str], *totals: str) -> list[list[Row]]:
+        """For each job of a group and arguments, the ``totals`` of the rows that ``measure`` gives for each batch."""
+        axes, names, found = POINT, ["job", "row", *columns], [[] for _ in jobs]
+        for first in range(0, len(jobs), MODELS_PER_PASS):
+            by_group = defaultdict(list)
+            for job, (group, *arguments) in enumerate(jobs[first : first + MODELS_PER_PASS], first):
+                by_group[self.numbers[group]].append((job, arguments))
+
+            def measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in batches:
+                    numbers, parts = batch["number"].to_numpy(), []
+                    for number in by_group.keys() & set(np.unique(numbers).tolist()):
+                        own = batch.filter(numbers == number)
+                        points = np.array([own[axis].to_numpy() for axis in axes]).T
+                        for job, arguments in by_group[number]:
+                            rows = measure(points, own["weight"].to_numpy(), own["ticket"].to_numpy(), *arguments)
+                            parts.append(np.column_stack([np.full(len(rows), job), np.arange(len(rows)), rows]))
+                    if parts:
+                        yield pa.record_batch(list(np.vstack(parts).T), names)
+
+            partial = self.points.mapInArrow(measure_batches, ", ".join(f"{name} double" for name in names))
+            for row in sorted(partial.groupBy("job", "row").agg(*map(F.expr, totals)).collect()):
+                found[int(row.job)].append(row)
+        return found
+
+
+def _starting_centres(cloud: _Cloud, chains: Sequence[tuple], k: int) -> list[list]:
+    """``k`` centres by greedy k-means++ for each group, seed and start. Their first few serve a smaller k.
+
+    A pass prices each chain's options and already draws the next centres for all of them.
+    """
+    options = [[[]] for _ in chains]
+    totals = "sum(cost) AS cost", *(f"max_by({axis}, score) AS {axis}" for axis in POINT)
+    for _ in range(k + 1):
+        jobs = [(group, centres, seed, DRAWS) for (group, *seed), own in zip(chains, options) for centres in own]
+        results = iter(cloud.scan(jobs, geometry.next_centres, ["cost", "score", *POINT], *totals))
+        best = [min(zip(own, results), key=lambda option: option[1][0].cost) for own in options]
+        options = [[[*centres, [draw[axis] for axis in POINT]] for draw in draws] for centres, draws in best]
+    return [centres for centres, _ in best]
+
+
+def _cluster_totals(cloud: _Cloud, models: Sequence[Clustering]) -> list[list[Row]]:
+    """For each model and segment: its size, cost and mean, and a member that is ``farthest`` by ``reach``."""
+    far, cluster_totals = [f"far_{axis}" for axis in POINT], geometry.cluster_totals
+    return cloud.scan(
+        [(model.group, model.centres) for model in models],
+        lambda points, weights, _, centres: cluster_totals(points, weights, centres),
+        ["size", "cost", *POINT, "reach", *far],
+        "bigint(sum(size)) AS size",
+        "sum(cost) AS cost",
+        f"array({', '.join(f'try_divide(sum({axis}), sum(size))' for axis in POINT)}) AS mean",
+        "max(reach) AS reach",
+        f"array({', '.join(f'max_by({axis}, reach)' for axis in far)}) AS farthest",
     )
-    found = [[] for _ in models]
-    for row in rows:
-        found[row.model].append(row)
-    return found
 
 
-def _iterate(
-    numbered: DataFrame, numbers: dict, models: Sequence[Clustering], max_iterations: int, refill: bool
-) -> list[Clustering]:
-    """Advance all models together. A settled model takes part in one more pass, which measures it."""
-    models, settled, active = list(models), set(), list(range(len(models)))
+def _iterate(cloud: _Cloud, models: Sequence[Clustering], max_iterations: int, fresh: bool) -> list[Clustering]:
+    """Advance all models together. A settled model takes part in one more pass, which measures it.
+
+    A ``fresh`` fit refills empty segments and takes long steps. Its tolerance also shrinks with the cost per
+    point, since one dominant account can squeeze everyone else into less room than the usual tolerance.
+    """
+    models, settled, last_shift, active = list(models), {}, {}, range(len(models))
     while active:
-        batch, waiting = active[:MODELS_PER_PASS], active[MODELS_PER_PASS:]
-        active = []
-        for index, totals in zip(batch, _cluster_totals(numbered, numbers, [models[i] for i in batch], refill)):
-            model = models[index] = _measured(models[index], totals)
-            complete = not refill or all(model.sizes)
-            if model.iterations >= max_iterations or (index in settled and complete):
+        running, active = active, []
+        for index, totals in zip(running, _cluster_totals(cloud, [models[i] for i in running])):
+            sizes, costs = [row.size for row in totals], [row.cost for row in totals]
+            model = models[index]
+            model = models[index] = replace(model, sizes=sizes or [0] * model.k, costs=costs or [0.0] * model.k)
+            refill = fresh and 0 in sizes
+            if not totals or model.iterations >= max_iterations or (settled.get(index) and not refill):
                 continue
-            models[index] = _moved(model, totals, refill)
-            if np.square(np.subtract(models[index].centres, model.centres)).sum() <= TOLERANCE:
-                settled.add(index)
-            else:
-                settled.discard(index)
+            centres = np.array([row.mean if row.size else centre for row, centre in zip(totals, model.centres)])
+            shift = centres - model.centres
+            settled[index] = np.square(shift).sum() <= TOLERANCE * (min(sum(costs) / sum(sizes), 1) if fresh else 1)
+            if refill:
+                centres[sizes.index(0)], settled[index] = max(totals, key=lambda row: row.reach).farthest, False
+            elif np.allclose(shift, 0, atol=1e-12):
+                settled[index] = True
+            elif fresh and not settled[index] and (shift * last_shift.get(index, 0)).sum() > 0:
+                centres += (LONG_STEP - 1) * shift
+            models[index] = replace(model, centres=centres.tolist(), iterations=model.iterations + 1)
+            last_shift[index] = shift
             active.append(index)
-        active += waiting
     return models
 
 
-def _measured(model: Clustering, totals: Sequence[Row]) -> Clustering:
-    sizes, costs = [0] * model.k, [0.0] * model.k
-    for row in totals:
-        sizes[row.segment], costs[row.segment] = row.size, row.cost
-    return replace(model, sizes=sizes, costs=costs)
-
-
-def _moved(model: Clustering, totals: Sequence[Row], refill: bool) -> Clustering:
-    """Move each centre to its members' mean. With ``refill``, an empty one splits the costliest segment."""
-    centres = list(model.centres)
-    for row in totals:
-        centres[row.segment] = row.mean
-    if refill and 0 in model.sizes:
-        centres[model.sizes.index(0)] = max(totals, key=lambda row: row.cost).farthest
-    return replace(model, centres=centres, iterations=model.iterations + 1)
+def _renumbered(model: Clustering) -> Clustering:
+    centres, sizes, costs = map(list, zip(*sorted(zip(model.centres, model.sizes, model.costs))))
+    return replace(model, centres=centres, sizes=sizes, costs=costs)
