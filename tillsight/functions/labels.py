@@ -24,10 +24,10 @@ def rule_label() -> Column:
     """One of four names from a customer's own ``r_score``, ``f_score`` and ``m_score``."""
     return F.expr(
         f"""CASE
-            WHEN f_score < 3 THEN '{LOST}'
-            WHEN r_score < 3 THEN '{AT_RISK}'
-            WHEN least(r_score, f_score, m_score) < 4 THEN '{LOYAL}'
-            ELSE '{CHAMPIONS}'
+            WHEN r_score >= 4 AND f_score >= 4 AND m_score >= 4 THEN '{CHAMPIONS}'
+            WHEN r_score >= 3 AND f_score >= 3 THEN '{LOYAL}'
+            WHEN r_score <= 2 AND f_score >= 3 THEN '{AT_RISK}'
+            ELSE '{LOST}'
         END"""
     )
 
@@ -37,12 +37,14 @@ def cluster_label(recent_from: float | str = RECENT_FROM, quiet_below: float | s
 
     Recency picks the family of names and value picks one within it. A threshold is a number or a column.
     """
-    valuable = "f + m >= 6"
+    recent, quiet, valuable = f"r >= {recent_from}", f"r < {quiet_below}", "(f + m) / 2 >= 3"
     return F.expr(
         f"""CASE
-            WHEN r >= {recent_from}
-                THEN if(least(f, m) >= 4, '{CHAMPIONS}', if({valuable}, '{LOYAL}', '{POTENTIAL}'))
-            WHEN r < {quiet_below} THEN if({valuable}, '{AT_RISK}', '{LOST}')
+            WHEN {recent} AND f >= 4 AND m >= 4 THEN '{CHAMPIONS}'
+            WHEN {recent} AND {valuable} THEN '{LOYAL}'
+            WHEN {recent} THEN '{POTENTIAL}'
+            WHEN {quiet} AND {valuable} THEN '{AT_RISK}'
+            WHEN {quiet} THEN '{LOST}'
             ELSE '{NEEDS_ATTENTION}'
         END"""
     )

@@ -50,7 +50,7 @@ def churn_probability(sales: DataFrame, horizon_days: int = HORIZON_DAYS) -> Pre
     scored = scoring.withColumn("probability", model.probability())
     area = None
     if model.coefficients:
-        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
         area = evaluator.evaluate(scored.selectExpr("probability", "double(churned) AS label"))
     quality = attach(scored, training.selectExpr("avg(int(churned)) AS usual")).agg(
         F.expr("count(*) AS customers"),
