@@ -87,9 +87,9 @@ def split_record(text: str) -> list[str] | None:
     """The fields of a CSV record, character by character, or None if a quote stays open."""
     fields, at = [], 0
     while True:
-        start, enclosed = at, None
+        enclosed = ""
         if text.startswith('"', at):
-            enclosed, at = "", at + 1
+            at += 1
             while not text.startswith('"', at) or text.startswith('""', at):
                 if at >= len(text):
                     return None
@@ -97,7 +97,7 @@ def split_record(text: str) -> list[str] | None:
                 at += 2 if text[at] == '"' else 1
             at += 1
         end = (text + ",").index(",", at)
-        fields.append(enclosed if enclosed is not None and end == at else text[start:end])
+        fields.append(enclosed + text[at:end])
         if end == len(text):
             return fields
         at = end + 1

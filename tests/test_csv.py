@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 
 from tests import brute_force as brute
 from tests import shops
@@ -58,17 +59,40 @@ def test_file_audit(run, shop, records):
     assert_same_rows(rows(run("csv_file_audit", shop)), expected)
 
 
-def test_quarantine_keeps_rejected_records_as_delivered(spark, folder):
+def test_quarantine_keeps_rejected_records_as_delivered(spark, folder, caplog):
     archive = shops.awkward_tables()["csv_records"]
     files = replay.restore_csv_files(small_frame(spark, archive, schemas.CSV_ARCHIVE), folder / "in", 7_000)
     warehouse = Warehouse(spark, (folder / "out").path)
-    stages.load_raw(files, warehouse)
+    with pytest.raises(ValueError, match="blank_header.csv, open_quote.csv, seven.csv"):
+        stages.load_raw(files, warehouse)
+    assert not warehouse.folder.exists()
+    stages.load_raw(files, warehouse, quarantine=True)
     rejected = [
         (name, outcome if accepted else "refused", record)
         for name, accepted, outcome, record, _ in brute.classified_archive(archive)
         if outcome == "malformed" or not accepted
     ]
     assert_same_rows(rows(warehouse.landing.quarantine()), rejected)
+    assert f"3 refused files and {len(rejected)} records" in caplog.text
+
+
+def test_unsound_input_is_an_error_unless_told_otherwise(folder, tmp_path, caplog):
+    (tmp_path / "seven.csv").write_text("a,b,c,d,e,f,g\n1,A,x,1,,1,7\n")
+    (tmp_path / "short.csv").write_text(f'{shops.HEADER}\n1,A\n1,A,"12" ruler,1,,1,7,Home\n')
+    with pytest.raises(ValueError, match="8 columns include seven.csv"):
+        invoice_csv.ingest_csv(folder)
+    with pytest.raises(PySparkException, match="Malformed record in short.csv"):
+        invoice_csv.ingest_csv(folder / "short.csv").collect()
+    assert rows(invoice_csv.ingest_csv(folder, strict=False).select("description")) == [("12 ruler",)]
+    assert "seven.csv" in caplog.text
+
+
+def test_sound_files_are_parsed_in_one_scan_without_a_join(configure, folder, tmp_path, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    (tmp_path / "sales.csv").write_text(DIRTY_FILE, "latin-1")
+    invoice_csv.read_records(folder).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
 
 
 field = st.text('a ,"\\é', max_size=5)
@@ -81,7 +105,7 @@ def test_any_mix_of_quotes_and_commas(spark, texts):
     archive = [("fuzz.csv", number, text.encode("latin-1")) for number, text in enumerate(lines)]
     files = replay.restore_csv_files(small_frame(spark, archive, schemas.CSV_ARCHIVE), scratch_folder(spark) / "in")
     sound = [values for *_, values in brute.classified_archive(archive) if values]
-    assert_same_rows(rows(invoice_csv.ingest_csv(files)), sound)
+    assert_same_rows(rows(invoice_csv.ingest_csv(files, strict=False)), sound)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])

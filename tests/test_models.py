@@ -1,15 +1,16 @@
 """The predictive models beat their baselines on customers and periods that they have not seen."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
 
 from tests.brute_force import area_under_roc
-from tests.support import assert_matches_sql, customer_frame, frame, rows, sql_frame
+from tests.shops import line
+from tests.support import assert_matches_sql, customer_frame, frame, raw_frame, rows, sql_frame
 from tillsight.functions.calendar import time_literal
 from tillsight.models import linear, outlook, uplift
-from tillsight.operators import rfm
+from tillsight.operators import cleaning, rfm
 from tillsight.operators.relational import small_frame
 from tillsight.plans.publishing import publish_prediction
 from tillsight.queries import retention_sql, shop_sql
@@ -55,6 +56,13 @@ def test_stored_model_owes_nothing_to_sales_after_the_scoring_cutoff(spark, samp
     assert warehouse.report("churn_quality").read().first().area_under_roc > 0.8
 
 
+def test_the_stored_spend_model_gives_the_published_forecast(spark, awkward_shop, folder):
+    warehouse = Warehouse(spark, folder.path)
+    scored = publish_prediction("spend", outlook.spend_forecast(Shop(spark, awkward_shop).orders), warehouse)
+    again = frame(scored.withColumn("again", linear.LinearModel.from_frame(warehouse.model("spend").read()).amount()))
+    assert list(again.again) == pytest.approx(list(again.predicted_spend))
+
+
 @pytest.mark.parametrize(("outcome", "expected"), [("true", 1), ("false", 0), ("customer_id = 1", 0.25)])
 def test_models_on_customers_who_are_all_alike(spark, outcome, expected):
     alike = customer_frame(spark, [(5, 1, 10)] * 4)
@@ -78,7 +86,7 @@ def test_uplift_finds_a_planted_effect(spark):
     scored = customer_frame(spark, [(int(r), int(f), 50 * f, "At Risk") for r, f in zip(recency, orders)])
     trial = [(i + 1, "offer" if offered[i] else "control", bool(returned[i])) for i in range(count)]
     outcomes = small_frame(spark, trial, "customer_id long, arm string, returned boolean")
-    prediction = uplift.uplift_call_list(outcomes, scored)
+    prediction = uplift.uplift_call_list(outcomes.join(scored, "customer_id"), scored)
     calls = frame(prediction.customers).sort_values("call_rank")
     assert (calls.frequency[:3000] > 1).all()
     assert dict(calls.groupby("frequency").uplift.mean()) == pytest.approx({1: 0, 6: 0.3}, abs=0.04)
@@ -86,9 +94,18 @@ def test_uplift_finds_a_planted_effect(spark):
     assert measured["upper"] > measured["lower"] + 0.15
 
 
-def test_call_list_ranks_every_lapsed_customer(run, shop):
+def test_trial_members_are_described_as_they_were_when_they_entered(spark):
+    lines = [line("1", name, f"2024-{month}-01 10:00") for name, month in (("A", "01"), ("B", "03"), ("D", "06"))]
+    sales = cleaning.clean_transactions(raw_frame(spark, [*lines, line("2", "E", "2024-09-01 10:00")]))
+    entries = [(1, datetime(2024, 1, 11, 10)), (1, datetime(2024, 3, 6, 9)), (2, datetime(2024, 3, 6))]
+    members = uplift.values_at_entry(small_frame(spark, entries, "customer_id long, assigned_at timestamp_ntz"), sales)
+    assert sorted(rows(members.drop("assigned_at"))) == [(1, 4, 2, 10), (1, 10, 1, 5)]
+
+
+def test_call_list_ranks_every_customer_who_is_lapsed_after_the_feed(run, shop):
     result = run("winback_uplift_model", shop)
-    lapsed = f"""SELECT {shop_sql.VALUES}, segment_label FROM ({shop_sql.BY_RULE})
+    now = shop_sql.BY_RULE.replace(shop_sql.CLEAN, shop_sql.CLEAN_WITH_FEED)
+    lapsed = f"""SELECT {shop_sql.VALUES}, segment_label FROM ({now})
                  WHERE segment_label IN ('At Risk', 'Lost / Churned') AND recency_days IS NOT NULL"""
     assert_matches_sql(result.select(result.columns[:5]), lapsed, shop)
     calls = frame(result).sort_values("call_rank")

@@ -8,9 +8,9 @@ import pytest
 from tests import brute_force as brute
 from tests import shops
 from tests.shops import line
-from tests.support import assert_matches_sql, assert_same_rows, raw_frame, rows, sql_for, sql_rows
-from tillsight.operators import cleaning, relational
-from tillsight.plans import publishing, refresh, stages
+from tests.support import assert_matches_sql, assert_same_rows, frame, raw_frame, rows, sql_for, sql_rows
+from tillsight.operators import cleaning, relational, rfm
+from tillsight.plans import mart, publishing, refresh, stages
 from tillsight.plans.ledger import SalesLedger
 from tillsight.queries import clusters_sql, customers_sql, shop_sql
 from tillsight.queries.catalog import QUERIES
@@ -30,12 +30,51 @@ def csv_stages(awkward_shop, tmp_path_factory):
     return shops.write_shop(tmp_path_factory.mktemp("clean"), {"retail_transactions": history}), len(raw)
 
 
+def assert_well_segmented(result):
+    scored = frame(result).sort_values("customer_id", ignore_index=True)
+    points, segments = brute.standardized(brute.logs(scored)), scored.segment.to_numpy()
+    assert brute.cost(points, segments) <= 1.05 * brute.best_cost_of_ten(points, len(set(segments)))
+    assert list(scored.segment_label) == list(brute.segment_labels(scored))
+
+
+def test_a_second_run_republishes_everything_in_place(spark, awkward_shop, folder):
+    exported = QUERIES["rerun_and_republish"](spark, awkward_shop, folder.path)
+    scores = shop_sql.QUINTILE_SCORES.replace(shop_sql.CLEAN, shop_sql.CLEAN_WITH_FEED)
+    assert_matches_sql(exported.drop("segment", "segment_label"), scores, awkward_shop)
+    assert_well_segmented(exported)
+    assert_same_rows(rows(exported), sql_rows(f"FROM '{folder.path}/scored/**/*.parquet'", awkward_shop))
+    in_files = f"SELECT segment_label, count(*) FROM '{folder.path}/exports/**/*.csv' GROUP BY ALL"
+    reported = f"SELECT segment_label, customers FROM '{folder.path}/reports/segment_breakdown/**/*.parquet'"
+    assert_same_rows(sql_rows(in_files, awkward_shop), sql_rows(reported, awkward_shop))
+
+
+def test_customers_are_traced_through_the_named_stages(run, awkward_shop, csv_stages):
+    traced = run("sql_stage_reconciliation", awkward_shop)
+    cleaned = f"""
+        SELECT customer_id, count(*) AS clean_lines, {shop_sql.REVENUE} AS clean_revenue, clean_revenue AS rfm_monetary,
+               if(count(invoice_date) > 0, clean_revenue, NULL) AS scored_monetary,
+               if(count(invoice_date) > 0, 'scored', 'rfm') AS last_stage
+        FROM ({shop_sql.CLEAN}) GROUP BY customer_id"""
+    assert_matches_sql(traced.where("last_stage != 'raw'").drop("raw_lines"), cleaned, csv_stages[0])
+    customers = frame(traced)
+    assert customers.raw_lines.sum() == csv_stages[1] and (customers.clean_lines <= customers.raw_lines).all()
+    assert set(rows(traced.where("last_stage = 'raw'").drop("customer_id", "raw_lines"))) == {(0, 0, None, None, "raw")}
+
+
+@pytest.mark.parametrize(("listed", "fault"), [([1, 2, 2], "customer_id 2 2 times"), ([1], "customer_id 2 0 times")])
+def test_the_mart_notices_a_repeated_or_missing_customer(spark, listed, fault):
+    customers = relational.small_frame(spark, zip(listed), "customer_id bigint")
+    with pytest.raises(ValueError, match=fault):
+        mart.check_dimension("customers", customers, spark.range(1, 3).toDF("customer_id"))
+
+
 def test_whole_job_builds_once(spark, awkward_shop, csv_stages, folder):
     warehouse = Warehouse(spark, folder.path)
-    first = stages.csv_to_segments(Shop(spark, awkward_shop).csv_files, warehouse)
+    first = stages.csv_to_segments(Shop(spark, awkward_shop).csv_files, warehouse, quarantine=True)
     assert {result.action for result in first} == {"built"}
     scored = warehouse.scored.read()
     assert_matches_sql(scored.drop("segment", "segment_label"), shop_sql.QUINTILE_SCORES, csv_stages[0])
+    assert_well_segmented(scored)
     assert_same_rows(rows(warehouse.export.read()), rows(scored))
     assert warehouse.report("cluster_candidates").count() == 4
 
@@ -88,8 +127,20 @@ def test_unreadable_purchases_are_quarantined(spark, folder):
     lines = [line("1"), line("GUEST"), line(""), line(None), line("GUEST", invoice="C9")]
     assert stages.build_clean(raw_frame(spark, lines), warehouse) == 1
     assert_same_rows(rows(warehouse.unreadable.read()), lines[1:3])
-    warehouse.register_views()
-    assert spark.sql("SELECT customer_id FROM clean_transactions").first() == (1,)
+    assert warehouse.sql("SELECT customer_id FROM clean_transactions").first() == (1,)
+    with pytest.raises(FileNotFoundError, match="rfm_scored is not built"):
+        warehouse.sql("SELECT * FROM clean_transactions JOIN RFM_SCORED USING (customer_id)")
+
+
+def test_a_month_that_has_grown_is_taken_in_under_its_old_name(spark, awkward_shop, folder):
+    shop = Shop(spark, awkward_shop)
+    name, month = next(iter(refresh.monthly_deliveries(shop.feed).items()))
+    SalesLedger(folder).start(shop.clean)
+    offers = [month.where("day(invoice_date) <= 14"), month, month]
+    assert [refresh.refresh_customers(SalesLedger(folder), {name: offer}) for offer in offers] == [[name], [name], []]
+    rebuilt, ledger = cleaning.clean_transactions(shop.raw.union(month)), SalesLedger(folder)
+    assert_same_rows(rows(ledger.lines.table.read()), rows(rebuilt))
+    assert_same_rows(rows(ledger.customers().drop("last_purchase_date", "status")), rows(rfm.rfm_table(rebuilt)))
 
 
 @pytest.mark.parametrize("stopped_at", ["invoices", "totals"])
@@ -140,13 +191,20 @@ def test_report_packs_equal_the_single_reports_on_cluster_labels(run, shop, quer
     assert_same_rows(rows(run(query, shop)), expected)
 
 
+def test_the_ninth_insight_report_lists_all_customers(spark, awkward_shop, folder):
+    QUERIES["segment_insights_report"](spark, awkward_shop, folder.path)
+    stored = Warehouse(spark, folder.path).report("rule_segments").read()
+    assert_matches_sql(stored, sql_for("rule_segments"), awkward_shop)
+
+
 def test_audiences_replace_earlier_ones_entirely(spark, awkward_shop, folder):
     shop, warehouse = Shop(spark, awkward_shop), Warehouse(spark, folder.path)
     publishing.publish_audiences(shop.by_rule, shop.clean, warehouse)
-    assert len(warehouse.audiences.last_write().folder.children()) == 3
-    members = publishing.publish_audiences(shop.by_rule, shop.clean, warehouse, ["Lost / Churned", "Nobody"])
+    assert len(warehouse.audiences.folder.children()) == 3
+    next_run = Warehouse(spark, folder.path)
+    members = publishing.publish_audiences(shop.by_rule, shop.clean, next_run, ["Lost / Churned", "Nobody"])
     assert set(rows(members.select("segment_label"))) == {("Lost / Churned",)}
-    assert warehouse.audiences.read(["Lost / Churned"]).count() == members.count()
+    assert [child.name for child in warehouse.audiences.folder.children()] == ["audience=Lost %2F Churned"]
 
 
 def test_preview_shows_stored_rows_and_their_number(run, shop):

@@ -28,12 +28,23 @@ def test_a_summary_is_broadcast_only_up_to_the_limit(spark, configure, monkeypat
     assert_same_rows(rows(joined), [(number or None, number) for number in range(10)] * 2)
 
 
-@pytest.mark.parametrize("claimed_rows", [4, 10**12])
-def test_unseen_rows_treat_nulls_as_equal(spark, claimed_rows):
+@pytest.mark.parametrize("filter_words", [1, relational.BROADCAST_KEYS])
+def test_unseen_rows_treat_nulls_as_equal(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(relational, "BROADCAST_KEYS", filter_words)
     schema = "a string, b string"
     arrived = small_frame(spark, [("x", None), (None, "x"), (None, None), ("", None)], schema)
     stored = small_frame(spark, [("x", None), (None, None)], schema)
-    assert_same_rows(rows(relational.unseen(arrived, stored, claimed_rows)), [(None, "x"), ("", None)])
+    assert_same_rows(rows(relational.unseen(arrived, stored)), [(None, "x"), ("", None)])
+
+
+def test_a_delivery_with_more_keys_than_may_be_broadcast_still_narrows_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr(relational, "BROADCAST_KEYS", 1000)
+    passed = {row[0] for row in rows(relational.possibly_among(spark.range(100_000), spark.range(5000)))}
+    assert passed >= set(range(5000)) and len(passed) < 7000
+
+
+def test_only_customers_with_many_rows_are_hot(spark):
+    assert relational.hot_customers(spark.range(9000).selectExpr("greatest(id, 3000) AS customer_id")) == [3000]
 
 
 def test_a_hot_customer_is_spread_over_the_tasks_of_a_join(spark, configure):

@@ -1,6 +1,7 @@
 """Streaming jobs under late lines, replayed batches and other cuts into batches."""
 
 from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,7 @@ from tests import shops
 from tests.support import assert_matches_sql, frame, rows, sql_for, sql_frame
 from tillsight import schemas
 from tillsight.operators.features import POINT
+from tillsight.operators.relational import small_frame
 from tillsight.queries import shop_sql
 from tillsight.queries.shop import Shop
 from tillsight.sources import replay
@@ -86,22 +88,52 @@ def test_alerts_fall_due_by_the_shops_clock_and_late_lines_correct_them(folder):
     assert rows(job.result()) == [(2, day(-1), day(75), day(76))]
 
 
-def test_closed_days_leave_the_state_but_a_line_from_the_future_closes_none(folder, caplog):
+def test_only_a_rows_own_times_decide_whether_it_is_late(folder):
     job = totals.DailyCountryRevenue(folder / "inbox", folder / "output")
     receive(job, ("1", 0, 0), ("1", 400, 0))
     receive(job, ("2", 0, 1), ("3", None, 1))
     receive(job, ("1", 0, 3), ("3", 0, 3), ("4", 0, 3.01), ("1", 20, 20))
-    main, _ = receive(job, ("1", 20, 21))
+    receive(job, ("1", 20, 21))
     assert sorted(row[:1] + row[2:] for row in rows(job.result())) == [
         (day(0).date(), 3, 3, 15),
         (day(20).date(), 1, 1, 5),
         (day(400).date(), 1, 1, 5),
     ]
     assert sorted(rows(job.late_rows().select("customer_id"))) == [("3",), ("4",)]
-    assert [state.numRowsTotal for state in main.lastProgress.stateOperators] == [2, 4]
-    assert "dropped" not in caplog.text
     receive(job, ("5", 0, 0))
-    assert "dropped because their files came long after newer ones" in caplog.text
+    assert min(row[:1] + row[2:] for row in rows(job.result())) == (day(0).date(), 4, 4, 20)
+
+
+def test_files_that_overlap_in_time_give_the_same_days_one_by_one(spark, awkward_shop, folder):
+    job = totals.DailyCountryRevenue(folder / "inbox", folder / "output")
+    job.max_batch_bytes, job.lines.table.compact_after = 1, 2
+    Shop(spark, awkward_shop).feed.repartition(4, "feed_id").write.parquet(job.inbox.path)
+    (query,) = job.catch_up()
+    assert len(query.recentProgress) == 4
+    assert_matches_sql(job.result(), sql_for("stream_daily_country_revenue"), awkward_shop)
+
+
+def test_customers_off_the_watch_list_take_no_state(spark, folder):
+    job = totals.WinbackReturns(folder / "inbox", folder / "output")
+    job.watch_list.replace(small_frame(spark, [(1, Decimal(9), day(0))], job.watch_list.schema))
+    (query,) = receive(job, *((str(customer), 1, 1) for customer in range(200)))
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 2]
+    assert rows(job.result()) == [(1, day(1), 1, 5, 9)]
+
+
+def test_a_csv_file_that_is_stored_but_not_committed_is_taken_in_once(folder):
+    class Crashing(ingest.CsvIngest):
+        def store(self, batch, name):
+            super().store(batch, name)
+            raise InterruptedError("stopped before the commit")
+
+    for customer in (1, 2):
+        Path((folder / "in").create().path, f"[{customer}] 5%.csv").write_text(f"{shops.HEADER}\n1,A,x,1,,1,{customer},Home")
+        with pytest.raises(StreamingQueryException, match="stopped before the commit"):
+            Crashing(folder / "in", folder / "output").catch_up()
+        job = ingest.CsvIngest(folder / "in", folder / "output")
+        job.catch_up()
+    assert sorted(rows(job.result().select("file_name", "customer_id"))) == [("[1] 5%.csv", 1), ("[2] 5%.csv", 2)]
 
 
 def test_unreadable_messages_are_quarantined_while_the_job_keeps_running(spark, folder):

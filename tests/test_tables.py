@@ -12,7 +12,8 @@ from tests.support import assert_same_rows, raw_frame, rows
 from tillsight.operators.relational import small_frame
 from tillsight.sources import scratch
 from tillsight.sources.database import Database, configured_settings
-from tillsight.sources.tables import CsvExport, MonthlyTable, Table, UpsertTable
+from tillsight.sources.published import CsvExport, PublishedTable
+from tillsight.sources.tables import MonthlyTable, Table, UpsertTable
 from tillsight.sources.warehouse import read_scored_csv
 
 
@@ -51,7 +52,41 @@ def test_rows_of_another_type_are_refused(spark, folder):
         Table(folder, "id string").replace(spark.range(1))
 
 
-def test_replacing_removes_only_what_the_same_run_wrote(spark, folder, tmp_path):
+def test_a_published_table_keeps_its_path_and_nothing_of_an_earlier_run(spark, folder):
+    first = CsvExport(folder / "export").replace(spark.range(0, 8, 1, 4)).version()
+    second = CsvExport(folder / "export").replace(spark.range(1), "rfm-2")
+    assert rows(spark.read.csv(second.folder.path, header=True, recursiveFileLookup=True)) == [("0",)]
+    assert second.version() != first and second.origin() == "rfm-2"
+
+
+def test_a_half_written_published_table_counts_as_missing(spark, folder):
+    table = PublishedTable(folder / "t [1]", "id bigint").replace(spark.range(3))
+    assert table.count() == 3
+    with pytest.raises(PySparkException):
+        table.replace(failing(spark))
+    assert not table.exists() and table.count() == 0
+
+
+def test_a_folder_with_other_files_is_never_overwritten(spark, folder, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        PublishedTable(folder).replace(spark.range(1))
+    assert [child.name for child in folder.children()] == ["notes.txt"]
+
+
+def test_compaction_bounds_the_folders_and_leaves_the_first_write_alone(spark, folder):
+    table = Table(folder, "id bigint", ("parity", "id % 2"))
+    table.compact_after = 3
+    for number in range(12):
+        table.compact()
+        table.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        assert len(folder.children()) <= 4
+    table.compact()
+    assert sorted(rows(table.read_except("batch-0"))) == [(number,) for number in range(1, 12)]
+    assert table.has("batch-11") and table.read(["0"]).count() == 6
+
+
+def test_a_growing_table_removes_only_what_the_same_run_wrote(spark, folder, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     earlier_run = Table(folder, "id bigint").replace(spark.range(1)).last_write().folder
     table = Table(folder, "id bigint").replace(spark.range(2)).replace(spark.range(3))
@@ -140,6 +175,14 @@ def test_a_failed_database_write_changes_nothing(spark, database):
     assert sorted(rows(database.read("ids", split_on="id"))) == [(0,), (1,), (2,)]
 
 
+def test_the_number_of_connections_follows_its_setting(spark, database, monkeypatch):
+    monkeypatch.setenv("TILLSIGHT_DB_URL", database.url)
+    monkeypatch.setenv("TILLSIGHT_DB_CONNECTIONS", "12")
+    wide = Database.from_settings(spark, configured_settings(spark))
+    wide.append(spark.range(120), "spread")
+    assert len(set(rows(wide.read("spread", split_on="id").selectExpr("spark_partition_id()")))) == 12
+
+
 def test_missing_connection_settings_are_named(spark, monkeypatch):
     # The host and the credentials are made up; nothing connects to them.
     monkeypatch.setenv("TILLSIGHT_DB_HOST", "db.example")

@@ -31,7 +31,17 @@ STREAMS = {
 
 def segment(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Load, clean, score, cluster and export, resuming where an earlier run stopped."""
-    stages.csv_to_segments(Folder(spark, arguments.input), Warehouse(spark, arguments.warehouse))
+    stages.csv_to_segments(Folder(spark, arguments.input), Warehouse(spark, arguments.warehouse), arguments.quarantine)
+
+
+def rebuild(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Build all stages anew from a Parquet table of raw lines, and republish the export and the business reports."""
+    stages.rebuild(spark.read.parquet(Folder(spark, arguments.input).pattern), Warehouse(spark, arguments.warehouse))
+
+
+def sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Answer SQL over raw_transactions, clean_transactions, rfm_table and rfm_scored."""
+    Warehouse(spark, arguments.warehouse).sql(arguments.text).show(arguments.rows, truncate=False)
 
 
 def database(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -91,7 +101,11 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(name)
         return subparser
 
-    command(segment, "input", "warehouse")
+    command(segment, "input", "warehouse").add_argument(
+        "--quarantine", action="store_true", help="set aside files with another column count instead of stopping"
+    )
+    command(rebuild, "input", "warehouse")
+    command(sql, "warehouse", "text").add_argument("--rows", type=int, default=100, help="how many rows to show")
     command(database, "warehouse").add_argument(
         "--split-on", default="invoice_date", metavar="COLUMN", help="the number or time column to read in ranges"
     )
@@ -120,5 +134,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillsight").setLevel(logging.INFO)
     try:
         arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileExistsError, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"tillsight: {error}\n")

@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tillsight import schemas
 from tillsight.concurrency import in_parallel
+from tillsight.functions import exact
+from tillsight.functions.calendar import elapsed_days
 from tillsight.functions.labels import AT_RISK, LOST
 from tillsight.models.linear import BEHAVIOUR, LinearModel, fit_probability
 from tillsight.models.outlook import Prediction
 from tillsight.operators import ranking
-from tillsight.operators.relational import attach
-from tillsight.operators.rfm import dated_customers
+from tillsight.operators.relational import attach, join_customers
+from tillsight.operators.rfm import dated_customers, with_revenue
 from tillsight.operators.scoring import filter_segments
 from tillsight.sources.scratch import checkpoint
 
@@ -26,6 +28,26 @@ TERMS = (*BEHAVIOUR, "offered", *(f"offered * {term}" for term in BEHAVIOUR))
 _HELD_OUT = f"xxhash64(customer_id) >= {2**62}"
 
 
+def values_at_entry(outcomes: DataFrame, sales: DataFrame) -> DataFrame:
+    """Trial members with their recency, frequency and spend as of ``assigned_at``, if they had bought by then.
+
+    Undated sales are ignored, since they may have come later.
+    """
+    trial = outcomes.drop("customer_id").columns
+    entries = outcomes.groupBy("customer_id").agg(F.collect_list(F.struct(*trial)).alias("entries"))
+    return (
+        join_customers(with_revenue(sales), entries, ["invoice_no"])
+        .select("*", F.inline("entries"))
+        .where("invoice_date <= assigned_at")
+        .groupBy("customer_id", *trial)
+        .agg(
+            elapsed_days("max(invoice_date)", "assigned_at").alias("recency_days"),
+            F.expr("count(DISTINCT invoice_no) AS frequency"),
+            exact.total("revenue").alias("monetary"),
+        )
+    )
+
+
 def with_uplift(customers: DataFrame, model: LinearModel) -> DataFrame:
     """Add the chances of returning with and without an offer, and their difference as ``uplift``."""
     for offered, name in ((1, "return_with_offer"), (0, "return_without_offer")):
@@ -49,10 +71,10 @@ def held_out_lift(examples: DataFrame) -> DataFrame:
     )
 
 
-def uplift_call_list(outcomes: DataFrame, scored: DataFrame, lapsed: Sequence[str] = (AT_RISK, LOST)) -> Prediction:
-    """Rank all lapsed customers by uplift. ``scored`` must describe customers as they were before the trials."""
+def uplift_call_list(members: DataFrame, scored: DataFrame, lapsed: Sequence[str] = (AT_RISK, LOST)) -> Prediction:
+    """Learn from trial members' :func:`values_at_entry`, and rank by uplift all who are lapsed in ``scored`` now."""
     customers = dated_customers(scored).select(*schemas.columns(schemas.RFM), "segment_label")
-    examples = checkpoint(outcomes.join(customers, "customer_id").selectExpr("*", "int(arm = 'offer') AS offered"))
+    examples = checkpoint(members.selectExpr("*", "int(arm = 'offer') AS offered"))
     model, quality = in_parallel(
         scored.sparkSession, lambda: fit_probability(examples, "returned", TERMS), lambda: held_out_lift(examples)
     )

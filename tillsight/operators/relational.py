@@ -43,14 +43,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(others), condition, how).drop(*others.values())
 
 
+def hot_customers(rows: DataFrame) -> list[int]:
+    """The customers, at most ``1 / HOT_SHARE``, who by exact count hold that share of the rows with an id."""
+    counts = rows.select("customer_id").where("customer_id IS NOT NULL").rollup("customer_id").count()
+    largest = dict(counts.orderBy(F.desc("count")).take(round(1 / HOT_SHARE) + 1))
+    total = largest.pop(None, 0)
+    return [customer for customer, count in largest.items() if count >= max(HOT_SHARE * total, MIN_SALTS)]
+
+
 def join_customers(rows: DataFrame, customers: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a table with one row per customer, salting the customers that have very many rows.
 
-    One scan without a shuffle finds at most ``1 / HOT_SHARE`` candidates. Their rows, and those without an
-    id, are spread by the columns ``spread_by``, and only their customer rows are copied.
+    The rows of :func:`hot_customers`, and those without an id, are spread by the columns ``spread_by``.
+    Only their customer rows are copied.
     """
-    candidates = rows.select("customer_id").freqItems(["customer_id"], HOT_SHARE).first()[0]
-    is_hot = f"customer_id IN ({', '.join(str(key) for key in candidates if key is not None) or 'NULL'})"
+    is_hot = f"customer_id IN ({', '.join(map(str, hot_customers(rows))) or 'NULL'})"
     salts = max(MIN_SALTS, fixed_partitions(rows.sparkSession))
     salt = f"if(customer_id IS NULL OR {is_hot}, pmod(hash({', '.join(spread_by)}), {salts}), 0) AS _salt"
     copies = f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt"
@@ -88,18 +95,26 @@ def attach(df: DataFrame, summary: DataFrame, within: Sequence[str] = (), how: s
     return df.withColumn("_summary", constants).select(*df.columns, "_summary.*")
 
 
-def unseen(arrived: DataFrame, stored: DataFrame, arrived_rows: int) -> DataFrame:
-    """The rows of ``arrived`` that ``stored`` lacks, where ``arrived`` has at most ``arrived_rows`` rows.
+def possibly_among(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows that equal a member in the members' columns, and a few others. ``rows`` is not shuffled.
+
+    The members become a Bloom filter of at most ``BROADCAST_KEYS`` 64-bit words, however many they are.
+    With ten million members, about one stranger in ninety passes.
+    """
+    row_hash = f"xxhash64({', '.join(members.columns)})"
+    word = f"pmod(shiftright({row_hash}, 18), {max(BROADCAST_KEYS, 1)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({row_hash}, {shift}) & 63))" for shift in (0, 6, 12))
+    words = members.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    return rows.join(F.broadcast(words), F.expr(f"{word} = _word AND ({bits} | _bits) = _bits"), "left_semi")
+
+
+def unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``arrived`` that ``stored`` lacks.
 
-    A small arrival first narrows the stored side by row hash during its scan, so that a large table
-    is not shuffled for the sake of a few rows. The anti-join then compares the real values.
+    The stored side is narrowed during its scan, so that a large table is not shuffled for the sake of a
+    delivery. The anti-join then compares the real values.
     """
-    keys = arrived.columns
-    if arrived_rows <= BROADCAST_KEYS:
-        row_hash = F.xxhash64(*keys).alias("_hash")
-        hashes = F.broadcast(arrived.select(row_hash))
-        stored = stored.select(*keys, row_hash).join(hashes, "_hash", "left_semi")
-    return join_null_safe(arrived, stored.select(*keys), keys, "left_anti")
+    return join_null_safe(arrived, possibly_among(stored.select(*arrived.columns), arrived), arrived.columns, "left_anti")
 
 
 def matching(stored: DataFrame, arrived: DataFrame, arrived_rows: int) -> DataFrame:

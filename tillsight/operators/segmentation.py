@@ -23,6 +23,8 @@ MIN_CLUSTER_SHARE = 0.02
 
 # Typical (recency_days, frequency, monetary) of champions, potential loyalists, at-risk and lost customers.
 STANDARD_PROFILES = ((24, 20, 11500), (27, 3, 843), (204, 5.5, 2100), (391, 1.4, 345))
+# The one among them who bought recently but only a few times.
+NEWCOMERS = 1
 
 WARNINGS = {
     "has_tiny_cluster": "A cluster holds too few customers to be a useful segment.",

@@ -16,8 +16,8 @@ from tillsight.operators.relational import small_frame
 from tillsight.reports import concentration, dashboard, retention, sales, segments
 from tillsight.schemas import MONEY
 from tillsight.sources.files import Folder
+from tillsight.sources.published import PublishedTable
 from tillsight.sources.scratch import checkpoint
-from tillsight.sources.tables import Table
 from tillsight.sources.warehouse import Warehouse, read_scored_csv
 
 log = logging.getLogger(__name__)
@@ -107,7 +107,7 @@ def publish_prediction(name: str, prediction: Prediction, warehouse: Warehouse)
     return prediction.customers
 
 
-def publish_and_log(summary: DataFrame, table: Table) -> None:
+def publish_and_log(summary: DataFrame, table: PublishedTable) -> None:
     """Store a summary of a few rows, and log them."""
     rows = summary.collect()
     table.replace(small_frame(summary.sparkSession, rows, summary.schema))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tillsight.operators.relational import small_frame
 from tillsight.plans import stages
 from tillsight.sources.files import Folder
-from tillsight.sources.tables import CsvExport
+from tillsight.sources.published import CsvExport
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -14,7 +14,7 @@ class DrillStop(Exception):
 
 
 class _UnreachableExport(CsvExport):
-    def replace(self, df: DataFrame, name: str = "rows") -> CsvExport:
+    def replace(self, df: DataFrame, origin: str = "rows") -> CsvExport:
         raise DrillStop(self.folder.path)
 
 
@@ -29,7 +29,7 @@ def recovery_drill(source: Folder, output: Folder, attempts: int = 3) -> DataFra
         if attempt == 1:
             warehouse.export = _UnreachableExport(warehouse.export.folder)
         try:
-            for result in stages.run_stages(source, warehouse):
+            for result in stages.run_stages(source, warehouse, quarantine=True):
                 rows.append((attempt, *result))
         except DrillStop:
             rows.append((attempt, "scored", "stopped", stages.stored_rows("scored", warehouse)))

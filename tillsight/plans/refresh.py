@@ -52,7 +52,7 @@ def append_delivery(raw: Table, name: str, delivery: DataFrame) -> Receipt:
 
 
 def refresh_customers(ledger: SalesLedger, deliveries: Mapping[str, DataFrame]) -> list[str]:
-    """Clean and merge the deliveries in order, resuming at the first unfinished one. Returns those merged."""
+    """Clean and merge the deliveries in order. Returns those that changed something; one merged before does not."""
     return [name for name, raw in deliveries.items() if ledger.merge(cleaning.purchase_lines(raw), name)]
 
 

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from tillsight.concurrency import in_parallel
 from tillsight.operators import cleaning, rfm, segmentation
-from tillsight.plans.publishing import publish_and_log
+from tillsight.plans.publishing import BUSINESS_QUESTIONS, publish_and_log, publish_reports
 from tillsight.reports.quality import MAX_DROPPED_PCT
 from tillsight.sources import invoice_csv
 from tillsight.sources.files import Folder
+from tillsight.sources.published import PublishedTable
 from tillsight.sources.tables import Table
 from tillsight.sources.warehouse import Warehouse
 
@@ -27,13 +28,24 @@ class StageResult(NamedTuple):
     stored_rows: int
 
 
-def load_raw(source: Folder, warehouse: Warehouse) -> int:
-    """Load the CSV files unless the raw table has rows already. Returns the number of rows loaded."""
+def load_raw(source: Folder, warehouse: Warehouse, quarantine: bool = False) -> int:
+    """Load the CSV files unless the raw table has rows already. Returns the number of rows loaded.
+
+    A file with another column count stops the load before anything is stored, unless told to ``quarantine``
+    it. Malformed records are always set aside.
+    """
     if warehouse.landing.count():
         log.info("raw: has rows already, nothing loaded")
         return 0
-    warehouse.landing.append(invoice_csv.read_records(source), f"load-{uuid.uuid4().hex[:8]}")
-    return _reported("raw", warehouse.landing.count())
+    name = f"load-{uuid.uuid4().hex[:8]}"
+    warehouse.landing.append(invoice_csv.read_records(source, strict=not quarantine), name)
+    stored = warehouse.landing.table.read_write(name).groupBy("file_name", "reason").count()
+    loaded, files, records = stored.selectExpr(
+        "sum(if(reason IS NULL, count, 0))", "count_if(reason = 'refused')", "sum(if(reason IS NULL, 0, count))"
+    ).first()
+    if records:
+        log.warning("raw: %d refused files and %d records in all are in quarantine", files, records)
+    return _reported("raw", loaded or 0)
 
 
 def build_clean(raw: DataFrame, warehouse: Warehouse, origin: str = "rows") -> int:
@@ -67,7 +79,7 @@ def build_scored(customers: DataFrame, warehouse: Warehouse, origin: str = "rows
         lambda: publish_and_log(result.profile, warehouse.report("cluster_profile")),
         lambda: warehouse.report("label_checks").replace(segmentation.label_checks(result.profile)),
     )
-    warehouse.export.replace(warehouse.scored.read(), _origin(warehouse.scored))
+    warehouse.export.replace(warehouse.scored.read(), warehouse.scored.version())
     return _reported("scored", warehouse.scored.count())
 
 
@@ -78,7 +90,7 @@ def stored_rows(stage: str, warehouse: Warehouse) -> int:
     return warehouse.landing.count() if stage == "raw" else getattr(warehouse, stage).count()
 
 
-def run_stages(source: Folder, warehouse: Warehouse) -> Iterator[StageResult]:
+def run_stages(source: Folder, warehouse: Warehouse, quarantine: bool = False) -> Iterator[StageResult]:
     """Run what is left to do, yielding after each stage. An error stops the job where it happens.
 
     Stored state alone decides. A stage is built if it has no rows, or if the stage before it has changed
@@ -87,16 +99,17 @@ def run_stages(source: Folder, warehouse: Warehouse) -> Iterator[StageResult]:
     landing, clean, customers = warehouse.landing, warehouse.clean, warehouse.rfm
     inputs = {"clean": landing.table, "rfm": clean, "scored": customers}
     builders = {
-        "raw": lambda: load_raw(source, warehouse),
-        "clean": lambda: build_clean(landing.lines(), warehouse, _origin(landing.table)),
-        "rfm": lambda: build_rfm(clean.read(), warehouse, _origin(clean)),
-        "scored": lambda: build_scored(customers.read(), warehouse, _origin(customers)),
+        "raw": lambda: load_raw(source, warehouse, quarantine),
+        "clean": lambda: build_clean(landing.lines(), warehouse, landing.table.version()),
+        "rfm": lambda: build_rfm(clean.read(), warehouse, clean.version()),
+        "scored": lambda: build_scored(customers.read(), warehouse, customers.version()),
     }
 
     def is_stale(stage: str) -> bool:
         return stage in inputs and _is_stale(getattr(warehouse, stage), inputs[stage])
 
-    finished = stored_rows("scored", warehouse) and not any(map(is_stale, STAGES))
+    complete = stored_rows("scored", warehouse) and clean.exists() and customers.exists()
+    finished = complete and not any(map(is_stale, STAGES))
     for stage in STAGES:
         rows = stored_rows(stage, warehouse)
         if finished or (rows and not is_stale(stage)):
@@ -106,21 +119,28 @@ def run_stages(source: Folder, warehouse: Warehouse) -> Iterator[StageResult]:
             yield StageResult(stage, "built", builders[stage]())
 
 
-def csv_to_segments(source: Folder, warehouse: Warehouse) -> list[StageResult]:
+def csv_to_segments(source: Folder, warehouse: Warehouse, quarantine: bool = False) -> list[StageResult]:
     """Load, clean, aggregate, score, cluster, label and export. Safe to start again at any time."""
-    raw, clean, *_ = results = list(run_stages(source, warehouse))
+    raw, clean, *_ = results = list(run_stages(source, warehouse, quarantine))
     if clean.action == "built" and 100 * (raw.stored_rows - clean.stored_rows) > MAX_DROPPED_PCT * raw.stored_rows:
         log.warning("Cleaning dropped over %d%% of the lines. Are the columns in the right order?", MAX_DROPPED_PCT)
     return results
 
 
-def _origin(table: Table) -> str:
-    """The name for a write that is made from ``table`` as it is now."""
-    return f"of-{table.folder.name}-{table.last_write().number}"
+def rebuild(raw: DataFrame, warehouse: Warehouse) -> list[StageResult]:
+    """Build all stages from raw lines whatever is stored, and republish the export and the business reports."""
+    counts = [
+        _reported("raw", raw.count()),
+        build_clean(raw, warehouse),
+        build_rfm(warehouse.clean.read(), warehouse, warehouse.clean.version()),
+        build_scored(warehouse.rfm.read(), warehouse, warehouse.rfm.version()),
+    ]
+    publish_reports(BUSINESS_QUESTIONS, warehouse)
+    return [StageResult(stage, "built", rows) for stage, rows in zip(STAGES, counts)]
 
 
-def _is_stale(table: Table, made_from: Table) -> bool:
-    return table.exists() and made_from.exists() and table.last_write().name != _origin(made_from)
+def _is_stale(table: PublishedTable, made_from: PublishedTable | Table) -> bool:
+    return table.exists() and made_from.exists() and table.origin() != made_from.version()
 
 
 def _reported(stage: str, rows: int) -> int:

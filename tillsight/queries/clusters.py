@@ -6,6 +6,7 @@ from tillsight.operators import cluster_studies, features, segmentation, silhoue
 from tillsight.plans import stages
 from tillsight.plans.recovery_drill import recovery_drill
 from tillsight.queries.shop import Shop
+from tillsight.reports.quality import STAGE_RECONCILIATION
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -107,11 +108,26 @@ def segment_customers(spark: SparkSession, data_dir: str, output: str | None = N
 def csv_to_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored scored table that the whole job makes of the archived CSV files. A second start changes nothing."""
     files, warehouse = Shop(spark, data_dir).csv_files, Warehouse(spark, output)
-    stages.csv_to_segments(files, warehouse)
-    stages.csv_to_segments(files, warehouse)
+    stages.csv_to_segments(files, warehouse, quarantine=True)
+    stages.csv_to_segments(files, warehouse, quarantine=True)
     return warehouse.scored.read()
 
 
 def resume_stopped_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """What three starts of the whole job do with each stage, when the first is stopped before its export."""
     return recovery_drill(Shop(spark, data_dir).csv_files, Warehouse(spark, output).folder)
+
+
+def rerun_and_republish(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """All CSV records in the export folder, after a run on the history and a separate one that adds the feed."""
+    shop, location = Shop(spark, data_dir), Warehouse(spark, output).folder.path
+    for raw in (shop.raw, shop.raw_with_feed):
+        stages.rebuild(raw, Warehouse(spark, location))
+    return Warehouse(spark, location).export.read()
+
+
+def sql_stage_reconciliation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each customer of the archived CSV files traced through the four stored stages, by SQL on their names."""
+    warehouse = Warehouse(spark, output)
+    stages.csv_to_segments(Shop(spark, data_dir).csv_files, warehouse, quarantine=True)
+    return Warehouse(spark, warehouse.folder.path).sql(STAGE_RECONCILIATION)

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning, rfm, segmentation
-from tillsight.plans import publishing
+from tillsight.plans import mart, publishing
 from tillsight.queries.shop import Shop
 from tillsight.reports import dashboard
-from tillsight.sources.tables import CsvExport
+from tillsight.sources.published import CsvExport
 from tillsight.sources.warehouse import Warehouse, read_scored_csv
 
 
@@ -35,8 +35,9 @@ def segment_insights_report(spark: SparkSession, data_dir: str, output: str | No
 
 def scored_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The scored customers as read back from a CSV export that has replaced an earlier one."""
-    scored, export = Shop(spark, data_dir).by_cluster, Warehouse(spark, output).export
-    return export.replace(scored).replace(scored).read()
+    scored, warehouse = Shop(spark, data_dir).by_cluster, Warehouse(spark, output)
+    warehouse.export.replace(scored)
+    return Warehouse(spark, warehouse.folder.path).export.replace(scored).read()
 
 
 def segment_audience_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,6 +46,13 @@ def segment_audience_export(spark: SparkSession, data_dir: str, output: str | No
     return publishing.publish_audiences(shop.by_rule, cleaning.purchase_lines(shop.raw), Warehouse(spark, output))
 
 
+def bi_sales_mart(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Every sale with its customer's country and label, its article's description and its month, from the mart."""
+    warehouse = Warehouse(spark, output)
+    mart.publish_mart(Shop(spark, data_dir).raw, warehouse)
+    return mart.described_sales(warehouse)
+
+
 def dashboard_panels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The dashboard's panels from a CSV export with labels, and from one without."""
     scored, warehouse = Shop(spark, data_dir).by_cluster, Warehouse(spark, output)

@@ -33,3 +33,14 @@ CUSTOMER_LOOKUP = rf"""
                  try_cast(trunc(try_cast(digits AS DOUBLE)) AS BIGINT) AS wanted
           FROM lookup_requests)
     LEFT JOIN ({shop.BY_RULE}) ON customer_id = wanted"""
+
+BI_SALES_MART = f"""
+    WITH articles AS (
+        SELECT stock_code, first(description ORDER BY lines DESC, description) AS description
+        FROM (SELECT stock_code, description, count(*) AS lines
+              FROM retail_transactions WHERE description != '' GROUP BY ALL)
+        GROUP BY stock_code)
+    SELECT sales.*, (quantity::DECIMAL(20,0) * unit_price)::DECIMAL(31,2) AS revenue,
+           homes.country AS customer_country, segment_label, description, {shop.MONTH} AS month
+    FROM ({shop.CLEAN}) sales JOIN ({shop.COUNTRIES}) homes USING (customer_id)
+    LEFT JOIN ({CLUSTER_LABELLED_CUSTOMERS}) USING (customer_id) LEFT JOIN articles USING (stock_code)"""

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.models import outlook, uplift
-from tillsight.operators import cleaning
+from tillsight.models import baskets, outlook, uplift
+from tillsight.operators import cleaning, rfm, scoring, segmentation
 from tillsight.plans.publishing import publish_prediction
 from tillsight.queries.shop import Shop
-from tillsight.reports import retention, trials
+from tillsight.reports import cohorts, retention, trials
+from tillsight.sources.scratch import scratch_table
 from tillsight.sources.warehouse import Warehouse
 
 
@@ -40,6 +41,25 @@ def segment_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.segment_backtest(Shop(spark, data_dir).orders)
 
 
+def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new customers through all later months: how many still buy, and their worth so far."""
+    return cohorts.cohort_retention(Shop(spark, data_dir).clean)
+
+
+def repeat_order_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each first-purchase month, how many customers reach a second and a third order, and how soon."""
+    return cohorts.repeat_order_funnel(cleaning.purchase_lines(Shop(spark, data_dir).raw))
+
+
+def cross_sell_offers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Five articles to offer each recent customer with few orders, by the stored rules of what sells together."""
+    clean = scratch_table(Shop(spark, data_dir).clean)
+    rules = Warehouse(spark, output).model("basket_rules").replace(baskets.association_rules(clean)).read()
+    customers = rfm.rfm_table(clean)
+    assigned = segmentation.SegmentModel.from_profiles(customers).assign(customers)
+    return baskets.best_offers(clean, assigned.where(f"segment = {segmentation.NEWCOMERS}"), rules)
+
+
 def winback_test_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored draw of At Risk customers into an offer and a control group."""
     arms = trials.split_into_arms(Shop(spark, data_dir).by_rule)
@@ -56,9 +76,11 @@ def winback_test_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winback_uplift_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """All lapsed customers, ranked by how much an offer raises their chance of coming back."""
+    """All who are lapsed at the end of the feed, ranked by how much an offer raises their chance of coming back."""
     shop = Shop(spark, data_dir)
-    prediction = uplift.uplift_call_list(_outcomes(shop), shop.by_rule)
+    orders = scratch_table(rfm.order_totals(cleaning.clean_transactions(shop.raw_with_feed)))
+    members = uplift.values_at_entry(_outcomes(shop), orders)
+    prediction = uplift.uplift_call_list(members, scoring.rule_labelled(rfm.rfm_table(orders)))
     return publish_prediction("uplift", prediction, Warehouse(spark, output))
 
 

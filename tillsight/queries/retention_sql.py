@@ -1,6 +1,7 @@
 """The retention and trial reports in DuckDB SQL."""
 
 from tillsight.queries import shop_sql as shop
+from tillsight.queries.clusters_sql import ASSIGN_CLUSTERS
 from tillsight.queries.reports_sql import RECENCY_PERCENTILES
 from tillsight.queries.shop_sql import BY_RULE, CLEAN, percent, quotient
 
@@ -88,3 +89,53 @@ def customers_before(days: int) -> str:
 
 TRAINING_CUSTOMERS = customers_before(180)
 SCORING_CUSTOMERS = customers_before(90)
+
+COHORT_RETENTION = f"""
+    WITH lines AS (
+        SELECT *, {shop.MONTH} AS month, min({shop.MONTH}) OVER (PARTITION BY customer_id) AS cohort_month,
+               date_diff('month', cohort_month, month)::INT AS months_since
+        FROM ({CLEAN}) WHERE invoice_date IS NOT NULL),
+    months AS (
+        SELECT cohort_month, count(DISTINCT customer_id) AS cohort_customers,
+               unnest(generate_series(0, date_diff('month', cohort_month, (SELECT max(month) FROM lines))))::INT
+               AS months_since
+        FROM lines GROUP BY cohort_month),
+    cells AS (
+        SELECT cohort_month, months_since, cohort_customers, count(DISTINCT customer_id) AS active_customers,
+               coalesce({shop.REVENUE}, 0) AS revenue
+        FROM months LEFT JOIN lines USING (cohort_month, months_since) GROUP BY ALL)
+    SELECT cohort_month, months_since, cohort_customers, active_customers,
+           {percent("active_customers", "cohort_customers", 1)} AS pct_active, revenue,
+           {quotient("so_far", "cohort_customers", 2)} AS value_per_customer
+    FROM (SELECT *, sum(revenue) OVER (PARTITION BY cohort_month ORDER BY months_since) AS so_far FROM cells)"""
+
+REPEAT_ORDER_FUNNEL = f"""
+    WITH orders AS (
+        SELECT customer_id, min(invoice_date) AS placed
+        FROM ({CLEAN}) WHERE invoice_date IS NOT NULL GROUP BY customer_id, invoice_no)
+    SELECT date_trunc('month', times[1])::DATE AS cohort_month, count(*) AS customers,
+           count(times[2]) AS reached_second, count(times[3]) AS reached_third,
+           {percent("count(times[2])", "count(*)", 1)} AS pct_second,
+           {percent("count(times[3])", "count(*)", 1)} AS pct_third,
+           median({shop.days_between("times[1]", "times[2]")})::DECIMAL(20,1) AS median_days_to_second,
+           median({shop.days_between("times[2]", "times[3]")})::DECIMAL(20,1) AS median_days_to_third
+    FROM (SELECT list(placed ORDER BY placed) AS times FROM orders GROUP BY customer_id) GROUP BY cohort_month"""
+
+CROSS_SELL_OFFERS = f"""
+    WITH items AS (SELECT DISTINCT customer_id, invoice_no, stock_code FROM ({CLEAN})),
+    holding AS (SELECT stock_code AS because_of, count(*) AS baskets FROM items GROUP BY ALL),
+    rules AS (
+        SELECT a.stock_code AS because_of, b.stock_code, count(*) AS baskets_together
+        FROM items a JOIN items b USING (customer_id, invoice_no)
+        WHERE a.stock_code != b.stock_code GROUP BY ALL HAVING count(*) >= 3),
+    bought AS (
+        SELECT DISTINCT customer_id, stock_code AS because_of
+        FROM items JOIN ({ASSIGN_CLUSTERS}) USING (customer_id) WHERE segment = 1),
+    candidates AS (
+        SELECT DISTINCT ON (customer_id, stock_code) *, baskets_together / baskets AS confidence
+        FROM (FROM bought JOIN rules USING (because_of) JOIN holding USING (because_of))
+        ANTI JOIN items USING (customer_id, stock_code) ORDER BY confidence DESC, because_of)
+    SELECT customer_id, stock_code,
+           (row_number() OVER (PARTITION BY customer_id ORDER BY confidence DESC, stock_code))::INT AS offer_rank,
+           because_of, baskets_together, confidence
+    FROM candidates QUALIFY offer_rank <= 5"""

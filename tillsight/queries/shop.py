@@ -36,6 +36,11 @@ class Shop:
         """The invoice lines that arrived after the history ended."""
         return self._table("transaction_feed", schemas.FEED)
 
+    @property
+    def raw_with_feed(self) -> DataFrame:
+        """The history and the feed as one raw table."""
+        return self.raw.union(self.feed.select(*schemas.columns(schemas.RAW)))
+
     @property
     def csv_archive(self) -> DataFrame:
         """Delivered CSV files, one row per line."""

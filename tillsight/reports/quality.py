@@ -26,6 +26,23 @@ _DROP_REASONS = {
     "unreadable_id": "typed_id IS NULL",
 }
 
+# Every customer traced through the four stages, by their names in SQL. Unusable raw ids share a null one.
+STAGE_RECONCILIATION = """
+    WITH stored(customer_id, stage, amount) AS (
+        SELECT if(customer_id >= -pow(2, 63) AND customer_id < pow(2, 63), bigint(round(customer_id)), NULL), 1, NULL
+        FROM raw_transactions
+        UNION ALL SELECT customer_id, 2, quantity * unit_price FROM clean_transactions
+        UNION ALL SELECT customer_id, 3, monetary FROM rfm_table
+        UNION ALL SELECT customer_id, 4, monetary FROM rfm_scored)
+    SELECT customer_id,
+           count_if(stage = 1) AS raw_lines,
+           count_if(stage = 2) AS clean_lines,
+           CAST(sum(if(stage = 2, amount, 0)) AS DECIMAL(31,2)) AS clean_revenue,
+           max(amount) FILTER (WHERE stage = 3) AS rfm_monetary,
+           max(amount) FILTER (WHERE stage = 4) AS scored_monetary,
+           elt(max(stage), 'raw', 'clean', 'rfm', 'scored') AS last_stage
+    FROM stored GROUP BY customer_id"""
+
 
 def preview_rows(table: DataFrame, count: int = 10) -> DataFrame:
     """Any few rows of a table, each with the table's ``total_rows``."""

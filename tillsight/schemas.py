@@ -1,5 +1,7 @@
 """The shapes of the tables that jobs exchange, as DDL."""
 
+from pyspark.sql import DataFrame
+
 RAW = (
     "invoice_no string, stock_code string, description string, quantity int, "
     "invoice_date timestamp_ntz, unit_price decimal(10,2), customer_id string, country string"
@@ -37,3 +39,13 @@ def types(schema: str) -> dict[str, str]:
 def columns(schema: str) -> list[str]:
     """The column names of such a schema."""
     return list(types(schema))
+
+
+def conform(df: DataFrame, schema: str | None, table: str) -> DataFrame:
+    """``df`` in the schema's column order. Other types are refused, since they could not be read back."""
+    if not schema:
+        return df
+    given = dict(df.dtypes)
+    if wrong := [f"{name} {kind}" for name, kind in types(schema).items() if given.get(name) != kind]:
+        raise ValueError(f"{table} needs the columns {', '.join(wrong)}.")
+    return df.select(*columns(schema))

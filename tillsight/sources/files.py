@@ -45,6 +45,16 @@ class Folder:
         names = sorted(status.getPath().getName() for status in file_system.listStatus(path))
         return [self / name for name in names if not name.startswith((".", "_"))]
 
+    def names(self, wildcards: str) -> list[str]:
+        """The names in the folder that match, hidden or not."""
+        file_system, pattern = Folder(self.spark, f"{self.pattern}/{wildcards}")._locate()
+        return [status.getPath().getName() for status in file_system.globStatus(pattern) or ()]
+
+    def mark(self, name: str) -> None:
+        """Put an empty file into the folder."""
+        file_system, path = (self / name)._locate()
+        file_system.createNewFile(path)
+
     def create(self) -> "Folder":
         file_system, path = self._locate()
         file_system.mkdirs(path)

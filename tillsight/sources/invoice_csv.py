@@ -5,21 +5,27 @@ inside its last quote. So files are read as splittable text, and built-in string
 line and cast it to ``schemas.CSV_RAW``.
 """
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillsight import schemas
 from tillsight.functions import parsing
-from tillsight.operators.relational import attach, with_computed_once
+from tillsight.operators.relational import broadcast_if_small, computed, with_computed_once
 from tillsight.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 ENCODING = "ISO-8859-1"
 
+# How many refused files a message names.
+NAMED_FILES = 20
+
 # Field values that stand for a missing value, quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan", "None")
 
@@ -31,8 +37,8 @@ COLUMNS = schemas.columns(schemas.CSV_RAW)
 _NUMBERS = {"quantity": parsing.INTEGER, "unit_price": parsing.NUMBER, "customer_id": parsing.NUMBER}
 
 # A field may start with a quoted part, inside which commas do not count. Any other quote is a character.
-_ENCLOSED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf'(?:{_ENCLOSED}|(?!"))[^,]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
 # A record's fields as written, null if a quote stays open. Most records have no quotes and need no pattern.
 _FIELDS = rf"""CASE
@@ -41,11 +47,9 @@ _FIELDS = rf"""CASE
 END"""
 
 
-def file_lines(reader: DataFrameReader | DataStreamReader, source: Folder, encoding: str = ENCODING) -> DataFrame:
-    """The decoded lines of a file, or of all files under a folder, as a batch or as a stream."""
-    if not source.exists():
-        raise FileNotFoundError(f"There are no invoice files at {source.path}.")
-    text = reader.schema("value string").options(lineSep="\n", recursiveFileLookup=True).text(source.pattern)
+def _file_lines(spark: SparkSession, sources: Sequence[Folder], encoding: str) -> DataFrame:
+    """The decoded lines of files, or of all files under folders."""
+    text = spark.read.text([source.pattern for source in sources], lineSep="\n", recursiveFileLookup=True)
     without_return = r"if(endswith(value, '\r'), substr(binary(value), 1, octet_length(value) - 1), binary(value))"
     return text.select(
         F.expr("_metadata.file_path AS path"),
@@ -89,24 +93,26 @@ def _is_header() -> Column:
     return opens_split & F.col("in_first_split")
 
 
-def _files(lines: DataFrame) -> DataFrame:
-    """One row per file: its name, and whether its header has the right width."""
-    accepted = F.expr(f"array_size({_FIELDS}) <=> {len(COLUMNS)} AS accepted")
-    return lines.where("is_header").select("path", _file_name().alias("file_name"), accepted)
+def _refused_files(spark: SparkSession, sources: Sequence[Folder], encoding: str) -> DataFrame:
+    """The ``path`` of each file whose header has the wrong width.
+
+    A session of its own makes every file one task, which stops reading once it has the first line.
+    """
+    whole_files = spark.newSession()
+    file_system_settings = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
+    unsplit = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t")
+    for key, value in (file_system_settings | unsplit | {"spark.sql.files.maxPartitionNum": 2**31 - 1}).items():
+        whole_files.conf.set(key, value)
+    lines = _file_lines(whole_files, sources, encoding)
+    headers = spark.createDataFrame(lines.rdd.mapPartitions(lambda rows: islice(rows, 1)), lines.schema)
+    return computed(headers.where(f"in_first_split AND NOT array_size({_FIELDS}) <=> {len(COLUMNS)}").select("path"))
 
 
 def _text_at(position: int) -> Column:
-    """A field without its enclosing quotes, null if it is a marker for a missing value."""
+    """A field without the quotes that open it and close that part. Any text after them is appended."""
     field = f"get(fields, {position})"
-    markers = ", ".join(f"""'{marker}', '"{marker}"'""" for marker in NULL_MARKERS)
-    return F.expr(
-        rf"""CASE
-            WHEN {field} IN ({markers}) THEN NULL
-            WHEN startswith({field}, '"') AND {field} RLIKE r'\A{_ENCLOSED}\z'
-                THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-            ELSE {field}
-        END"""
-    )
+    inside, after = (rf"""regexp_extract({field}, r'(?s)\A"({_QUOTED_TEXT})"(.*)', {group})""" for group in (1, 2))
+    return F.expr(f"""if(startswith({field}, '"'), replace({inside}, '""', '"') || {after}, {field})""")
 
 
 def _outcome() -> Column:
@@ -124,29 +130,50 @@ def _outcome() -> Column:
     )
 
 
-def classify_records(lines: DataFrame) -> DataFrame:
+def classify_files(
+    spark: SparkSession, sources: Sequence[Folder], encoding: str = ENCODING, strict: bool = False
+) -> DataFrame:
     """Every line with its ``file_name``, whether that file is ``accepted``, its ``outcome`` and its values.
 
-    The outcome is ``header`` or one of ``OUTCOMES``. A first scan checks the headers, and a second one parses.
+    The outcome is ``header`` or one of ``OUTCOMES``. Files with another column count are logged, or with
+    ``strict`` are an error. The lines are parsed in one scan, and joined to nothing but the refused paths.
     """
-    marked = lines.withColumn("is_header", _is_header())
-    split = with_computed_once(attach(marked, _files(marked), ["path"]), {"fields": F.expr(_FIELDS)})
+    lines = _file_lines(spark, sources, encoding).withColumn("is_header", _is_header())
+    refused = _refused_files(spark, sources, encoding)
+    if names := sorted({row[0] for row in refused.select(_file_name()).take(NAMED_FILES)}):
+        problem = f"Files without {len(COLUMNS)} columns include {', '.join(names)}."
+        if strict:
+            raise ValueError(problem)
+        log.warning(problem)
+        lines = lines.join(broadcast_if_small(refused).withColumn("refused", F.lit(True)), "path", "left")
+    lines = lines.withColumn("accepted", F.isnull("refused") if names else F.lit(True))
+
+    split = with_computed_once(lines, {"fields": F.expr(_FIELDS)})
     texts = with_computed_once(split, {name: _text_at(position) for position, name in enumerate(COLUMNS)})
+    texts = texts.withColumns({name: F.expr(f"if({name} IN {NULL_MARKERS}, NULL, {name})") for name in COLUMNS})
     values = (
-        f"if(outcome IN ('guest', 'loadable'), CAST({name} AS {kind}), NULL) AS {name}"
+        F.expr(f"if(outcome IN ('guest', 'loadable'), CAST({name} AS {kind}), NULL) AS {name}")
         for name, kind in schemas.types(schemas.CSV_RAW).items()
     )
     classified = with_computed_once(texts, {"outcome": _outcome()})
-    return classified.selectExpr("file_name", "accepted", "outcome", "record", *values)
+    return classified.select(_file_name().alias("file_name"), "accepted", "outcome", "record", *values)
 
 
-def read_records(source: Folder, encoding: str = ENCODING) -> DataFrame:
-    """:func:`classify_records` for a file or a folder. A folder may be empty only if it is marked complete."""
+def read_records(source: Folder, encoding: str = ENCODING, strict: bool = False) -> DataFrame:
+    """:func:`classify_files` for a file or a folder. A folder may be empty only if it is marked complete."""
     if not source.children() and not source.is_complete():
         raise FileNotFoundError(f"There are no invoice files at {source.path}.")
-    return classify_records(file_lines(source.spark.read, source, encoding))
+    return classify_files(source.spark, [source], encoding, strict)
 
 
-def ingest_csv(source: Folder, encoding: str = ENCODING) -> DataFrame:
-    """The sound records of all accepted files as typed raw lines, guests included."""
-    return read_records(source, encoding).where("outcome IN ('guest', 'loadable')").select(*COLUMNS)
+def ingest_csv(source: Folder, encoding: str = ENCODING, strict: bool = True) -> DataFrame:
+    """The records of all files as typed raw lines, guests included.
+
+    A file with another column count is an error at once, and a malformed record when it is read. Without
+    ``strict`` both are left out; :func:`read_records` shows which they are.
+    """
+    records = read_records(source, encoding, strict)
+    is_sound = "outcome IN ('guest', 'loadable')"
+    if strict:
+        is_sound = f"if(outcome = 'malformed', raise_error(concat('Malformed record in ', file_name)), {is_sound})"
+    return records.where(is_sound).select(*COLUMNS)

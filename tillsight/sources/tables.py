@@ -1,17 +1,18 @@
-"""Stored tables that a failed job cannot leave half changed.
+"""Tables that grow step by step, and that a failed job cannot leave half changed.
 
 A table is a folder of numbered subfolders, one per ordinary Spark write, such as ``000003-add-2025-03``.
 A write counts once Spark has put ``_SUCCESS`` in it. The table is its last complete ``all`` write plus
-the complete ``add`` writes after it. A table has one writer at a time.
+the complete ``add`` writes after it. A write such as ``from7`` stands in for all from the seventh on.
+A table has one writer at a time.
 """
 
 import logging
-import uuid
+import re
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight import schemas
@@ -19,10 +20,14 @@ from tillsight.sources.files import Folder, WrittenFolder
 
 log = logging.getLogger(__name__)
 
+COMPACT_AFTER = 24
+
 
 class Write(NamedTuple):
+    """A subfolder, which holds the rows of the writes numbered ``since`` to ``number``."""
+
     number: int
-    replaces: bool
+    since: int
     name: str
     folder: Folder
 
@@ -34,6 +39,8 @@ class Table:
     :meth:`read` can pick from, and adds no column.
     """
 
+    compact_after = COMPACT_AFTER
+
     def __init__(self, folder: Folder, schema: str | None = None, partition: tuple[str, str] | None = None):
         self.folder = folder
         self.schema = schema
@@ -51,8 +58,13 @@ class Table:
         return self.read().count() if self.exists() else 0
 
     def has(self, name: str) -> bool:
-        """Whether the table holds a write of this name."""
-        return any(write.name == name for write in self._current())
+        """Whether the table holds a write of this name. Other appends are not looked into."""
+        decisive = [write for write in self._writes() if write.name == name or write.since < write.number]
+        return any(write.name == name for write in self._current(decisive))
+
+    def version(self) -> str:
+        """A text that changes whenever the rows do."""
+        return f"{self.folder.name}-{self._required()[-1].number}"
 
     def last_write(self) -> Write | None:
         return next(reversed(self._current()), None)
@@ -93,10 +105,23 @@ class Table:
         Of the superseded writes, only those that this object made itself are removed.
         """
         self._write(df, "all", name)
-        while len(self._own_writes) > 1:
-            self._own_writes.pop(0).remove()
+        self._remove_superseded()
         return self
 
+    def compact(self) -> None:
+        """Beyond ``compact_after`` writes, merge the recent ones. Of their names only the last is kept.
+
+        The first write stays apart, and so do older merges that outweigh all later writes. So a row is
+        rewritten only about once each time that the number of appends doubles.
+        """
+        _, *writes = self._current() or [None]
+        if len(writes) >= self.compact_after:
+            last = writes[-1]
+            while len(writes) > 2 and writes[0].number - writes[0].since > last.number - writes[0].number:
+                del writes[0]
+            self._write(self._load([write.folder for write in writes]), f"from{writes[0].since}", last.name)
+            self._remove_superseded()
+
     def append(self, df: DataFrame, name: str) -> bool:
         """Add rows under a name, unless that name is in the table already. Says whether it added them."""
         if self.has(name):
@@ -117,19 +142,24 @@ class Table:
         found = []
         for child in self.folder.children():
             match child.name.split("-", 2):
-                case [number, "all" | "add" as kind, name] if number.isdigit():
-                    found.append(Write(int(number), kind == "all", unquote(name), child))
+                case [number, kind, name] if re.fullmatch(r"\d+ (all|add|from\d+)", f"{number} {kind}"):
+                    since = {"all": 0, "add": number}.get(kind, kind.removeprefix("from"))
+                    found.append(Write(int(number), int(since), unquote(name), child))
         return sorted(found, key=lambda write: write.number)
 
-    def _current(self) -> list[Write]:
+    def _current(self, writes: Sequence[Write] | None = None) -> list[Write]:
         current = []
-        for write in reversed(self._writes()):
-            if write.folder.is_complete():
+        for write in reversed(self._writes() if writes is None else writes):
+            if (not current or write.number < current[-1].since) and write.folder.is_complete():
                 current.append(write)
-                if write.replaces:
-                    break
         return current[::-1]
 
+    def _remove_superseded(self) -> None:
+        current = {write.folder.path for write in self._current()}
+        for written in [written for written in self._own_writes if written.path not in current]:
+            written.remove()
+            self._own_writes.remove(written)
+
     def _required(self) -> list[Write]:
         if current := self._current():
             return current
@@ -140,30 +170,28 @@ class Table:
         rows = self._conform(df, number)
         if self.partition:
             column, value = self.partition
-            writer = self._writer(rows.withColumn(column, F.expr(value))).partitionBy(column)
+            writer = self._arrange(rows.withColumn(column, F.expr(value))).write.partitionBy(column)
         else:
-            writer = self._writer(rows)
+            writer = rows.write
         target = self.folder / f"{number:06d}-{kind}-{quote(name, safe='')}"
-        self._own_writes.append(WrittenFolder(target, writer))
+        self._own_writes.append(WrittenFolder(target, writer.format("parquet")))
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _conform(self, df: DataFrame, number: int) -> DataFrame:
-        """``df`` in the table's column order. Other types are refused, since they could not be read back."""
-        if not self.schema:
-            return df
-        given = dict(df.dtypes)
-        if wrong := [f"{name} {kind}" for name, kind in schemas.types(self.schema).items() if given.get(name) != kind]:
-            raise ValueError(f"{self.folder.path} needs the columns {', '.join(wrong)}.")
-        return df.select(*schemas.columns(self.schema))
+        return schemas.conform(df, self.schema, self.folder.path)
 
     def _load(self, folders: Sequence[Folder]) -> DataFrame:
-        reader = self._reader().option("recursiveFileLookup", True)
-        return reader.load([folder.pattern for folder in folders], schema=self.schema)
+        reader = self.folder.spark.read.option("recursiveFileLookup", True)
+        return reader.load([folder.pattern for folder in folders], "parquet", self.schema)
+
 
-    def _reader(self) -> DataFrameReader:
-        return self.folder.spark.read.format("parquet")
+class PeriodTable(Table):
+    """A table of many partitions. Rows are rebalanced first, so that not every task writes into each of them."""
 
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
-        return df.write.format("parquet")
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition[0])
 
 
 class UpsertTable(Table):
@@ -172,7 +200,7 @@ class UpsertTable(Table):
     After ``compact_after`` writes the table is rewritten as one, so reading stays cheap.
     """
 
-    def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_after: int = 24):
+    def __init__(self, folder: Folder, schema: str, key: Sequence[str], compact_after: int = COMPACT_AFTER):
         super().__init__(folder, f"{schema}, write_number int")
         self.key = key
         self.compact_after = compact_after
@@ -183,6 +211,10 @@ class UpsertTable(Table):
         if len(self._current()) > self.compact_after:
             self.replace(self.read(), name)
 
+    def versions(self) -> DataFrame:
+        """The current rows and some that they have replaced. Unlike :meth:`read`, this needs no shuffle."""
+        return super()._load([write.folder for write in self._current()]).drop("write_number")
+
     def _conform(self, df: DataFrame, number: int) -> DataFrame:
         return super()._conform(df.withColumn("write_number", F.lit(number)), number)
 
@@ -216,25 +248,3 @@ class MonthlyTable(Table):
     def _newest(self) -> dict[str, Folder]:
         parts = (part for write in self._required() for part in write.folder.children())
         return {part.name.partition("=")[2]: part for part in parts}
-
-
-class CsvExport(Table):
-    """A table kept as UTF-8 CSV files with headers, for other tools, that reads back without loss.
-
-    A null is an empty field and empty text is ``""``. Outer spaces and line breaks are kept.
-    """
-
-    _FORMAT = {"header": True, "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-
-    def header(self) -> list[str]:
-        """The column names in the exported files."""
-        return self._reader().load(self._required()[-1].folder.pattern, recursiveFileLookup=True).columns
-
-    def _reader(self) -> DataFrameReader:
-        # With the default null marker, Spark would read "" as null too. This one occurs in no file.
-        strict = {"nullValue": uuid.uuid4().hex, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-        return self.folder.spark.read.format("csv").options(**self._FORMAT, **strict)
-
-    def _writer(self, df: DataFrame) -> DataFrameWriter:
-        untrimmed = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        return df.write.format("csv").options(**self._FORMAT, **untrimmed)

@@ -1,12 +1,14 @@
 """The tables that the jobs keep under one output folder."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight import schemas
 from tillsight.sources import invoice_csv
 from tillsight.sources.files import Folder
+from tillsight.sources.published import CsvExport, PublishedTable
 from tillsight.sources.scratch import scratch_folder
-from tillsight.sources.tables import CsvExport, MonthlyTable, Table, UpsertTable
+from tillsight.sources.tables import MonthlyTable, Table, UpsertTable
 
 
 class Landing:
@@ -49,34 +51,61 @@ class Warehouse:
         self.folder = root = Folder(spark, path) if path else scratch_folder(spark)
         self.landing = Landing(root / "landing")
         self.raw = Table(root / "raw", schemas.RAW)
-        self.clean = Table(root / "clean", schemas.CLEAN)
-        self.unreadable = Table(root / "unreadable")
-        self.rfm = Table(root / "rfm", schemas.RFM)
-        self.undated = Table(root / "undated", schemas.RFM)
-        self.scored = Table(root / "scored", schemas.SCORED)
+        self.clean = PublishedTable(root / "clean", schemas.CLEAN)
+        self.unreadable = PublishedTable(root / "unreadable")
+        self.rfm = PublishedTable(root / "rfm", schemas.RFM)
+        self.undated = PublishedTable(root / "undated", schemas.RFM)
+        self.scored = PublishedTable(root / "scored", schemas.SCORED)
         self.snapshots = MonthlyTable(root / "snapshots", schemas.SNAPSHOTS)
         self.label_history = UpsertTable(root / "label_history", schemas.LABEL_HISTORY, ["customer_id", "valid_from"])
         self.export = CsvExport(root / "exports" / "scored", schemas.SCORED)
         self.audiences = CsvExport(root / "exports" / "audiences", schemas.AUDIENCE, ("audience", "segment_label"))
 
-    def report(self, name: str) -> Table:
-        return Table(self.folder / "reports" / name)
+    def report(self, name: str) -> PublishedTable:
+        return PublishedTable(self.folder / "reports" / name)
 
-    def model(self, name: str) -> Table:
-        return Table(self.folder / "models" / name)
+    def model(self, name: str) -> PublishedTable:
+        return PublishedTable(self.folder / "models" / name)
 
-    def register_views(self) -> None:
-        """Make the stages that are stored available to ``spark.sql``."""
-        views = {"clean_transactions": self.clean, "rfm_table": self.rfm, "rfm_scored": self.scored}
-        for name, table in views.items():
-            if table.exists():
-                table.read().createOrReplaceTempView(name)
+    def mart(self, name: str) -> PublishedTable:
+        return PublishedTable(self.folder / "mart" / name)
+
+    def register_views(self) -> list[str]:
+        """Give ``spark.sql`` the stages as they are stored now. Returns the names of those that are not built.
+
+        The raw stage is the lines loaded from CSV files, or else the typed raw table.
+        """
+        landing = self.landing
+        stages = {
+            "raw_transactions": landing.table if landing.table.exists() else self.raw,
+            "clean_transactions": self.clean,
+            "rfm_table": self.rfm,
+            "rfm_scored": self.scored,
+        }
+        missing = [name for name, table in stages.items() if not table.exists()]
+        for name, table in stages.items():
+            if name in missing:
+                self.spark.catalog.dropTempView(name)
+            else:
+                (landing.lines() if table is landing.table else table.read()).createOrReplaceTempView(name)
+        return missing
+
+    def sql(self, query: str) -> DataFrame:
+        """Answer SQL over ``raw_transactions``, ``clean_transactions``, ``rfm_table`` and ``rfm_scored``."""
+        missing = self.register_views()
+        try:
+            return self.spark.sql(query)
+        except AnalysisException as error:
+            name = (error.getMessageParameters() or {}).get("relationName", "").strip("`").lower()
+            if name in missing:
+                raise FileNotFoundError(f"The stage {name} is not built in {self.folder.path}.") from error
+            raise
 
 
 def read_scored_csv(folder: Folder) -> DataFrame:
     """An export of scored customers with typed columns. It may lack ``segment_label``."""
     types = schemas.types(schemas.SCORED)
-    header = CsvExport(folder).header()
+    header = CsvExport(folder).read().columns
     if unknown := [name for name in header if name not in types]:
         raise ValueError(f"{folder.path} is no export of scored customers: it has {', '.join(unknown)}.")
     return CsvExport(folder, ", ".join(f"{name} {types[name]}" for name in header)).read()

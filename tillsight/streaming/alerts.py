@@ -43,10 +43,12 @@ class InactivityAlerts(StreamJob):
         size, latest = bursts.selectExpr("count(*)", "max(last_purchase_date)").first()
         if not size:
             return
-        stored = self.table.read_or_empty()
-        clock = max(latest, rfm.latest_time(stored, "last_seen") or latest)
-        is_due = f"last_seen + {self.trigger} < {time_literal(clock)}"
-        affected = matching(stored, bursts, size).union(stored.where(f"NOT alerted AND {is_due}"))
+        # Only the buyers, and those whom the clock has just passed, need their newest row picked out.
+        versions = self.table.versions()
+        before = rfm.latest_time(versions, "last_seen") or latest
+        is_due, was_due = (f"last_seen + {self.trigger} < {time_literal(at)}" for at in (max(latest, before), before))
+        passed = versions.where(f"{is_due} AND NOT {was_due}").select("customer_id")
+        affected = matching(self.table.read_or_empty(), bursts.select("customer_id").union(passed), size + passed.count())
         merged = self._spells(affected.selectExpr("customer_id", "inline(spells)").union(bursts))
         self.table.upsert(merged.selectExpr("*", f"{is_due} AS alerted"), name)
 

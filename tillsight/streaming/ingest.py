@@ -23,10 +23,16 @@ class CsvIngest(StreamJob):
         self.landing = Landing(output / "landing")
 
     def stream(self) -> DataFrame:
-        return invoice_csv.file_lines(self.reader(), self.inbox)
+        """Only the paths of the new files, so that a batch can look at their headers without reading them whole."""
+        if not self.inbox.exists():
+            raise FileNotFoundError(f"There are no invoice files at {self.inbox.path}.")
+        listing = "path string, modificationTime timestamp, length long, content binary"
+        return self.reader().load(self.inbox.pattern, "binaryFile", listing).select("path")
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self.landing.append(invoice_csv.classify_records(batch), name)
+        if files := [Folder(self.spark, path) for (path,) in batch.collect()]:
+            self.landing.table.compact()
+            self.landing.append(invoice_csv.classify_files(self.spark, files), name)
 
     def result(self) -> DataFrame:
         return self.landing.lines()
@@ -52,6 +58,7 @@ class CleanLines(StreamJob):
         return self.feed()
 
     def store(self, batch: DataFrame, name: str) -> None:
+        self.unreadable.compact()
         self.unreadable.append(cleaning.unreadable_lines(batch), name)
         self.ledger.merge(cleaning.purchase_lines(batch), name)
 

@@ -1,6 +1,5 @@
 """What all streaming jobs share: a watched folder, a checkpoint and a way to run."""
 
-import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
@@ -13,8 +12,6 @@ from tillsight import schemas
 from tillsight.session import SHUFFLE_PARTITIONS, fixed_partitions
 from tillsight.sources.files import Folder
 
-log = logging.getLogger(__name__)
-
 # Exact de-duplication remembers every line, which is more than the heap should hold.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -88,9 +85,6 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        states = (state for query in queries for batch in query.recentProgress for state in batch.stateOperators)
-        if dropped := sum(state.numRowsDroppedByWatermark for state in states):
-            log.error("%d rows were dropped because their files came long after newer ones", dropped)
         return queries
 
     def writers(self) -> dict[str, DataStreamWriter]:

@@ -1,15 +1,16 @@
-"""Running totals per customer, month and day, kept in Spark's state store and upserted as they change."""
+"""Running totals per customer, month and day, upserted as they change."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillsight import schemas
 from tillsight.functions.calendar import month_of, time_literal
 from tillsight.functions.labels import AT_RISK
 from tillsight.operators import cleaning, rfm, scoring
+from tillsight.operators.relational import possibly_among
+from tillsight.plans.ledger import BY_DAY, LineLedger
 from tillsight.schemas import MONEY
 from tillsight.sources.files import Folder
 from tillsight.sources.scratch import checkpoint
@@ -17,11 +18,9 @@ from tillsight.sources.tables import Table, UpsertTable
 from tillsight.streaming import facts
 from tillsight.streaming.job import StreamJob
 
-_WATERMARK_POLICY = "spark.sql.streaming.multipleWatermarkPolicy"
-
 
 class RunningTotals(StreamJob):
-    """A streaming aggregation whose changed rows are upserted, so a batch costs no more than its own size."""
+    """Totals of which a batch upserts only the rows that it changes."""
 
     output_mode = "update"
     schema: str
@@ -83,50 +82,39 @@ class MonthlyRevenue(RunningTotals):
 class DailyCountryRevenue(RunningTotals):
     """Daily sales per country. Rows that are undated or arrive too long after their sale go to a side table.
 
-    A row's own two times decide whether it is late, so the cut into batches plays no part. The watermark
-    only frees the state of closed days. It expects files in order of arrival, give or take ``disorder_hours``.
+    Only a row's own two times decide whether it is late, so neither the order of files nor the cut into
+    batches plays a part. There is no watermark and no streaming state: the lines are kept by day, and a
+    batch works out the days that it touches again.
     """
 
+    output_mode = "append"
     schema = f"sale_day date, country string, line_count bigint, customers bigint, revenue {MONEY}"
     key = ("sale_day", "country")
 
-    def __init__(self, inbox: Folder, output: Folder, grace_hours: int = 72, disorder_hours: int = 24):
+    def __init__(self, inbox: Folder, output: Folder, grace_hours: int = 72):
         super().__init__(inbox, output)
-        self.late_folder = output / "late"
+        self.lines = LineLedger(output / "lines", BY_DAY)
+        self.late = Table(output / "late", schemas.FEED)
         self.on_time = f"(received_at <= invoice_date + INTERVAL {grace_hours} HOURS)"
-        self.delay = f"{24 + grace_hours + disorder_hours} hours"
 
     def stream(self) -> DataFrame:
-        if self.spark.conf.get(_WATERMARK_POLICY).lower() != "min":
-            raise ValueError(f"This job would lose lines unless {_WATERMARK_POLICY} is min.")
-        feed = self.feed()
-        lines = cleaning.purchase_lines(feed.where(self.on_time)).selectExpr("*", "date(invoice_date) AS sale_day")
-        sold = self._watermarked(facts.line_facts(lines, self.key, ["customer_id"]), "sale_day")
-        # Spark goes by the lowest of a query's watermarks. This branch has no rows, but its watermark
-        # follows the arrivals, so that a line dated in the future cannot close days that are still open.
-        arrivals = self._watermarked(feed, "date(received_at)").select("day_start").where("day_start IS NULL")
-        return (
-            sold.unionByName(arrivals, allowMissingColumns=True)
-            .dropDuplicates()
-            .groupBy("day_start", *self.key)
-            .agg(
-                facts.count_of(facts.LINE).alias("line_count"),
-                facts.count_of("customer_id").alias("customers"),
-                facts.revenue().alias("revenue"),
-            )
-        )
-
-    def _watermarked(self, rows: DataFrame, day: str) -> DataFrame:
-        start = F.expr(f"timestamp_seconds(unix_date({day}) * 86400L)")
-        return rows.withColumn("day_start", start).withWatermark("day_start", self.delay)
+        return self.feed()
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        late = self.feed().where(f"{self.on_time} IS NOT TRUE")
-        return super().writers() | {"late": late.writeStream.format("parquet").option("path", self.late_folder.path)}
+    def store(self, batch: DataFrame, name: str) -> None:
+        self.late.compact()
+        self.late.append(batch.where(f"{self.on_time} IS NOT TRUE"), name)
+        days = self.lines.merge(cleaning.purchase_lines(batch.where(self.on_time)), name)
+        by_day = self.lines.table.read_or_empty(days).groupBy(F.expr("date(invoice_date) AS sale_day"), "country")
+        figures = by_day.agg(
+            F.expr("count(*) AS line_count"),
+            F.expr("count(DISTINCT customer_id) AS customers"),
+            facts.revenue().alias("revenue"),
+        )
+        super().store(figures, name)
 
     def late_rows(self) -> DataFrame:
         """The feed messages that were set aside."""
-        return self.spark.read.schema(schemas.FEED).parquet(self.late_folder.create().pattern)
+        return self.late.read_or_empty()
 
 
 class WinbackReturns(RunningTotals):
@@ -155,8 +143,10 @@ class WinbackReturns(RunningTotals):
         return self
 
     def stream(self) -> DataFrame:
-        since = time_literal(rfm.latest_time(self.watch_list.read(), "since"))
-        lines = cleaning.purchase_lines(self.feed()).where(f"invoice_date > {since}")
+        """The watch list narrows the lines before any shuffle, so that other customers take no room in the state."""
+        listed = self.watch_list.read()
+        later = self.feed().where(f"invoice_date > {time_literal(rfm.latest_time(listed, 'since'))}")
+        lines = possibly_among(cleaning.purchase_lines(later), listed.select("customer_id"))
         return (
             facts.line_facts(lines, self.key, ["invoice_no"])
             .dropDuplicates()
