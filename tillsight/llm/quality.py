@@ -157,7 +157,7 @@ def fit_quality(
     An id counts once. Without examples of both kinds there are no rules, and the score is the smoothed share
     of good examples: 0.5, which keeps every text, if there are no labels at all.
     """
-    measured = with_statistics(labelled_sample(docs, labels, max_labelled))
+    measured = with_statistics(labelled_sample(docs, labels, max_labelled)).where("statistics.words > 0")
     once = measured.groupBy("doc_id", "label").agg(F.min("statistics").alias("statistics"))
     table = once.select("doc_id", "label", "statistics.*").toArrow().sort_by("doc_id").combine_chunks()
     sample = table.to_pandas()
