@@ -1,5 +1,6 @@
 import functools
 import os
+import re
 import sys
 from pathlib import Path
 
@@ -12,8 +13,19 @@ from tillsight.session import JAVA_OPTIONS, build_session
 from tillsight.sources.files import Folder
 
 
+def _refusing_bad_plans(action):
+    @functools.wraps(action)
+    def checked(df, *arguments, **options):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+        return action(df, *arguments, **options)
+
+    return checked
+
+
 @pytest.fixture(scope="session")
 def spark():
+    """A session in which every step that is stored or collected fails if it has a cross join or a row-by-row UDF."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         # A zone with summer time shows up any code that lets the session's zone touch a time.
@@ -24,7 +36,12 @@ def spark():
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
-    return session
+    frames = type(session.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for action in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frames, action, _refusing_bad_plans(getattr(frames, action)))
+        patch.setattr(frames, "write", property(_refusing_bad_plans(frames.write.fget)))
+        yield session
 
 
 @pytest.fixture

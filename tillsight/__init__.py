@@ -1,3 +1,3 @@
 """Customer segmentation and retention analytics on invoice lines, built on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
