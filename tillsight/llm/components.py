@@ -48,7 +48,7 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     """``node, least`` for every linked node: the smallest ``least`` on any link of its component.
 
     ``links`` has the non-null longs ``a``, ``b`` and ``least``; repeats and loops are allowed. In each pass
-    they are dealt by hash to tasks of about ``links_per_task``, which contract their share to one root per
+    they are dealt evenly to tasks of at most ``links_per_task``, which contract their share to one root per
     component. Roots that turn out to share a node are the links of the next pass. Roots are drawn afresh
     each time, so even a chain shrinks by a constant factor, and no component has to fit into a task.
     """
@@ -58,7 +58,7 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
         if not (count := links.count()):
             break
         ranks = [F.xxhash64(F.lit(level), end).alias(f"{end}_rank") for end in "ab"]
-        dealt = links.select("*", *ranks).repartition(-(-count // links_per_task), "a_rank", "b_rank")
+        dealt = links.select("*", *ranks).repartition(-(-count // links_per_task))
         stars = dealt.mapInArrow(_contract, "node long, root long, least long")
         # A node has at most one root for each task of the pass.
         nodes = stored(
