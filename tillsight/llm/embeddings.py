@@ -3,7 +3,7 @@
 1. Equal vectors become one node. The nodes of each label are split by k-means into overlapping clusters.
 2. Each cluster, or each part of a large one, is a shard that builds a robust-pruned graph in one task.
    A node's neighbours from all its shards are united, which joins the shards into one graph.
-3. Every node is a query. It searches its own clusters from their medoids and expands through all nodes in
+3. Every node is a query. It searches its home cluster from the medoid and expands through all nodes in
    range. Where an edge of those leads into another cluster, the query follows it in the next pass.
 4. A pair counts once: when its larger id finds the smaller one in that one's home cluster, at a cosine
    verified in double precision. Tasks emit counts and a spanning forest, never the pairs themselves.
@@ -18,9 +18,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, PandasCogroupedOps, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillsight.llm import proximity_graph as graphs
 from tillsight.llm.batches import batch_of, offsets_of, ranges
@@ -70,8 +71,17 @@ def _positions(ids: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(ids[places] == wanted, places, -1)
 
 
-def _with_size(rows: DataFrame) -> DataFrame:
-    return lookup(rows, computed(rows.groupBy("cluster").agg(F.count("*").alias("size"))), "cluster", ["id"])
+def _sizes(rows: DataFrame) -> DataFrame:
+    return computed(rows.groupBy("cluster").agg(F.count("*").alias("size")))
+
+
+def _by_cluster(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    return lookup(rows, summary, "cluster", ["id"])
+
+
+def _every_block() -> Column:
+    """One row for each block of ``ROWS_PER_TASK`` that a cluster's ``size`` calls for."""
+    return F.expr(f"explode(sequence(0, (size - 1) div {ROWS_PER_TASK})) AS block")
 
 
 def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOps:
@@ -83,7 +93,7 @@ def _cogroup(left: DataFrame, right: DataFrame, *keys: str) -> PandasCogroupedOp
 def _split(large: DataFrame, settings: GraphSettings) -> DataFrame:
     """Replace each cluster by k-means clusters, and put every member into the nearest few."""
     overlap = settings.overlap
-    wanted = F.least(F.ceil(2 * overlap * F.col("size") / settings.shard_size), F.lit(settings.fan_out))
+    wanted = F.least(overlap + F.ceil(2 * overlap * F.col("size") / settings.shard_size), F.lit(settings.fan_out))
 
     def fit(sample: pa.Table) -> pa.Table:
         points = _unit_vectors(sample.sort_by("draw"))
@@ -104,46 +114,50 @@ def _split(large: DataFrame, settings: GraphSettings) -> DataFrame:
     sample = large.select("cluster", "size", "vector", wanted.alias("centres"), draw("cluster", "id").alias("draw"))
     sample = sample.where(f"draw * size < {SAMPLE_PER_CENTRE} * centres")
     models = sample.groupBy("cluster").applyInArrow(fit, "cluster long, size long, centres binary")
-    models = models.selectExpr("*", f"explode(sequence(0, (size - 1) div {ROWS_PER_TASK})) AS block")
     dealt = large.withColumn("block", part_number(ROWS_PER_TASK, ["id"]))
     schema = dealt.withColumn("centre", F.col("id")).schema.toNullable()
-    together = _cogroup(dealt, models, "cluster", "block")
+    together = _cogroup(dealt, models.select("*", _every_block()), "cluster", "block")
     return together.applyInArrow(assign, schema).withColumn("cluster", F.xxhash64("cluster", "centre"))
 
 
 def _shards(nodes: DataFrame, settings: GraphSettings) -> DataFrame:
-    """A row per node and shard. A cluster that k-means leaves too large, such as a dense one, is cut by hash."""
-    members = _with_size(nodes)
-    largest = members.agg(F.max("size")).first()[0] or 1
+    """A row per node and shard. Every label is split, and very large ones repeatedly.
+
+    A cluster that k-means leaves too large, such as a dense one, is cut into parts by hash.
+    """
+    sizes = _sizes(nodes)
+    members, largest = _by_cluster(nodes, sizes), sizes.agg(F.max("size")).first()[0] or 1
     shrinkage = max(settings.fan_out / (2 * settings.overlap), 2)
-    for _ in range(math.ceil(math.log(largest / settings.shard_size, shrinkage))):
-        is_large = F.col("size") > settings.shard_size
+    for level in range(max(math.ceil(math.log(largest / settings.shard_size, shrinkage)), 1)):
+        is_large = F.col("size") > (settings.shard_size if level else 0)
         split = _split(members.where(is_large), settings).select(*nodes.columns)
-        members = _with_size(stored(split.union(members.where(~is_large).select(*nodes.columns))))
+        members = stored(split.union(members.where(~is_large).select(*nodes.columns)))
+        members = _by_cluster(members, _sizes(members))
     home = F.min_by("cluster", F.xxhash64("id", "cluster")).over(Window.partitionBy("id"))
     return members.select(*nodes.columns, home.alias("home"), part_number(settings.shard_size, ["id"]).alias("part"))
 
 
 def _graph(nodes: DataFrame, settings: GraphSettings, threshold: float) -> DataFrame:
-    """The shards' nodes with their united ``edges``. An edge that is a link itself is ``short``."""
+    """The shards' nodes with their united ``neighbours``. Those in range are also listed as ``close``, with homes."""
     degree, beam = settings.degree, settings.beam
 
     def build(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by("id")
         points = _unit_vectors(shard)
         graph = graphs.build_graph(points.astype(np.float32), degree, beam)
-        sources, targets = np.nonzero(graph >= 0)[0], graph[graph >= 0]
-        short = np.stack([np.einsum("nd,nd->n", points, points[slot]) >= threshold for slot in graph.T], axis=1)
-        fields = [shard["id"].to_numpy()[targets], shard["home"].to_numpy()[targets], short[graph >= 0]]
-        edges = pa.StructArray.from_arrays(fields, ["id", "home", "short"])
-        bounds = offsets_of(np.bincount(sources, minlength=len(shard)))
-        return shard.append_column("edges", pa.ListArray.from_arrays(bounds, edges))
+        close = np.stack([np.einsum("nd,nd->n", points, points[slot]) >= threshold for slot in graph.T], axis=1)
+        places = pa.StructArray.from_arrays([shard[name].to_numpy() for name in ("id", "home")], ["id", "home"])
+        for name, values, taken in (("neighbours", places.field("id"), graph >= 0), ("close", places, close)):
+            taken = taken & (graph >= 0)
+            lists = pa.ListArray.from_arrays(offsets_of(taken.sum(axis=1)), values.take(graph[taken]))
+            shard = shard.append_column(name, lists)
+        return shard
 
     shards = _shards(nodes, settings)
-    schema = shards.selectExpr("*", "CAST(NULL AS array<struct<id: long, home: long, short: boolean>>) AS edges").schema
-    built = shards.groupBy("cluster", "part").applyInArrow(build, schema.toNullable())
-    united = F.array_distinct(F.flatten(F.collect_list("edges").over(Window.partitionBy("id"))))
-    return stored(built.withColumn("edges", F.sort_array(united)))
+    edges = StructType.fromDDL("neighbours array<long>, close array<struct<id: long, home: long>>")
+    built = shards.groupBy("cluster", "part").applyInArrow(build, StructType([*shards.schema, *edges]).toNullable())
+    united = {name: F.flatten(F.collect_list(name).over(Window.partitionBy("id"))) for name in edges.names}
+    return stored(built.withColumns({name: F.sort_array(F.array_distinct(lists)) for name, lists in united.items()}))
 
 
 def _search_shard(shard: pa.Table, visits: pa.Table, beam: int, threshold: float) -> Iterator[pa.RecordBatch]:
@@ -151,15 +165,15 @@ def _search_shard(shard: pa.Table, visits: pa.Table, beam: int, threshold: float
     query_ids, query_copies, entries = (visits[name].to_numpy() for name in ("id", "copies", "entry"))
     points, queries, cluster = _unit_vectors(shard), _unit_vectors(visits), shard["cluster"][0].as_py()
 
-    edges = shard["edges"].combine_chunks()
-    owner = edges.value_parent_indices().to_numpy()
-    far_id, far_home, short = (field.to_numpy(zero_copy_only=False) for field in edges.flatten().flatten())
-    inside = (target := _positions(ids, far_id)) >= 0
+    neighbours, close = shard["neighbours"].combine_chunks(), shard["close"].combine_chunks()
+    owner = neighbours.value_parent_indices().to_numpy()
+    inside = (target := _positions(ids, neighbours.flatten().to_numpy())) >= 0
     degrees = np.bincount(owner[inside], minlength=len(ids))
     graph = np.full((len(ids), max(degrees.max(), 1)), -1)
     graph[owner[inside], ranges(0, degrees)] = target[inside]
     # An exit leads from a node to its own home, or to the home of a node that it is linked to.
-    exits = np.hstack([[np.arange(len(ids)), homes, ids], [owner[short], far_home[short], far_id[short]]])
+    near, far_id, far_home = map(np.asarray, [close.value_parent_indices(), *close.flatten().flatten()])
+    exits = np.hstack([[np.arange(len(ids)), homes, ids], [near, far_home, far_id]])
     exits = exits[:, exits[1] != cluster]
 
     rough, both_ways = points.astype(np.float32), graphs.undirected(graph)
@@ -186,15 +200,18 @@ def _search(nodes: DataFrame, graph: DataFrame, beam: int, threshold: float) ->
     """``id, links, linked_to``, in several rows per node. No query visits a cluster twice."""
 
     def search(shard: pa.Table, visits: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_search_shard(shard.sort_by("id"), visits.sort_by("id"), beam, threshold))
+        findings = _search_shard(shard.sort_by("id"), visits.sort_by("id"), beam, threshold) if len(visits) else []
+        return pa.Table.from_batches(findings, FINDINGS).combine_chunks()
 
-    parts = graph.select("cluster", "part").distinct()
-    visits, visited, passes = graph.selectExpr("id", "cluster", "id AS entry"), graph.select("id", "cluster"), []
+    parts = computed(graph.groupBy("cluster").agg(F.collect_set("part").alias("parts")))
+    visits = graph.where("cluster = home").selectExpr("id", "cluster", "id AS entry")
+    visited, passes = visits.drop("entry"), []
     while True:
-        blocked = _with_size(visits).select("*", part_number(ROWS_PER_TASK, ["id"]).alias("block"))
-        tasks = stored(blocked.select("cluster", "block").distinct().join(parts, "cluster"))
-        queries = blocked.join(nodes.drop("cluster"), "id").join(tasks, ["cluster", "block"])
-        together = _cogroup(graph.join(tasks, ["cluster", "part"]), queries, "cluster", "part", "block")
+        sizes = _sizes(visits)
+        queries = _by_cluster(_by_cluster(visits, sizes), parts).join(nodes.drop("cluster"), "id")
+        queries = queries.withColumns({"part": F.explode("parts"), "block": part_number(ROWS_PER_TASK, ["id"])})
+        shards = _by_cluster(graph, sizes).select("*", _every_block())
+        together = _cogroup(shards, queries.drop("parts"), "cluster", "part", "block")
         passes.append(stored(together.applyInArrow(search, from_arrow_schema(FINDINGS))))
         onward = passes[-1].where("cluster IS NOT NULL").groupBy("id", "cluster").agg(F.min("entry").alias("entry"))
         visits = stored(onward.join(visited, ["id", "cluster"], "left_anti"))
@@ -205,8 +222,8 @@ def _search(nodes: DataFrame, graph: DataFrame, beam: int, threshold: float) ->
 
 def _audit(nodes: DataFrame, found: DataFrame, threshold: float, queries: int) -> float:
     """The share of a sample's true links that were found. Found links are verified, so counting them is enough."""
-    chosen = bounded_sample(nodes.select("id"), queries, "id")
-    sample = nodes.join(F.broadcast(chosen), "id").toArrow().combine_chunks()
+    sample = bounded_sample(nodes, queries, "id").toArrow().combine_chunks()
+    chosen = nodes.sparkSession.createDataFrame(sample.select(["id"]))
 
     def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
