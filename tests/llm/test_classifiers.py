@@ -70,7 +70,8 @@ def test_a_few_rules_tell_prose_from_junk(spark):
     spoilers = {0: str.upper, 1: lambda text: text.replace(" ", " | "), 2: lambda text: f"{text[:9]} " * 60}
     texts = [spoilers.get(n % 10, str)(corpus.prose(n, 20 + n % 200)) for n in range(900)]
     docs = corpus.documents(spark, texts + corpus.ODD_TEXTS)
-    labels = small_frame(spark, [(n, int(n % 10 not in spoilers)) for n in range(600)] + [(700, None), (None, 1)], LABELS)
+    marks = [(n, int(n % 10 not in spoilers)) for n in range(600)]
+    labels = small_frame(spark, [*marks, (700, None), (None, 1)], LABELS)
     model = quality.fit_quality(docs, labels, max_labelled=500)
     scores = frame(model.score(docs)).set_index("doc_id").score
     assert np.mean([(scores[n] >= 0.5) == (n % 10 not in spoilers) for n in range(600, 900)]) > 0.98

@@ -6,6 +6,8 @@ from tests.support import frame, rows
 from tillsight.llm import embeddings, proximity_graph
 from tillsight.operators.relational import small_frame
 
+SCHEMA = corpus.SCHEMAS["embeddings"]
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
@@ -33,7 +35,7 @@ def test_links_are_true_and_nearly_complete_across_many_shards(spark):
     flood = lone[499] + 0.03 * draw.normal(size=(350, 24))
     vectors = np.vstack([lone, twins, flood, lone[:20], 3 * lone[20:30]]).astype(np.float32)
     labels = (draw.random(len(vectors)) < 0.1).astype(int)
-    table = small_frame(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), corpus.SCHEMAS["embeddings"])
+    table = small_frame(spark, zip(range(len(vectors)), vectors.tolist(), labels.tolist()), SCHEMA)
     result = embeddings.near_duplicate_vectors(table, 0.93, embeddings.GraphSettings(shard_size=128))
 
     exact = unit(vectors.astype(float))
@@ -51,7 +53,7 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     records = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
     records += [(20, [1.0, 2.0], None), (21, [1.0, 2.0], None), (22, [1.0, 2.0], 2), (23, [1.0, 2.0, 0.0], 1)]
     records += [(30, [1.0, 2.0], 1)] * 2 + [(31, [1.0, 2.0], 1), (32, [1e38, 2e38], 1), (None, [1.0, 2.0], 1)]
-    table = small_frame(spark, records, corpus.SCHEMAS["embeddings"]).selectExpr("*", "1 AS id", "2 AS cluster", "3 AS x")
+    table = small_frame(spark, records, SCHEMA).selectExpr("*", "1 AS id", "2 AS cluster", "3 AS x")
     found = {vec_id: rest for vec_id, *rest in rows(embeddings.near_duplicate_vectors(table, 0.93).groups)}
     alone = {vec_id: [0, vec_id, True] for vec_id in [*range(12), 20, 21, 22, 23, None]}
     assert found == alone | {30: [2, 30, True], 31: [2, 30, False], 32: [2, 30, False]}
@@ -59,6 +61,6 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
 
 def test_the_audit_refuses_a_graph_that_misses_links(spark):
     vectors = 1 + 0.05 * np.random.default_rng(2).normal(size=(80, 16))
-    table = small_frame(spark, [(n, row, 0) for n, row in enumerate(vectors.tolist())], corpus.SCHEMAS["embeddings"])
+    table = small_frame(spark, [(n, row, 0) for n, row in enumerate(vectors.tolist())], SCHEMA)
     with pytest.raises(RuntimeError, match="audited links"):
         embeddings.near_duplicate_vectors(table, 0.93, embeddings.GraphSettings(degree=1, beam=1), attempts=1)

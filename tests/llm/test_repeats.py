@@ -42,7 +42,8 @@ def test_removed_bytes_equal_brute_force(spark, tmp_path):
     passage, long_text = corpus.prose(0, 200), corpus.prose(1, 30_000)
     plain = "".join(random.Random(0).choices("abcdefgh", k=800))
     texts = [*corpus.ODD_TEXTS, long_text, long_text[62_000:68_000], f"{corpus.prose(2, 90)} | {corpus.prose(2, 90)}"]
-    texts += [f"<{plain[:399]}>", f"({plain[:399]})", f"<{plain[400:]}>", plain[400:], "é" + plain[::-1], "©" + plain[::-1]]
+    texts += [f"<{plain[:399]}>", f"({plain[:399]})", f"<{plain[400:]}>", plain[400:]]
+    texts += ["é" + plain[::-1], "©" + plain[::-1]]
     texts += [f"{corpus.prose(n, n)} {passage} {corpus.prose(-n - 99, 70)}" for n in range(10, 40)]
     texts += [corpus.edited(corpus.prose(3, 600), n, 3) for n in range(10)]
     result = queries.repeated_bytes(spark, corpus.write_tables(tmp_path, documents=list(enumerate(texts))))

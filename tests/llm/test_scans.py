@@ -68,7 +68,8 @@ def test_licences_are_found_by_name_and_by_notice(spark, tmp_path):
 def test_own_templates_scan_every_awkward_row(spark):
     docs = corpus.awkward_documents(spark, ["words", "rare", "matches"])
     found = rows(licenses.scan_licenses(docs, [Template("own", corpus.prose(1, 9))]))
-    assert sorted((doc_id or 0, len(matches)) for doc_id, _, matches in found) == [(n, n == 1) for n in (0, 1, 1, 2, 2, 5)]
+    counts = sorted((doc_id or 0, len(matches)) for doc_id, _, matches in found)
+    assert counts == [(n, n == 1) for n in (0, 1, 1, 2, 2, 5)]
     with pytest.raises(ValueError, match="key phrase"):
         licenses.scan_licenses(docs, [Template("own", "some text", ("other words",))])
 

@@ -46,7 +46,8 @@ def test_no_link_is_lost_where_many_fingerprints_share_a_segment(spark, monkeypa
         prints += [start, start ^ sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, distance + 1)))]
     signed = [(n, value - 2**64 * (value >> 63)) for n, value in enumerate(prints)]
     monkeypatch.setattr(simhash, "with_fingerprint", lambda docs, _: docs)
-    result = simhash.near_duplicate_groups(small_frame(spark, signed, "doc_id long, fingerprint long"), 3, distance, crowd)
+    docs = small_frame(spark, signed, "doc_id long, fingerprint long")
+    result = simhash.near_duplicate_groups(docs, max_distance=distance, crowd=crowd)
     assert dict(rows(result.select("doc_id", "component_id"))) == plain_groups(prints, distance)
 
 

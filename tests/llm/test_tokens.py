@@ -68,7 +68,8 @@ def test_byte_level_tokens_round_trip_exactly(spark):
 def test_decoding_skips_unknown_ids_and_can_restore_spaces(spark):
     (ids,) = library_ids(WORD_ENDS, ["Überraschung  NOW"])
     lists = small_frame(spark, [(None,), ([],), ([-1, None, *ids, 10**6],)], "ids array<int>")
-    assert [row[1] for row in rows(bpe.decode(lists, load(WORD_ENDS)[0], readable=True))] == ["", "", "überraschung now "]
+    decoded = bpe.decode(lists, load(WORD_ENDS)[0], readable=True)
+    assert [row[1] for row in rows(decoded)] == ["", "", "überraschung now "]
 
 
 def test_other_kinds_of_tokenizer_are_refused(tmp_path):
@@ -118,6 +119,7 @@ def test_every_awkward_row_is_packed_into_padded_sequences(spark):
     docs = corpus.awkward_documents(spark, ["ids", "partition", "offset"]).repartition(2)
     packed = rows(packing.sequences(packing.pack(docs, load(WORD_ENDS)[0], capacity=100), capacity=100, pad_id=7))
     arrays = [(tokens, np.frombuffer(ids, "<u4").tolist()) for _, tokens, _, ids in packed]
-    assert all(len(ids) == (tokens if tokens.bit_count() == 1 else 100) and {*ids[tokens:]} <= {7} for tokens, ids in arrays)
+    for tokens, ids in arrays:
+        assert ids[tokens:] == ([] if tokens.bit_count() == 1 else [7] * (100 - tokens))
     expected = [token for ids in library_ids(WORD_ENDS, [row[1] for row in rows(docs)]) for token in [*ids, 1]]
     assert sorted(token for tokens, ids in arrays for token in ids[:tokens]) == sorted(expected)

@@ -80,10 +80,11 @@ def induce_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, flo
         return {}
     expected = totals[1] / (totals[0] + totals[1])
     occurrences = families.select("label", F.explode("terms").alias("term"))
-    counts = occurrences.groupBy("term").agg(F.count("*").alias("uses"), F.avg("label").alias("share")).where("uses > 1")
+    counts = occurrences.groupBy("term").agg(F.count("*").alias("uses"), F.avg("label").alias("share"))
     share = F.col("share")
     divergence = share * F.log(share / expected) + F.nvl((1 - share) * F.log((1 - share) / (1 - expected)), F.lit(0))
-    leaning = counts.where(share > (1 + expected) / 2).select("term", (F.col("uses") * divergence).alias("ratio"))
+    leaning = counts.where((F.col("uses") > 1) & (share > (1 + expected) / 2))
+    leaning = leaning.select("term", (F.col("uses") * divergence).alias("ratio"))
     strongest = leaning.where(F.col("ratio") >= WEAK_EVIDENCE).orderBy(F.desc("ratio"), "term").limit(max_terms)
     return dict(strongest.collect())
 
