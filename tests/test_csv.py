@@ -1,5 +1,6 @@
 """Invoice CSV files against a character-by-character reader."""
 
+import gzip
 from decimal import Decimal
 
 import pytest
@@ -87,6 +88,14 @@ def test_unsound_input_is_an_error_unless_told_otherwise(folder, tmp_path, caplo
     assert "seven.csv" in caplog.text
 
 
+def test_checking_a_header_reads_only_the_start_of_a_file(folder, tmp_path):
+    # The file is cut off on purpose, so reading it through would fail.
+    lines = "a,b\n" + "".join(f"{number},A,x,1,,1,1,Home\n" for number in range(200_000))
+    (tmp_path / "cut.csv.gz").write_bytes(gzip.compress(lines.encode())[:-1000])
+    with pytest.raises(ValueError, match="8 columns include cut.csv.gz"):
+        invoice_csv.read_records(folder, strict=True)
+
+
 def test_sound_files_are_parsed_in_one_scan_without_a_join(configure, folder, tmp_path, capsys):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     (tmp_path / "sales.csv").write_text(DIRTY_FILE, "latin-1")

@@ -7,7 +7,6 @@ line and cast it to ``schemas.CSV_RAW``.
 
 import logging
 from collections.abc import Iterator, Sequence
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -93,19 +92,18 @@ def _is_header() -> Column:
     return opens_split & F.col("in_first_split")
 
 
-def _refused_files(spark: SparkSession, sources: Sequence[Folder], encoding: str) -> DataFrame:
-    """The ``path`` of each file whose header has the wrong width.
-
-    A session of its own makes every file one task, which stops reading once it has the first line.
-    """
+def _first_lines(spark: SparkSession, sources: Sequence[Folder], encoding: str) -> DataFrame:
+    """The first line of every file. A session of its own makes each file one task, which reads no further."""
     whole_files = spark.newSession()
     file_system_settings = {key: value for key, value in spark.conf.getAll.items() if not key.startswith("spark.")}
     unsplit = dict.fromkeys(["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"], "1t")
     for key, value in (file_system_settings | unsplit | {"spark.sql.files.maxPartitionNum": 2**31 - 1}).items():
         whole_files.conf.set(key, value)
-    lines = _file_lines(whole_files, sources, encoding)
-    headers = spark.createDataFrame(lines.rdd.mapPartitions(lambda rows: islice(rows, 1)), lines.schema)
-    return computed(headers.where(f"in_first_split AND NOT array_size({_FIELDS}) <=> {len(COLUMNS)}").select("path"))
+    # Python offers no limit per partition, so it is taken from under the overall limit in the plan of one.
+    per_partition = _file_lines(whole_files, sources, encoding).limit(1)._jdf.queryExecution().analyzed().child()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    first = datasets.ofRows(whole_files._jsparkSession, per_partition)
+    return DataFrame(spark._jsparkSession.createDataFrame(first.rdd(), first.schema()), spark).where("in_first_split")
 
 
 def _text_at(position: int) -> Column:
@@ -138,8 +136,9 @@ def classify_files(
     The outcome is ``header`` or one of ``OUTCOMES``. Files with another column count are logged, or with
     ``strict`` are an error. The lines are parsed in one scan, and joined to nothing but the refused paths.
     """
+    headers = _first_lines(spark, sources, encoding)
+    refused = computed(headers.where(f"NOT array_size({_FIELDS}) <=> {len(COLUMNS)}").select("path"))
     lines = _file_lines(spark, sources, encoding).withColumn("is_header", _is_header())
-    refused = _refused_files(spark, sources, encoding)
     if names := sorted({row[0] for row in refused.select(_file_name()).take(NAMED_FILES)}):
         problem = f"Files without {len(COLUMNS)} columns include {', '.join(names)}."
         if strict:
