@@ -128,7 +128,8 @@ def test_a_csv_file_that_is_stored_but_not_committed_is_taken_in_once(folder):
             raise InterruptedError("stopped before the commit")
 
     for customer in (1, 2):
-        Path((folder / "in").create().path, f"[{customer}] 5%.csv").write_text(f"{shops.HEADER}\n1,A,x,1,,1,{customer},Home")
+        file = Path((folder / "in").create().path, f"[{customer}] 5%.csv")
+        file.write_text(f"{shops.HEADER}\n1,A,x,1,,1,{customer},Home")
         with pytest.raises(StreamingQueryException, match="stopped before the commit"):
             Crashing(folder / "in", folder / "output").catch_up()
         job = ingest.CsvIngest(folder / "in", folder / "output")

@@ -49,7 +49,7 @@ def association_rules(clean: DataFrame, min_baskets: int = MIN_BASKETS) -> DataF
 
 
 def best_offers(clean: DataFrame, customers: DataFrame, rules: DataFrame, count: int = OFFERS) -> DataFrame:
-    """For each of ``customers``, the ``count`` articles they never bought with the most confident rule from one they did.
+    """For each of ``customers``, the ``count`` new articles with the most confident rule from one they bought.
 
     Of an article's rules, only the first ``count`` that lead to something new can matter. So the top few are
     tried first, and a longer list only for the purchases that have not found that many.

@@ -114,7 +114,8 @@ def unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     The stored side is narrowed during its scan, so that a large table is not shuffled for the sake of a
     delivery. The anti-join then compares the real values.
     """
-    return join_null_safe(arrived, possibly_among(stored.select(*arrived.columns), arrived), arrived.columns, "left_anti")
+    narrowed = possibly_among(stored.select(*arrived.columns), arrived)
+    return join_null_safe(arrived, narrowed, arrived.columns, "left_anti")
 
 
 def matching(stored: DataFrame, arrived: DataFrame, arrived_rows: int) -> DataFrame:

@@ -69,6 +69,7 @@ def publish_mart(raw: DataFrame, warehouse: Warehouse) -> None:
 def described_sales(warehouse: Warehouse) -> DataFrame:
     """Each stored sale with ``customer_country``, ``segment_label``, ``description`` and ``month``."""
     sales, customers, articles, calendar = (warehouse.mart(name).read() for name in ("sales", *KEYS))
-    lines = join_customers(sales, customers, ["invoice_no", "stock_code"]).withColumn("day", F.expr(KEYS["calendar"][1]))
+    lines = join_customers(sales, customers, ["invoice_no", "stock_code"])
+    lines = lines.withColumn("day", F.expr(KEYS["calendar"][1]))
     lines = attach(attach(lines, articles, ["stock_code"]), calendar, ["day"], "left")
     return lines.select(*sales.columns, "customer_country", "segment_label", "description", "month")

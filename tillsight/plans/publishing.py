@@ -56,9 +56,17 @@ SEGMENT_INSIGHTS = {
 }
 
 
-def publish_reports(reports: Mapping[str, Report], warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Build each report from the stored stages, replace its earlier version, and return what is stored."""
-    stages = {stage: getattr(warehouse, stage).read() for report in reports.values() for stage in report.inputs}
+def publish_reports(
+    reports: Mapping[str, Report], warehouse: Warehouse, orders: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """Build each report from the stored stages, replace its earlier version, and return what is stored.
+
+    ``orders`` are the order totals of the stored clean lines. Where they are at hand, they stand in for those.
+    """
+    needed = {stage for report in reports.values() for stage in report.inputs}
+    stages = {stage: getattr(warehouse, stage).read() for stage in needed}
+    if orders is not None:
+        stages["clean"] = orders
 
     def publish(name: str, report: Report) -> DataFrame:
         return warehouse.report(name).replace(report.build(*(stages[stage] for stage in report.inputs))).read()

@@ -3,32 +3,38 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillsight.concurrency import in_parallel
 from tillsight.operators import cleaning, rfm, segmentation
 from tillsight.plans import mart, publishing
 from tillsight.queries.shop import Shop
 from tillsight.reports import dashboard
 from tillsight.sources.published import CsvExport
+from tillsight.sources.scratch import scratch_table
 from tillsight.sources.warehouse import Warehouse, read_scored_csv
 
 
-def _stored_stages(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
-    """A warehouse with the history's clean lines, its customers, and those scored by the standard model."""
+def _report_pack(spark: SparkSession, data_dir: str, output: str | None, reports: dict) -> dict[str, DataFrame]:
+    """Store the history's clean lines, its customers, those scored by the standard model, and reports on them."""
     warehouse = Warehouse(spark, output)
-    warehouse.clean.replace(Shop(spark, data_dir).clean)
-    warehouse.rfm.replace(rfm.rfm_table(warehouse.clean.read()))
-    warehouse.scored.replace(segmentation.label_by_profiles(warehouse.rfm.read()))
-    return warehouse
+    orders = scratch_table(rfm.order_totals(warehouse.clean.replace(Shop(spark, data_dir).clean).read()))
+    customers = rfm.rfm_table(orders)
+    in_parallel(
+        spark,
+        lambda: warehouse.rfm.replace(customers),
+        lambda: warehouse.scored.replace(segmentation.label_by_profiles(customers)),
+    )
+    return publishing.publish_reports(reports, warehouse, orders)
 
 
 def business_questions_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every number of the seven stored business reports, under the standard model's labels."""
-    results = publishing.publish_reports(publishing.BUSINESS_QUESTIONS, _stored_stages(spark, data_dir, output))
+    results = _report_pack(spark, data_dir, output, publishing.BUSINESS_QUESTIONS)
     return publishing.long_form(results, publishing.BUSINESS_QUESTIONS, ["row_key"])
 
 
 def segment_insights_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every number of the stored insight reports. The ninth lists all customers, and is only stored."""
-    results = publishing.publish_reports(publishing.SEGMENT_INSIGHTS, _stored_stages(spark, data_dir, output))
+    results = _report_pack(spark, data_dir, output, publishing.SEGMENT_INSIGHTS)
     del results["rule_segments"]
     return publishing.long_form(results, publishing.SEGMENT_INSIGHTS, ["key_1", "key_2"])
 

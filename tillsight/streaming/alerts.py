@@ -48,7 +48,8 @@ class InactivityAlerts(StreamJob):
         before = rfm.latest_time(versions, "last_seen") or latest
         is_due, was_due = (f"last_seen + {self.trigger} < {time_literal(at)}" for at in (max(latest, before), before))
         passed = versions.where(f"{is_due} AND NOT {was_due}").select("customer_id")
-        affected = matching(self.table.read_or_empty(), bursts.select("customer_id").union(passed), size + passed.count())
+        concerned = bursts.select("customer_id").union(passed)
+        affected = matching(self.table.read_or_empty(), concerned, size + passed.count())
         merged = self._spells(affected.selectExpr("customer_id", "inline(spells)").union(bursts))
         self.table.upsert(merged.selectExpr("*", f"{is_due} AS alerted"), name)
 
