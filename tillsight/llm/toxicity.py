@@ -45,10 +45,11 @@ PATTERNS = {
 STEM_LENGTHS = (5, 7)
 INDUCED_LEXICONS = 6
 # Log-likelihood ratios from which a term is offered to the classifier, and from which it joins a lexicon.
-WEAK_EVIDENCE, STRONG_EVIDENCE = 4.0, 8.0
+# Chance takes fewer than one term in a million as far as the second.
+WEAK_EVIDENCE, STRONG_EVIDENCE = 4.0, 14.0
 # Rates are hits per hundred words, in a text padded by so many words that one hit alone is never dense.
 PADDING_WORDS = 100
-NOTICEABLE, DENSE = 0.25, (0.5, 1.0)
+NOTICEABLE, DENSE = 0.2, (0.5, 1.0)
 
 
 def _words(texts: pa.StringArray) -> pa.ListArray:
@@ -92,13 +93,13 @@ def induce_terms(sample: DataFrame, max_terms: int = MAX_TERMS) -> dict[str, flo
 class Voters:
     """Turns texts into votes and into the classifier's features.
 
-    A lexicon votes if its terms are noticeable, and a pattern if it matches. Two more voters pool all lexicons
-    and need several hits at a dense rate. The features are the rate of each term, each lexicon and the pool,
-    each with a ceiling, and the matches of the patterns.
+    A lexicon votes if its terms are noticeable, and a pattern if it matches. Three more voters pool all
+    lexicons, and need several hits at a dense rate or several different terms. The features are the rate of
+    each term, each lexicon and the pool, the variety of terms, all with ceilings, and the patterns' matches.
     """
 
     def __init__(self, lexicons: Mapping[str, Sequence[str]], patterns: Mapping[str, str], others: Sequence[str] = ()):
-        self.names = [*lexicons, *(f"pooled_{rate}" for rate in DENSE), *patterns]
+        self.names = [*lexicons, *(f"pooled_{rate}" for rate in DENSE), "varied", *patterns]
         if len(self.names) > MAX_VOTERS:
             raise ValueError(f"There can be at most {MAX_VOTERS} voters, which bounds the patterns of votes.")
         terms = sorted({*others, *(term for members in lexicons.values() for term in members)})
@@ -106,7 +107,7 @@ class Voters:
         self.stems = pa.array([term[:-1] if term.endswith("*") else None for term in terms], pa.string())
         members = [np.isin(terms, list(lexicon)) for lexicon in lexicons.values()]
         self.members = [*members, np.any([np.zeros(len(terms), bool), *members], axis=0)]
-        self.features = len(terms) + len(self.members) + len(patterns)
+        self.features = len(terms) + len(self.names)
 
     def _hits(self, words: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
         """For each word that is a term or has one as a stem: its text, and those terms or -1."""
@@ -126,13 +127,21 @@ class Voters:
         words = _words(lowered)
         per_hit = 100 / (words.value_lengths().to_numpy() + PADDING_WORDS)
         row, terms = self._hits(words)
-        counts = [np.bincount(row, (member[terms] & (terms >= 0)).any(axis=1), len(texts)) for member in self.members]
+        listed = [(member[terms] & (terms >= 0)).any(axis=1) for member in self.members]
+        counts = [np.bincount(row, hits, len(texts)) for hits in listed]
         *rates, pooled = (count * per_hit for count in counts)
-        matches = [pc.match_substring_regex(lowered, p).to_numpy(zero_copy_only=False) for p in self.patterns]
-        votes = [*(r >= NOTICEABLE for r in rates), *((pooled >= rate) & (counts[-1] > 1) for rate in DENSE), *matches]
+        variety = np.bincount(np.unique(np.column_stack([row, terms])[listed[-1]], axis=0)[:, 0], minlength=len(texts))
+        matches = [np.asarray(pc.match_substring_regex(lowered, pattern)) for pattern in self.patterns]
+        votes = [
+            *(rate >= NOTICEABLE for rate in rates),
+            *((pooled >= dense) & (counts[-1] > 1) for dense in DENSE),
+            (variety * per_hit >= NOTICEABLE) & (variety > 1),
+            *matches,
+        ]
+        pool = [np.minimum(pooled, 2), variety > 1, np.minimum(2 * variety * np.sqrt(per_hit), 2)]
+        summary = np.stack([*(np.minimum(rate, DENSE[0]) for rate in rates), *pool, *matches], axis=1)
 
         cells, times = np.unique((row[:, None] * self.features + terms)[terms >= 0], return_counts=True)
-        summary = np.stack([*(np.minimum(r, DENSE[0]) for r in rates), np.minimum(pooled, 2 * DENSE[1]), *matches], 1)
         rows, columns = np.nonzero(summary)
         values = np.append(np.minimum(times * per_hit[cells // self.features], DENSE[0]), summary[rows, columns])
         cells = np.append(cells, rows * self.features + len(self.terms) + columns)
