@@ -104,7 +104,14 @@ def test_pieces_tile_their_documents_and_their_sequences(spark, tmp_path):
         filled[sequence_id] += length
     assert covered == dict(enumerate(map(len, ids))) and max(filled.values()) == 2048
     assert sum(2048 - tokens for tokens in filled.values() if tokens.bit_count() > 1) < 0.002 * sum(filled.values())
-    assert len(result) < 1.3 * sum(-(-len(tokens) // 2048) for tokens in ids)
+    assert len(result) <= sum(-(-len(tokens) // 2048) for tokens in ids) + len(filled)
+
+
+def test_in_a_long_run_few_documents_are_cut():
+    packer, finished = packing.Packer(2048, packing.MAX_OPEN, packing.SHORTEST_CUT), []
+    for doc_id, size in enumerate(np.random.default_rng(0).integers(1, 1500, 20_000).tolist()):
+        finished += packer.add(packing.Piece(doc_id, size, 0, bytes(4 * size)))
+    assert sum(map(len, [*finished, *packer.finish()])) < 1.03 * 20_000
 
 
 def test_open_sequences_stay_bounded_when_no_two_documents_fit_together():
