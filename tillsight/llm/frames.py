@@ -26,7 +26,8 @@ def with_fields(df: DataFrame, struct: Column, names: Sequence[str]) -> DataFram
 
     They come from a generator, which Catalyst never copies into later filters or lambda functions.
     """
-    others = ["`{}`".format(name.replace("`", "``")) for name in df.columns if name.lower() not in names]
+    replaced = {name.lower() for name in names}
+    others = ["`{}`".format(name.replace("`", "``")) for name in df.columns if name.lower() not in replaced]
     return df.select(*others, F.inline(F.array(struct)).alias(*names))
 
 
