@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillsight.llm.batches import flat_bytes, offsets_of, ranges, run_starts
+from tillsight.llm.batches import as_text, flat_bytes, offsets_of, ranges, run_starts
 from tillsight.llm.frames import text_bytes, with_batch_columns
 
 REMEMBERED_CHUNKS = 400_000
@@ -239,20 +239,30 @@ def encode(docs: DataFrame, codec: Codec) -> DataFrame:
     return with_batch_columns(docs, text_bytes(), "ids array<int>", lambda texts: [codec.encode(texts)])
 
 
+def _decoded(lists: pa.ListArray, spellings: pa.BinaryArray, between: bytes) -> pa.StringArray:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
+    bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
+    bounds = offsets_of(np.asarray(tokens.is_valid()))[bounds]
+    return as_text(pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.drop_null()), between))
+
+
 def decode(encoded: DataFrame, codec: Codec, readable: bool = False) -> DataFrame:
     """Add ``decoded``, the text of the column ``ids``. Null and unknown ids are skipped; a null list is empty.
 
     A tokenizer that names no decoder gives its tokens as the vocabulary spells them, joined by spaces.
     With ``readable``, they are turned back into bytes, and each word end into a space.
     """
-    spellings, between = codec.spellings(readable)
+    spellings = codec.spellings(readable)
+    return with_batch_columns(encoded, F.col("ids"), "decoded string", lambda ids: [_decoded(ids, *spellings)])
+
+
+def round_trip(docs: DataFrame, codec: Codec, readable: bool = False) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, which shows what a model sees of a text, in one worker per task."""
+    spellings = codec.spellings(readable)
 
-    def texts(lists: pa.ListArray) -> list:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        tokens = spellings.take(pa.array(ids, mask=(ids < 0) | (ids >= len(spellings))))
-        bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        bounds = offsets_of(tokens.is_valid().to_numpy(zero_copy_only=False))[bounds]
-        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.drop_null()), between)
-        return [[text.decode(errors="replace") for text in joined.to_pylist()]]
+    def both(texts: pa.BinaryArray) -> list:
+        ids = codec.encode(texts)
+        return [ids, _decoded(ids, *spellings)]
 
-    return with_batch_columns(encoded, F.col("ids"), "decoded string", texts)
+    return with_batch_columns(docs, text_bytes(), "ids array<int>, decoded string", both)

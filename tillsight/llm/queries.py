@@ -98,9 +98,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, and digests of its ids and of the text that they decode to."""
-    codec = standard_codec()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), codec).select("doc_id", "ids")
-    return bpe.decode(encoded, codec).selectExpr(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), standard_codec()).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS array<string>), ' '), 256) AS ids_sha256",
