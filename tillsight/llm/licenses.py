@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tillsight.llm.frames import with_fields
 from tillsight.llm.license_templates import TEMPLATES, Template
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Lower-case ASCII letters, digits and everything beyond ASCII. Java tries the ranges in this order.
+WORD = "[a-z0-9\x80-\U0010ffff]+"
 MIN_SCORE = 0.6
 SLACK = 3
 
