@@ -22,6 +22,8 @@ def test_from_arriving_files_to_reports_and_lookup(spark, awkward_shop, folder,
     capsys.readouterr()
     cli.main(["lookup", folder.path, "1.9"])
     assert "|found" in capsys.readouterr().out
+    cli.main(["sql", folder.path, "SELECT count(*) FROM raw_transactions"])
+    assert f"|{warehouse.landing.count()} " in capsys.readouterr().out
 
 
 def test_segmenting_a_database(spark, awkward_shop, folder, monkeypatch):

@@ -86,6 +86,10 @@ def test_cluster_labels_at_their_boundaries(spark):
     check(spark, "r double, f double, m double", labels.cluster_label(), cases)
 
 
+def test_missing_scores_earn_no_better_label_than_lost(spark):
+    assert evaluate(spark, "r_score int, f_score int, m_score int", [(None,) * 3], labels.rule_label()) == [labels.LOST]
+
+
 def test_rule_labels_at_their_boundaries(spark):
     cases = {
         (4, 4, 4): "Champions",
