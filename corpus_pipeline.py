@@ -26,7 +26,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each SimHash group, once. Rows without an id stay."""
+    """Keep one row of each SimHash group, that with the smallest id. Texts without words are one group."""
     return simhash.drop_near_duplicates(docs)
 
 

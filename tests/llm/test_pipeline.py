@@ -30,6 +30,23 @@ def test_every_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, t
     assert {row[0] for row in rows(corpus_pipeline.run(spark, data_dir))} == {row[0] for row in rows(docs)}
 
 
+@pytest.mark.parametrize(
+    ("stage", "survivors"),
+    [
+        (corpus_pipeline.drop_toxic, [0, 1, 1, 2, 2, 5]),
+        (corpus_pipeline.drop_low_quality, [0, 1, 1, 2, 2]),
+        (corpus_pipeline.drop_near_duplicates, [0, 1, 2, 2, 5]),
+        (corpus_pipeline.remove_repeated_passages, [0, 1, 1, 2, 2, 5]),
+    ],
+)
+def test_each_stage_takes_nulls_repeated_rows_and_clashing_columns(spark, tmp_path, stage, survivors):
+    data_dir = corpus.write_tables(tmp_path, labels=[(1, 1, 0), (1, 1, 0), (2, None, None), (None, 0, 1)])
+    docs = corpus.awkward_documents(spark, ["label", "score", "document", "votes", "statistics", "identity", "runs"])
+    kept = stored(stage(spark, docs, data_dir))
+    assert kept.dtypes == docs.dtypes
+    assert sorted(row[0] or 0 for row in rows(kept)) == survivors
+
+
 @pytest.mark.parametrize(
     "query",
     [

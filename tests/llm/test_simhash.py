@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -52,7 +53,20 @@ def test_no_link_is_lost_where_many_fingerprints_share_a_segment(spark, monkeypa
 
 
 def test_repeated_and_missing_ids_have_defined_results(spark):
-    docs = corpus.awkward_documents(spark, ["fingerprint", "component_id", "place"])
+    docs = corpus.awkward_documents(spark, ["fingerprint", "component_id", "place", "identity", "group"])
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(row[0] or 0 for row in rows(kept)) == [0, 1, 2, 5]
+    assert Counter(rows(kept)) == Counter(set(rows(docs)))
+    groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id")
+    assert Counter(rows(groups)) == Counter((row[0], row[0]) for row in rows(docs))
+
+
+def test_every_group_keeps_exactly_one_row_whatever_the_ids(spark):
+    copied, unique, nameless, revised = sorted(corpus.prose(seed, 3000) for seed in range(4))
+    revision = corpus.edited(revised, 1, 2)
+    assert (plain_simhash(revised) ^ plain_simhash(revision)).bit_count() <= 3
+    records = [(1, copied), (2, copied), (2, unique), (None, copied), (None, nameless), (None, nameless)]
+    docs = small_frame(spark, [*records, (3, revised), (3, revision)], "doc_id long, text string")
+    kept = rows(simhash.drop_near_duplicates(docs.selectExpr("*", "map('a', 1) AS unordered")).drop("unordered"))
+    assert len(kept) == 4
+    assert {row for row in kept if row[0] != 3} == {(1, copied), (2, unique), (None, nameless)}

@@ -15,7 +15,7 @@ from itertools import count, pairwise, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.llm.batches import whole_groups
@@ -28,7 +28,6 @@ SEED = 42
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 CROWD = 256
-NO_ID = 2**63 - 1
 SHINGLES_AT_ONCE = 1 << 15
 
 
@@ -74,7 +73,7 @@ def _segments(entries: DataFrame, width: int, segments: int) -> DataFrame:
         )
         for low, high in pairwise(width * number // segments for number in range(segments + 1))
     ]
-    return entries.select("fingerprint", "least", F.inline(F.array(*cuts)))
+    return entries.select("fingerprint", F.inline(F.array(*cuts)))
 
 
 def _variants(segments: DataFrame) -> DataFrame:
@@ -86,11 +85,11 @@ def _variants(segments: DataFrame) -> DataFrame:
 def _index(fingerprints: DataFrame, max_distance: int, crowd: int) -> DataFrame:
     """Buckets of at most ``2 * crowd`` fingerprints, such that any two close ones share a bucket."""
     per_level = max_distance // 2 + 1
-    entries, width = fingerprints.selectExpr("*", "0L AS bucket", "fingerprint AS rest"), BITS
+    entries, width = fingerprints.selectExpr("fingerprint", "0L AS bucket", "fingerprint AS rest"), BITS
     levels = []
     while True:
         segments = _segments(entries, width, per_level)
-        variants = _variants(segments).select("bucket", "fingerprint", "least", "rest")
+        variants = _variants(segments).select("bucket", "fingerprint", "rest")
         width -= width // per_level
         frequent = segments.groupBy("bucket", "segment", "width").count().where(F.col("count") > crowd)
         crowded = computed(_variants(frequent).select("bucket", F.lit(True).alias("crowded")).distinct())
@@ -104,7 +103,7 @@ def _index(fingerprints: DataFrame, max_distance: int, crowd: int) -> DataFrame:
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
     """Merge-join sorted buckets with themselves. Of the pairs that are close, emit only a spanning forest."""
     for batch in whole_groups(batches, "bucket", 8192):
-        bucket, fingerprint, least = (column.to_numpy() for column in batch.columns)
+        bucket, fingerprint = (column.to_numpy() for column in batch.columns)
         bits, left, pairs = fingerprint.view(np.uint64), np.arange(len(batch)), []
         for gap in count(1):
             left = left[left + gap < len(batch)]
@@ -114,10 +113,16 @@ def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa
             if not len(left):
                 break
         rows = np.concatenate(pairs, axis=1).ravel()
-        nodes, first, ends = np.unique(fingerprint[rows], return_index=True, return_inverse=True)
-        root, ids = find_roots(*ends.reshape(2, len(ends) // 2), len(nodes)), least[rows[first]]
-        links = pa.record_batch({"a": nodes, "b": nodes[root], "least": np.minimum(ids, ids[root])})
-        yield links.filter(nodes != nodes[root])
+        nodes, ends = np.unique(fingerprint[rows], return_inverse=True)
+        roots = nodes[find_roots(*ends.reshape(2, len(ends) // 2), len(nodes))]
+        yield pa.record_batch({"a": nodes, "b": roots, "least": roots}).filter(nodes != roots)
+
+
+def _linked(distinct: DataFrame, max_distance: int, crowd: int) -> DataFrame:
+    """``fingerprint, group`` for the distinct fingerprints that have a link. A group is named after its smallest."""
+    buckets = _index(distinct, max_distance, crowd).repartition("bucket").sortWithinPartitions("bucket")
+    links = buckets.mapInArrow(functools.partial(_verify, max_distance=max_distance), "a long, b long, least long")
+    return smallest_reachable(links).toDF("fingerprint", "group")
 
 
 def near_duplicate_groups(
@@ -130,24 +135,33 @@ def near_duplicate_groups(
     such rows has a null ``component_id``. ``crowd`` bounds the size of buckets and never changes the result.
     """
     prints = stored(with_fingerprint(docs, shingle_words).select(F.col("doc_id").cast("long"), "fingerprint"))
-    distinct = stored(prints.groupBy("fingerprint").agg(F.coalesce(F.min("doc_id"), F.lit(NO_ID)).alias("least")))
-    buckets = _index(distinct, max_distance, crowd).repartition("bucket").sortWithinPartitions("bucket")
-    links = buckets.mapInArrow(functools.partial(_verify, max_distance=max_distance), "a long, b long, least long")
-    reached = smallest_reachable(links).selectExpr("node AS fingerprint", "least AS reached")
-    groups = distinct.join(reached, "fingerprint", "left")
-    groups = groups.selectExpr("fingerprint", f"nullif(least(least, reached), {NO_ID}) AS component_id")
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("own")))
+    linked = stored(distinct.join(_linked(distinct, max_distance, crowd), "fingerprint"))
+    named = lookup(linked, linked.groupBy("group").agg(F.min("own").alias("reached")), "group", ["fingerprint"])
+    groups = distinct.join(named.select("fingerprint", "reached"), "fingerprint", "left")
+    groups = groups.selectExpr("fingerprint", "nvl(reached, own) AS component_id")
     return lookup(prints, groups, "fingerprint", ["doc_id"]).select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE, crowd: int = CROWD
 ) -> DataFrame:
-    """Keep of each group the document with the smallest id, with all its columns.
+    """Keep exactly one row of each group, with all its columns: the one with the smallest id.
 
-    Of rows that repeat an id, the one with the smallest text stays. Rows without an id all stay.
+    Only texts make groups, so unrelated texts that share an id all stay. A row without an id stays only if
+    its group has no id at all. Ties go by a hash of the text, and then by the other columns.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    rows = docs.select("doc_id", F.struct("*").alias("row"))
-    first = rows.join(groups.where("doc_id = component_id"), "doc_id", "left_semi")
-    first = first.withColumn("place", F.expr("row_number() OVER (PARTITION BY doc_id ORDER BY row.text)"))
-    return first.where("place = 1").select("row.*").union(docs.where("doc_id IS NULL"))
+    identity = F.struct(
+        F.isnull("doc_id").alias("nameless"),
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
+        F.xxhash64(text_bytes()).alias("tag"),
+    ).alias("identity")
+    first = F.min("identity").alias("identity")
+    distinct = stored(with_fingerprint(docs.select(identity, "text"), shingle_words).groupBy("fingerprint").agg(first))
+    grouped = distinct.join(_linked(distinct, max_distance, crowd), "fingerprint", "left")
+    keepers = grouped.groupBy(F.coalesce("group", "fingerprint")).agg(first).select("identity")
+    # Ranking before the join lets every task discard its own repeated rows ahead of the one shuffle of texts.
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    others = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
+    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("identity").orderBy(others)))
+    return ranked.where("place = 1").join(keepers, "identity").select("row.*")
