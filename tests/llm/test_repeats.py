@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from tests.llm import corpus
 from tests.support import rows
 from tillsight.llm import queries, repeats
+from tillsight.llm.batches import batch_of
 
 
 def plain_removal(texts: list[str | None], window: int) -> list[tuple[list, bytes]]:
@@ -75,3 +76,11 @@ def test_repeated_rows_are_copies_and_other_rows_stay_as_they_are(spark):
 def test_a_character_that_is_partly_repeated_goes_whole(spark):
     cut = repeats.remove_repeats(corpus.documents(spark, ["1é-shared-ö2", "3©-shared-ä4"]), window=8)
     assert sorted(rows(cut)) == [(0, "12"), (1, "34")]
+
+
+def test_a_flood_of_copies_sends_its_bytes_once_and_is_settled_whole():
+    contents = [b"alone", *[b"flood"] * 99]
+    pieces = batch_of(repeats.PIECE, doc_id=range(100), windows=[1] * 100, bucket=[7] * 100, content=contents)
+    combined = repeats.combine_copies(pieces).to_pylist()
+    assert [piece["content"] for piece in combined if piece["content"]] == [b"alone", b"flood"]
+    assert [piece["doc_id"] for piece in combined if piece["bucket"] is None] == list(range(1, 100))

@@ -7,7 +7,8 @@ Shuffling a row per suffix would multiply the corpus by hundreds, so suffixes ar
 
 1. Every window has an *anchor*, a place chosen by its own content. The bytes from there on name its bucket,
    so equal windows share a bucket. Neighbouring windows mostly share their anchor and form one *piece*.
-2. Buckets are counted from the pieces' positions alone. Only pieces that have company fetch their bytes.
+2. Buckets are counted from the pieces' positions alone. Only pieces that have company fetch their bytes,
+   and of the copies that a task holds at once, only one takes them into the shuffle.
 3. Each task sorts the suffixes of its buckets. Hashes only route; equality is decided on the bytes.
 4. A large bucket is sorted in parts. One copy of each of a part's windows goes on to another pass, in smaller
    pieces whose bucket is named by more bytes, until no bucket is large.
@@ -101,18 +102,30 @@ def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
                 yield batch_of(PIECE, **dict(zip(PIECE.names, zip(*rows))))
 
 
+def _settled(pieces: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    return batch_of(schema, **{name: pieces[name] for name in [*PLACE, "windows"]})
+
+
+def combine_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
+    """One piece of each content, for others to be compared with, and all that have a copy here as settled."""
+    kind = pieces["content"].dictionary_encode().indices.to_numpy()
+    _, first, copies = np.unique(kind, return_index=True, return_counts=True)
+    return pa.concat_batches([pieces.take(first), _settled(pieces.filter(copies[kind] > 1), pieces.schema)])
+
+
 def _fetch(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             texts, wanted = part["content"].to_pylist(), part["wanted"].flatten()
             owner = np.repeat(np.arange(len(part)), part["wanted"].value_lengths().to_numpy())
             places = zip(owner.tolist(), wanted.field("start").to_pylist(), wanted.field("windows").to_pylist())
-            yield batch_of(
+            pieces = batch_of(
                 SIZED_PIECE,
                 content=[texts[row][start : start + windows + window - 1] for row, start, windows in places],
                 **{name: part[name].take(owner) for name in DOCUMENT},
                 **{field.name: wanted.field(field.name) for field in wanted.type},
             )
+            yield combine_copies(pieces)
 
 
 def equal_suffixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -158,7 +171,10 @@ def _judge_windows(contents: pa.BinaryArray, piece: np.ndarray, shift: np.ndarra
 
 def _sort(batches: Iterator[pa.RecordBatch], window: int, part_size: int, step: int) -> Iterator[pa.RecordBatch]:
     """Emit the settled runs of windows and, for buckets sorted in parts, pieces of at most ``step`` windows."""
-    for batch in whole_groups(batches, "part", PIECES_PER_PART):
+    for arrived in whole_groups(batches, "part", PIECES_PER_PART):
+        yield _settled(arrived.filter(arrived["bucket"].is_null()), PIECE)
+        if not len(batch := arrived.filter(arrived["bucket"].is_valid())):
+            continue
         doc_id, tag, start, windows, anchor, size = (batch[n].to_numpy() for n in [*PLACE, "windows", "anchor", "size"])
         piece, shift = np.repeat(np.arange(len(batch)), windows), ranges(0, windows)
         repeated, first_of_kind = _judge_windows(batch["content"], piece, shift, window)
@@ -194,10 +210,12 @@ def _repeated_runs(texts: DataFrame, window: int, part_size: int) -> DataFrame:
     wanted = F.collect_set(F.struct("start", "windows", "anchor", "bucket", "size")).alias("wanted")
     requests = texts.join(stored(sized.where("size > 1").groupBy(*DOCUMENT).agg(wanted)), DOCUMENT)
     pieces = requests.mapInArrow(functools.partial(_fetch, window=window), from_arrow_schema(SIZED_PIECE))
+    in_bucket = F.xxhash64("bucket", part_number(part_size, PLACE))
+    part = F.when(F.isnull("bucket"), F.xxhash64(*PLACE)).otherwise(in_bucket)
     step = _reach(window)
     while True:
         step = -(-step // REFINEMENT)
-        parts = pieces.withColumn("part", F.xxhash64("bucket", part_number(part_size, PLACE)))
+        parts = pieces.withColumn("part", part)
         sort = functools.partial(_sort, window=window, part_size=part_size, step=step)
         passes.append(stored(parts.repartition("part").sortWithinPartitions("part", *PLACE).mapInArrow(sort, schema)))
         unsettled = passes[-1].where("bucket IS NOT NULL")
