@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -70,3 +71,10 @@ def test_every_group_keeps_exactly_one_row_whatever_the_ids(spark):
     kept = rows(simhash.drop_near_duplicates(docs.selectExpr("*", "map('a', 1) AS unordered")).drop("unordered"))
     assert len(kept) == 4
     assert {row for row in kept if row[0] != 3} == {(1, copied), (2, unique), (None, nameless)}
+
+
+def test_texts_are_shuffled_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    kept = simhash.drop_near_duplicates(corpus.documents(spark, corpus.ODD_TEXTS))
+    plan = kept._sc._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\brow#", plan)) == 1

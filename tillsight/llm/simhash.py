@@ -151,17 +151,18 @@ def drop_near_duplicates(
     Only texts make groups, so unrelated texts that share an id all stay. A row without an id stays only if
     its group has no id at all. Ties go by a hash of the text, and then by the other columns.
     """
-    identity = F.struct(
-        F.isnull("doc_id").alias("nameless"),
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"),
-        F.xxhash64(text_bytes()).alias("tag"),
-    ).alias("identity")
-    first = F.min("identity").alias("identity")
-    distinct = stored(with_fingerprint(docs.select(identity, "text"), shingle_words).groupBy("fingerprint").agg(first))
+    identity = {
+        "nameless": F.isnull("doc_id"),
+        "id": F.coalesce(F.col("doc_id").cast("long"), F.lit(0)),
+        "tag": F.xxhash64(text_bytes()),
+    }
+    columns = [value.alias(name) for name, value in identity.items()]
+    prints = with_fingerprint(docs.select(F.struct(*columns).alias("first"), "text"), shingle_words)
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("first").alias("first")))
     grouped = distinct.join(_linked(distinct, max_distance, crowd), "fingerprint", "left")
-    keepers = grouped.groupBy(F.coalesce("group", "fingerprint")).agg(first).select("identity")
+    keepers = grouped.groupBy(F.coalesce("group", "fingerprint")).agg(F.min("first").alias("first")).select("first.*")
     # Ranking before the join lets every task discard its own repeated rows ahead of the one shuffle of texts.
-    rows = docs.select(identity, F.struct("*").alias("row"))
+    rows = docs.select(*columns, F.struct("*").alias("row"))
     others = F.to_json(F.col("row").withField("text", F.isnull("row.text")))
-    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy("identity").orderBy(others)))
-    return ranked.where("place = 1").join(keepers, "identity").select("row.*")
+    ranked = rows.withColumn("place", F.row_number().over(Window.partitionBy(*identity).orderBy(others)))
+    return ranked.where("place = 1").join(keepers, list(identity)).select("row.*")
