@@ -28,6 +28,20 @@ def test_a_summary_is_broadcast_only_up_to_the_limit(spark, configure, monkeypat
     assert_same_rows(rows(joined), [(number or None, number) for number in range(10)] * 2)
 
 
+@pytest.mark.parametrize("limit", [5, 50])
+def test_a_summary_is_worked_out_once_whatever_its_size(spark, monkeypatch, limit):
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", limit)
+    produced = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            produced.add(len(batch))
+            yield batch
+
+    summary = relational.computed(spark.range(20).mapInArrow(counted, "id long"))
+    assert len(rows(summary)) == summary.count() == produced.value == 20
+
+
 @pytest.mark.parametrize("filter_words", [1, relational.BROADCAST_KEYS])
 def test_unseen_rows_treat_nulls_as_equal(spark, monkeypatch, filter_words):
     monkeypatch.setattr(relational, "BROADCAST_KEYS", filter_words)

@@ -66,16 +66,15 @@ def join_customers(rows: DataFrame, customers: DataFrame, spread_by: Sequence[st
 
 
 def computed(summary: DataFrame) -> DataFrame:
-    """A narrow summary, worked out now: held in memory up to ``BROADCAST_ROWS`` rows, else checkpointed.
+    """A narrow summary, worked out once: checkpointed, and held in memory up to ``BROADCAST_ROWS`` rows.
 
     One that is in memory already, such as a :func:`small_frame`, stays as it is.
     """
     if summary.isLocal():
         return summary
-    rows = summary.limit(BROADCAST_ROWS + 1).toArrow()
-    if len(rows) > BROADCAST_ROWS:
-        return checkpoint(summary)
-    return summary.sparkSession.createDataFrame(rows, summary.schema)
+    saved = checkpoint(summary)
+    rows = saved.limit(BROADCAST_ROWS + 1).toArrow()
+    return saved if len(rows) > BROADCAST_ROWS else summary.sparkSession.createDataFrame(rows, summary.schema)
 
 
 def broadcast_if_small(summary: DataFrame) -> DataFrame:
