@@ -40,6 +40,16 @@ def test_periodic_texts_have_short_fingerprints():
     assert all(len(fingerprints.fingerprint(corpus.prose(n, 5).encode() * 2000)) < 270 for n in range(30))
 
 
+@pytest.mark.parametrize("line", ["{words}\n", "{number} {words}\n"])
+def test_the_text_after_a_repetitive_head_counts(line):
+    for seed in range(60):
+        head = "".join(line.format(number=number, words=corpus.prose(seed, 8)) for number in range(300))
+        body, other, start = (corpus.prose(seed + shift, 5000)[: len(head)] for shift in (100, 200, 300))
+        assert likeness(head + body, head + other) < 0.8
+        assert likeness(head + body, start + body) > 0.25
+        assert likeness(head + body, f"A new start. {head}{body}") > 0.85
+
+
 def test_every_row_gets_the_fingerprint_of_its_text(spark):
     docs = corpus.documents(spark, corpus.ODD_TEXTS * 2).selectExpr("*", "1 AS fingerprint", "'3::' AS empty")
     compared = fingerprints.with_likeness(fingerprints.with_fingerprint(docs), "fingerprint", near="empty")

@@ -3,9 +3,14 @@
 A rolling hash over the last seven bytes ends a chunk about once per *block size*, and every chunk gives one
 letter of a signature. Boundaries depend only on nearby bytes, so an edit changes only the letters around it.
 A fingerprint, ``block size:signature:signature at twice the size``, can be compared without the text.
+
+Seven bytes that can end a chunk are a *trigger*. One in a much-repeated word or line would flood the signature,
+so a trigger that occurs over ``COMMON_TRIGGER`` times is thinned out, evenly over the whole text.
 """
 
 import functools
+from collections import Counter
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -19,6 +24,7 @@ from tillsight.llm.frames import text_bytes, with_batch_columns
 CONTEXT = 7
 SMALLEST_BLOCK = 3
 SIGNATURE_LETTERS = 64
+COMMON_TRIGGER = 16
 SHARED_RUN = 5
 BYTES_AT_ONCE = 1 << 20
 LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
@@ -34,24 +40,46 @@ def _rolling_hashes(text: bytes) -> np.ndarray:
     return hashes
 
 
-def _signature(text: bytes, hashes: np.ndarray, block_size: int) -> str:
-    """A letter for each chunk. If there are far too many, the last letter stands for all the remaining text."""
-    ends = np.flatnonzero(hashes[:-1] < 2**32 // block_size)[: 2 * SIGNATURE_LETTERS - 1] + 1
-    bounds = pairwise([0, *ends.tolist(), len(text)]) if text else ()
-    return "".join([LETTERS[xxhash.xxh3_64_intdigest(text[start:end], block_size) & 63] for start, end in bounds])
+def _trigger_places(hashes: np.ndarray, block_size: int) -> np.ndarray:
+    return np.flatnonzero(hashes[:-1] < 2**32 // block_size)
+
+
+def _chunks(text: bytes, hashes: np.ndarray, spacing: int, block_size: int) -> Iterator[bytes]:
+    """Every chunk of the text, as its distinct pieces. A piece reaches from one trigger to the next.
+
+    A piece of ``n`` bytes with a common trigger ends its chunk in only ``n`` of ``spacing`` cases. Its bytes and
+    how often they have occurred decide which, so the choice does not depend on its position in the text.
+    """
+    places = _trigger_places(hashes, block_size)
+    triggers, bounds = hashes[places].tolist(), [0, *(places + 1).tolist()]
+    occurrences, covered, pieces = Counter(triggers), {}, {}
+    for trigger, (start, end) in zip(triggers, pairwise(bounds)):
+        pieces[piece := text[start:end]] = None
+        if occurrences[trigger] > COMMON_TRIGGER:
+            digest = xxhash.xxh3_64_intdigest(piece)
+            covered[digest] = covered.get(digest, 0) + len(piece)
+            if (digest + covered[digest]) % spacing >= len(piece):
+                continue
+        yield b"".join(pieces)
+        pieces = {}
+    yield b"".join([*pieces, text[bounds[-1] :]])
+
+
+def _signature(text: bytes, hashes: np.ndarray, suited_size: int, block_size: int) -> str:
+    """A letter for each chunk. Common triggers add about one per ``suited_size`` bytes, however small the block."""
+    chunks = _chunks(text, hashes, max(suited_size, block_size), block_size) if text else ()
+    return "".join([LETTERS[xxhash.xxh3_64_intdigest(chunk, block_size) & 63] for chunk in chunks])
 
 
 def fingerprint(text: bytes) -> str:
-    """The fingerprint at the block size that suits the text's length, or a smaller one if chunks are scarce."""
-    signature = functools.partial(_signature, text, _rolling_hashes(text))
-    block_size = SMALLEST_BLOCK
+    """The fingerprint at the block size that suits the text's length, or a smaller one if triggers are scarce."""
+    hashes, block_size = _rolling_hashes(text), SMALLEST_BLOCK
     while block_size * SIGNATURE_LETTERS < len(text):
         block_size *= 2
-    fine, coarse = signature(block_size), signature(2 * block_size)
-    while block_size > SMALLEST_BLOCK and len(fine) < SIGNATURE_LETTERS // 4:
+    signature = functools.partial(_signature, text, hashes, block_size)
+    while block_size > SMALLEST_BLOCK and len(_trigger_places(hashes, block_size)) + 1 < SIGNATURE_LETTERS // 4:
         block_size //= 2
-        fine, coarse = signature(block_size), fine
-    return f"{block_size}:{fine}:{coarse}"
+    return f"{block_size}:{signature(block_size)}:{signature(2 * block_size)}"
 
 
 def edit_distance(left: str, right: str) -> int:
