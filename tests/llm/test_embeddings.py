@@ -4,6 +4,7 @@ import pytest
 from tests.llm import corpus
 from tests.support import frame, rows
 from tillsight.llm import embeddings, proximity_graph
+from tillsight.llm.queries import embedding_groups
 from tillsight.operators.relational import small_frame
 
 SCHEMA = corpus.SCHEMAS["embeddings"]
@@ -64,3 +65,22 @@ def test_the_audit_refuses_a_graph_that_misses_links(spark):
     table = small_frame(spark, [(n, row, 0) for n, row in enumerate(vectors.tolist())], SCHEMA)
     with pytest.raises(RuntimeError, match="audited links"):
         embeddings.near_duplicate_vectors(table, 0.93, embeddings.GraphSettings(degree=1, beam=1), attempts=1)
+
+
+@pytest.mark.parametrize(("group", "pairs", "audit_queries"), [(60, 20, 2000), (0, 1, 40)])
+def test_the_audit_notices_missed_pairs_that_are_outnumbered_or_rare(spark, monkeypatch, group, pairs, audit_queries):
+    draw = np.random.default_rng(3)
+    lone = draw.normal(size=(150, 32))
+    vectors = np.vstack([1 + 0.01 * draw.normal(size=(group, 32)), lone, lone[:pairs] + 0.01])
+    table = small_frame(spark, [(n, row, 0) for n, row in enumerate(vectors.tolist())], SCHEMA)
+    only_the_group = spark.range(group).selectExpr("id", f"{group - 1}L AS links", "0L AS linked_to")
+    monkeypatch.setattr(embeddings, "_graph", lambda *_: None)
+    monkeypatch.setattr(embeddings, "_search", lambda *_: only_the_group)
+    with pytest.raises(RuntimeError, match=f"on average {group / (group + 2 * pairs):.0%}"):
+        embeddings.near_duplicate_vectors(table, 0.93, audit_queries=audit_queries, attempts=1)
+
+
+def test_recall_is_null_without_any_true_link(spark, tmp_path):
+    records = [(n, row, 0) for n, row in enumerate(np.eye(4).tolist())]
+    recall = embedding_groups(spark, corpus.write_tables(tmp_path, embeddings=records)).select("audited_recall")
+    assert recall.dtypes == [("audited_recall", "double")] and rows(recall) == [(None,)] * 4

@@ -7,7 +7,8 @@
    range. Where an edge of those leads into another cluster, the query follows it in the next pass.
 4. A pair counts once: when its larger id finds the smaller one in that one's home cluster, at a cosine
    verified in double precision. Tasks emit counts and a spanning forest, never the pairs themselves.
-5. A sample of queries is compared with all nodes. If recall falls short, all is repeated with more overlap.
+5. Samples of queries are compared with all nodes until enough have links. If recall falls short, over all
+   links or per query, all is repeated with more overlap.
 """
 
 import functools
@@ -26,12 +27,13 @@ from pyspark.sql.types import StructType
 from tillsight.llm import proximity_graph as graphs
 from tillsight.llm.batches import batch_of, offsets_of, ranges
 from tillsight.llm.components import find_roots, smallest_reachable
-from tillsight.llm.frames import bounded_sample, draw, lookup, part_number, stored
+from tillsight.llm.frames import draw, lookup, part_number, stored
 from tillsight.operators.relational import computed
 
 SAMPLE_PER_CENTRE = 40
 LLOYD_STEPS = 6
 ROWS_PER_TASK = 4096
+LINKED_QUERIES = 100
 
 # A row of findings is some of a node's links, or an edge of the forest, or a cluster to go on to and where.
 FINDINGS = pa.schema(dict.fromkeys(["id", "links", "linked_to", "cluster", "entry"], pa.int64()))
@@ -53,10 +55,15 @@ class GraphSettings:
 
 @dataclass(frozen=True)
 class NearDuplicates:
-    """``groups`` has ``vec_id, n_links, component_id, kept``. ``recall`` is the audited share of links found."""
+    """``groups`` has ``vec_id, n_links, component_id, kept``.
+
+    ``recall`` is the audited share of links found, and ``query_recall`` its mean over the audited vectors that have
+    links. Both are null if no two distinct vectors link, since there is then nothing to find.
+    """
 
     groups: DataFrame
-    recall: float
+    recall: float | None
+    query_recall: float | None
 
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch, column: str = "vector") -> np.ndarray:
@@ -220,25 +227,46 @@ def _search(nodes: DataFrame, graph: DataFrame, beam: int, threshold: float) ->
         visited = visited.union(visits.select("id", "cluster"))
 
 
-def _audit(nodes: DataFrame, found: DataFrame, threshold: float, queries: int) -> float:
-    """The share of a sample's true links that were found. Found links are verified, so counting them is enough."""
-    sample = bounded_sample(nodes, queries, "id").toArrow().combine_chunks()
-    chosen = nodes.sparkSession.createDataFrame(sample.select(["id"]))
+def _link_counts(nodes: DataFrame, found: DataFrame, sample: pa.Table, threshold: float) -> pa.Table:
+    """The ``exact`` and the ``found`` number of links, for each node of the sample that has a true link."""
 
     def true_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, links = sample["id"].to_numpy(), np.zeros(len(sample), np.int64)
         for batch in batches:
-            clusters, links = batch["cluster"].to_numpy(), 0
+            clusters = batch["cluster"].to_numpy()
             for cluster in np.intersect1d(clusters, sample["cluster"].to_numpy()):
-                asking = sample.filter(sample["cluster"].to_numpy() == cluster)
-                vectors = _unit_vectors(asking)
+                asking = np.flatnonzero(sample["cluster"].to_numpy() == cluster)
+                vectors = _unit_vectors(sample.take(asking))
                 for rows in map(batch.take, graphs.blocks(np.flatnonzero(clusters == cluster))):
                     close = vectors @ _unit_vectors(rows).T >= threshold
-                    close &= asking["id"].to_numpy()[:, None] != rows["id"].to_numpy()
-                    links += int(close.sum(axis=0) @ rows["copies"].to_numpy())
-            yield pa.record_batch({"links": [links]})
+                    close &= ids[asking, None] != rows["id"].to_numpy()
+                    links[asking] += close @ rows["copies"].to_numpy()
+        yield pa.record_batch({"id": ids[links > 0], "exact": links[links > 0]})
+
+    chosen = nodes.sparkSession.createDataFrame(sample.select(["id"]))
+    exact = nodes.mapInArrow(true_links, "id long, exact long").withColumn("found", F.lit(0))
+    both = exact.union(found.join(F.broadcast(chosen), "id").select("id", F.lit(0), "links"))
+    sums = both.groupBy("id").agg(F.sum("exact").alias("exact"), F.sum("found").alias("found"))
+    return sums.where("exact > 0").toArrow()
 
-    exact = nodes.mapInArrow(true_links, "links long").agg(F.sum("links")).first()[0]
-    return (found.join(F.broadcast(chosen), "id").agg(F.sum("links")).first()[0] or 0) / exact if exact else 1.0
+
+def _audit(nodes: DataFrame, found: DataFrame, threshold: float, queries: int) -> tuple[float | None, float | None]:
+    """The share of a sample's true links that were found, and its mean per query. Both are null without true links.
+
+    Blocks of about ``queries`` nodes are drawn until ``LINKED_QUERIES`` of them have true links, or none is left.
+    Found links are verified, so counting them is enough.
+    """
+    blocks, true_counts, found_counts = math.ceil(nodes.count() / queries), [], []
+    for block in range(blocks):
+        if len(sample := nodes.where(F.floor(draw("id") * blocks) == block).toArrow().combine_chunks()):
+            counts = _link_counts(nodes, found, sample, threshold)
+            true_counts += counts["exact"].to_pylist()
+            found_counts += counts["found"].to_pylist()
+        if len(true_counts) >= LINKED_QUERIES:
+            break
+    if not true_counts:
+        return None, None
+    return sum(found_counts) / sum(true_counts), float(np.divide(found_counts, true_counts).mean())
 
 
 def near_duplicate_vectors(
@@ -255,7 +283,9 @@ def near_duplicate_vectors(
     nothing if its id or label is null, or if it is null, zero, or holds a null or non-finite number. Vectors of
     different lengths never link, and equal ones always do. The smallest id of each component is ``kept``.
 
-    Recall is audited on ``audit_queries`` vectors. It is an error if ``attempts`` do not reach ``min_recall``.
+    Recall is audited on blocks of about ``audit_queries`` vectors until enough of them have true links. Each block
+    is compared with the whole table, so a table with hardly any links is audited in full, in quadratic time.
+    It is an error if ``attempts`` do not reach ``min_recall``, both over all links and as a mean per vector.
     Counting links takes time in proportion to their number, though copies cost nothing.
     """
     usable = F.expr(
@@ -273,11 +303,15 @@ def near_duplicate_vectors(
 
     for _ in range(attempts):
         found = _search(nodes, _graph(nodes, settings, threshold), settings.beam, threshold)
-        if (recall := _audit(nodes, found, threshold, audit_queries)) >= min_recall:
+        recall, query_recall = _audit(nodes, found, threshold, audit_queries)
+        if recall is None or min(recall, query_recall) >= min_recall:
             break
         settings = settings.widened()
     else:
-        raise RuntimeError(f"The graph found only {recall:.0%} of the audited links. Use larger shards or degrees.")
+        raise RuntimeError(
+            f"The graph found {recall:.0%} of the audited links, and on average {query_recall:.0%} of a vector's."
+            " Use larger shards or degrees."
+        )
 
     forest = found.where("id != linked_to").selectExpr("id AS a", "linked_to AS b", "linked_to AS least")
     groups = (
@@ -287,4 +321,4 @@ def near_duplicate_vectors(
     )
     groups = lookup(rows.select("vec_id", "digest"), groups, "digest", ["vec_id"])
     groups = groups.selectExpr("vec_id", "nvl(n_links, 0) AS n_links", "nvl(component_id, vec_id) AS component_id")
-    return NearDuplicates(groups.withColumn("kept", F.expr("vec_id <=> component_id")), recall)
+    return NearDuplicates(groups.withColumn("kept", F.expr("vec_id <=> component_id")), recall, query_recall)

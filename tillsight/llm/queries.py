@@ -121,7 +121,7 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per vector: how many of its label lie within a cosine of 0.93, and whether it stays for its group."""
     found = embeddings.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), NEAR_COSINE)
-    return found.groups.withColumn("audited_recall", F.lit(found.recall))
+    return found.groups.withColumn("audited_recall", F.lit(found.recall).cast("double"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
