@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from tests.support import frame
+from tests.support import frame, rows
+from tillsight import session
 from tillsight.operators import cleaning, rfm
 from tillsight.queries.catalog import QUERIES
 from tillsight.queries.shop import Shop
+from tillsight.reports import quality
 
 
 @pytest.fixture
@@ -49,6 +51,24 @@ def test_a_huge_invoice_and_a_flood_of_copies_bypass_the_shuffle_by_invoice(spar
     assert len(tasks) == 60_001 and tasks.value_counts().max() < 60_000 / 6
 
 
+def test_the_audit_holds_lines_only_in_tasks_whose_number_grows_with_the_table(spark, monkeypatch, plan_of):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 5_000)
+    lines = 20_000 * spark.sparkContext.defaultParallelism
+    raw = spark.range(lines).selectExpr(
+        "string(id DIV 10) AS invoice_no",
+        "string(id % 5) AS stock_code",
+        "1 AS quantity",
+        "CAST(NULL AS TIMESTAMP_NTZ) AS invoice_date",
+        "CAST(1 AS DECIMAL(10,2)) AS unit_price",
+        "'7' AS customer_id",
+        "'Home' AS country",
+    )
+    audit = quality.cleaning_audit(raw)
+    _, tasks, scan = re.split(r"Exchange hashpartitioning\(.*, (\d+)\)", plan_of(audit))
+    assert "Aggregate" not in scan and lines / int(tasks) <= 5_000
+    assert {name: count for name, count, *_ in rows(audit) if count} == {"kept": lines / 2, "duplicate": lines / 2}
+
+
 @pytest.mark.parametrize("name", ["rfm_quantile_scores", "rfm_ntile_scores", "cluster_labelled_customers"])
 def test_scoring_and_labelling_are_projections(run, awkward_shop, plan_of, name):
     assert not re.search("Exchange|Sort|Join|Python", plan_of(run(name, awkward_shop)))

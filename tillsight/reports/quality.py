@@ -62,21 +62,19 @@ def stage_row_counts(raw: DataFrame) -> DataFrame:
 
 
 def cleaning_audit(raw: DataFrame, max_dropped_pct: int = MAX_DROPPED_PCT) -> DataFrame:
-    """Account for every line of a declared raw table by the rule that drops it, in one scan."""
+    """Account for every line of a declared raw table by the rule that drops it.
+
+    One scan counts the reasons and holds no lines. The kept lines are counted by cleaning itself, whose tasks
+    do not grow with the table, and the other valid lines are the duplicates.
+    """
     reason = "CASE " + " ".join(f"WHEN {test} THEN '{name}'" for name, test in _DROP_REASONS.items()) + " END"
-    identity = ["typed_id", *(name for name in cleaning.CLEAN_COLUMNS if name != "customer_id")]
-    # Dropped lines lose their identity, so they collapse to one row per reason before the shuffle.
-    copies = (
-        with_computed_once(raw, {"typed_id": parsing.id_from_text("customer_id")})
-        .selectExpr("*", f"{reason} AS reason")
-        .selectExpr("reason", *(f"if(reason IS NULL, {name}, NULL) AS {name}" for name in identity))
-        .groupBy("reason", *identity)
-        .agg(F.expr("count(*) AS copies"))
-    )
-    counts = {name: f"if(reason = '{name}', copies, 0)" for name in _DROP_REASONS}
-    counts |= {"duplicate": "if(reason IS NULL, copies - 1, 0)", "kept": "int(reason IS NULL)", "lines": "copies"}
+    typed = with_computed_once(raw, {"typed_id": parsing.id_from_text("customer_id")})
+    outcomes = typed.selectExpr(f"{reason} AS outcome").union(cleaning.clean_transactions(raw).selectExpr("'kept'"))
+    counts = {name: f"count_if(outcome = '{name}')" for name in _DROP_REASONS}
+    kept = "count_if(outcome = 'kept')"
+    counts |= {"duplicate": f"count_if(outcome IS NULL) - {kept}", "kept": kept, "lines": f"count(*) - {kept}"}
     return (
-        copies.selectExpr(*(f"coalesce(sum({rows}), 0) AS {name}" for name, rows in counts.items()))
+        outcomes.selectExpr(*(f"{rows} AS {name}" for name, rows in counts.items()))
         .selectExpr("*", f"100 * (lines - kept) > {max_dropped_pct} * lines AS too_many_dropped")
         .unpivot(["lines", "too_many_dropped"], None, "outcome", "line_count")
         .select(
