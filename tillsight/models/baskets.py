@@ -9,8 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillsight.operators.ranking import ordinal_rank
 from tillsight.operators.relational import attach, computed
-from tillsight.session import fixed_partitions
+from tillsight.session import ROWS_PER_TASK, partitions_for
 from tillsight.sources.scratch import checkpoint, scratch_table
 
 MIN_BASKETS = 3
@@ -19,68 +20,115 @@ ARTICLES_PER_STRIP = 64
 DEEPENING = 8
 
 
-def association_rules(clean: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
-    """``because_of, stock_code, baskets_together, confidence`` for articles that share ``min_baskets`` baskets.
+def _frequent_articles(items: DataFrame, min_baskets: int) -> DataFrame:
+    """The codes that enough ``baskets`` hold, numbered as ``article`` from the rarest up."""
+    holding = items.groupBy("stock_code").agg(F.expr("count(*) AS baskets")).where(f"baskets >= {min_baskets}")
+    ranked = ordinal_rank(checkpoint(holding.withColumn("tie", F.monotonically_increasing_id())), ["baskets", "tie"])
+    return computed(ranked.selectExpr("stock_code", "baskets", "int(rank) AS article"))
+
 
-    Pairs are counted where they are formed, and only counts are shuffled. A large basket is cut into strips
-    that go to different tasks.
+def _pair_counts(items: DataFrame, articles: DataFrame) -> DataFrame:
+    """``baskets_together`` for all article numbers ``a < b`` that share a basket.
+
+    The catalogue is cut into strips, and a basket goes once to each strip that it touches. All pairs with the
+    same ``a`` are thus formed in one task and leave it as one count each. A busy strip is shared among several.
     """
-    items = checkpoint(clean.select("customer_id", "invoice_no", "stock_code").distinct())
-    holding = items.groupBy("stock_code").agg(F.expr("count(*) AS baskets"))
-    frequent = computed(holding.where(f"baskets >= {min_baskets}"))
+    strip_of = f"{{}} DIV {ARTICLES_PER_STRIP}".format
+    shares = articles.groupBy(F.expr(f"{strip_of('article')} AS strip")).agg(
+        F.expr(f"ceil(sum(baskets) / {ROWS_PER_TASK}) AS shares")
+    )
     strips = (
-        attach(items, frequent, ["stock_code"])
-        .groupBy("customer_id", "invoice_no")
-        .agg(F.expr("sort_array(collect_list(stock_code)) AS codes"))
-        .selectExpr("*", f"explode(sequence(1, size(codes), {ARTICLES_PER_STRIP})) AS start")
-        .selectExpr("xxhash64(customer_id, invoice_no, start) AS strip", "slice(codes, start, size(codes)) AS codes")
-        .repartition(fixed_partitions(clean.sparkSession), "strip")
+        attach(items, articles, ["stock_code"])
+        .groupBy("basket")
+        .agg(F.expr("sort_array(collect_list(article)) AS held"))
+        .selectExpr("*", "posexplode(held) AS (place, a)")
+        .where(f"place = 0 OR {strip_of('get(held, place - 1)')} < {strip_of('a')}")
+        .selectExpr("basket", f"{strip_of('a')} AS strip", "slice(held, place + 1, size(held)) AS held")
     )
-    pairs = (
-        strips.selectExpr("codes", f"posexplode(slice(codes, 1, {ARTICLES_PER_STRIP})) AS (place, a)")
-        .selectExpr("a", "explode(slice(codes, place + 2, size(codes))) AS b")
+    tasks = partitions_for(items.sparkSession, articles.agg(F.sum("baskets")).first()[0] or 0)
+    return (
+        attach(strips, shares, ["strip"])
+        .selectExpr("pmod(hash(basket), shares) AS share", "held")
+        .repartition(tasks, F.expr(strip_of("held[0]")), "share")
+        .selectExpr("held", f"posexplode(slice(held, 1, {ARTICLES_PER_STRIP})) AS (place, a)")
+        .where(f"{strip_of('a')} = {strip_of('held[0]')}")
+        .selectExpr("a", "explode(slice(held, place + 2, size(held))) AS b")
         .groupBy("a", "b")
         .agg(F.expr("count(*) AS baskets_together"))
-        .where(f"baskets_together >= {min_baskets}")
-        .selectExpr("stack(2, a, b, b, a) AS (because_of, stock_code)", "baskets_together")
     )
-    rules = attach(pairs, frequent.withColumnRenamed("stock_code", "because_of"), ["because_of"])
-    return rules.selectExpr(*pairs.columns, "baskets_together / baskets AS confidence")
 
 
-def best_offers(clean: DataFrame, customers: DataFrame, rules: DataFrame, count: int = OFFERS) -> DataFrame:
-    """For each of ``customers``, the ``count`` new articles with the most confident rule from one they bought.
-
-    Of an article's rules, only the first ``count`` that lead to something new can matter. So the top few are
-    tried first, and a longer list only for the purchases that have not found that many.
-    """
-    by_article = "PARTITION BY because_of"
-    ranked = scratch_table(
-        rules.selectExpr(
-            "*",
-            f"row_number() OVER ({by_article} ORDER BY confidence DESC, stock_code) AS place",
-            f"count(*) OVER ({by_article}) AS places",
-        )
+def association_rules(clean: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
+    """``because_of, stock_code, baskets_together, confidence`` for articles that share ``min_baskets`` baskets."""
+    baskets = clean.groupBy("customer_id", "invoice_no").agg(F.expr("collect_set(stock_code) AS codes"))
+    baskets = scratch_table(baskets.selectExpr("monotonically_increasing_id() AS basket", "codes"))
+    items = baskets.selectExpr("basket", "explode(codes) AS stock_code")
+    articles = _frequent_articles(items, min_baskets)
+    pairs = (
+        _pair_counts(items, articles)
+        .where(f"baskets_together >= {min_baskets}")
+        .selectExpr("stack(2, a, b, b, a) AS (source, article)", "baskets_together")
     )
-    bought = clean.select("customer_id", "stock_code").distinct().join(customers.select("customer_id"), "customer_id")
-    bought = checkpoint(bought.withColumn("owned", F.lit(True)))
-    pending, depth, found = bought.selectExpr("customer_id", "stock_code AS because_of"), 3 * count, []
-    while not found or not pending.isEmpty():
-        tried = pending.join(ranked.where(f"place <= {depth}"), "because_of")
-        tried = tried.join(bought, ["customer_id", "stock_code"], "left")
-        new = f"struct(place, {', '.join(rules.drop('because_of').columns)})"
-        leads = checkpoint(
-            tried.groupBy("customer_id", "because_of", "places")
-            .agg(F.expr(f"slice(sort_array(collect_list({new}) FILTER (WHERE owned IS NULL)), 1, {count}) AS leads"))
-            .selectExpr("*", f"size(leads) = {count} OR places <= {depth} AS settled")
-        )
-        found.append(leads.where("settled").selectExpr("customer_id", "because_of", "inline(leads)"))
-        pending, depth = leads.where("NOT settled").select("customer_id", "because_of"), depth * DEEPENING
+    sources = articles.selectExpr("article AS source", "stock_code AS because_of", "baskets AS holding")
+    rules = attach(attach(pairs, sources, ["source"]), articles, ["article"])
+    return rules.selectExpr("because_of", "stock_code", "baskets_together", "baskets_together / holding AS confidence")
+
+
+def _leading_offers(candidates: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best candidates. A row without a confidence says that they own its article."""
     order = "PARTITION BY customer_id ORDER BY rule.confidence DESC, stock_code"
     return (
-        reduce(DataFrame.union, found)
-        .groupBy("customer_id", "stock_code")
+        candidates.groupBy("customer_id", "stock_code")
         .agg(F.expr("min_by(struct(because_of, baskets_together, confidence), (-confidence, because_of)) AS rule"))
+        .where("rule.confidence IS NOT NULL")
         .selectExpr("customer_id", "stock_code", f"row_number() OVER ({order}) AS offer_rank", "rule.*")
         .where(f"offer_rank <= {count}")
     )
+
+
+def _purchases(owned: DataFrame) -> DataFrame:
+    return owned.selectExpr("customer_id", "explode(codes) AS because_of")
+
+
+def _first_candidates(owned: DataFrame, ranked: DataFrame, depth: int) -> DataFrame:
+    """What each customer owns, and where its first ``depth`` rules lead. Rows multiply only after the shuffle."""
+    leads = F.expr("collect_list(struct(stock_code, baskets_together, confidence)) AS leads")
+    itself = "struct(because_of AS stock_code, NULL AS baskets_together, NULL AS confidence)"
+    spread = owned.repartition(partitions_for(owned.sparkSession, _purchases(owned).count() * depth), "customer_id")
+    first = ranked.where(f"place <= {depth}").groupBy("because_of").agg(leads)
+    return attach(_purchases(spread), first, ["because_of"], "left").selectExpr(
+        "customer_id", "because_of", f"inline(concat(array({itself}), coalesce(leads, array())))"
+    )
+
+
+def best_offers(clean: DataFrame, customers: DataFrame, rules: DataFrame, count: int = OFFERS) -> DataFrame:
+    """For each of ``customers``, the ``count`` new articles with the most confident rule from one they bought.
+
+    The top few rules of every purchase are tried first, and the customer's last offer then sets a bar.
+    A longer list is tried only for the purchases whose next rule reaches that bar, until there are none.
+    """
+    place = "row_number() OVER (PARTITION BY because_of ORDER BY confidence DESC, stock_code) AS place"
+    ranked = scratch_table(rules.selectExpr("*", place))
+    owned = clean.groupBy("customer_id").agg(F.expr("collect_set(stock_code) AS codes"))
+    owned = scratch_table(owned.join(customers, "customer_id", "left_semi"))
+    standing = "struct(-confidence AS doubt, stock_code)"
+    reaches_bar = f"bar IS NULL OR {standing} <= bar"
+    pending, depth, settled = _purchases(owned), max(3 * count, 1), []
+    candidates = _first_candidates(owned, ranked, depth)
+    while True:
+        offers = scratch_table(_leading_offers(candidates, count))
+        bars = offers.where(f"offer_rank = {count}").selectExpr("customer_id", f"{standing} AS bar")
+        barred = pending.drop("bar").join(bars, "customer_id", "left")
+        promising = attach(barred, ranked.where(f"place = {depth + 1}"), ["because_of"]).where(reaches_bar)
+        pending = scratch_table(promising.select(*barred.columns))
+        if pending.isEmpty():
+            return reduce(DataFrame.union, settled, offers)
+        settled.append(offers.join(pending, "customer_id", "left_anti"))
+        deeper = pending.join(ranked.where(f"place > {depth} AND place <= {depth * DEEPENING}"), "because_of")
+        bought = owned.join(pending, "customer_id", "left_semi").selectExpr("*", "explode(codes) AS stock_code")
+        candidates = (
+            offers.join(pending, "customer_id", "left_semi")
+            .unionByName(deeper.where(reaches_bar), allowMissingColumns=True)
+            .unionByName(bought, allowMissingColumns=True)
+        )
+        depth *= DEEPENING
