@@ -272,3 +272,13 @@ def test_a_single_customer_is_placed_but_not_fitted(spark):
     assert rows(segmentation.label_by_profiles(lone))[0][4:] == (5, 1, 1, 0, "Potential Loyalists")
     assert segmentation.segment_customers(lone).scored.isEmpty()
     assert cluster_studies.label_stability(lone).isEmpty()
+
+
+def test_passes_read_blocks_of_points_instead_of_a_row_per_point(spark, monkeypatch):
+    stored, checkpoint = [], kmeans.checkpoint
+    monkeypatch.setattr(kmeans, "checkpoint", lambda df: stored.append(checkpoint(df)) or stored[-1])
+    axes = (f"double(id) AS {axis}" for axis in POINT)
+    points = spark.range(0, 40_000, 1, 1).selectExpr("int(id % 2) AS month", *axes)
+    fits = kmeans.refine(points, [kmeans.Clustering([[0, 0, 0]], (month,)) for month in (0, 1)], ["month"])
+    assert [(fit.sizes, fit.centres) for fit in fits] == [([20_000], [[mean] * 3]) for mean in (19_999, 20_000)]
+    assert [blocks.count() for blocks in stored] == [4]

@@ -92,3 +92,11 @@ def test_top_rows_keep_ties_at_the_edge(spark):
     values = [("a", value) for value in (9, 7, 7, 7, 1)] + [(None, 2), (None, 2), (None, 1)]
     top = ranking.top_with_ties(small_frame(spark, values, "label string, value int"), ["label"], "value", 2)
     assert sorted(rows(top), key=str) == sorted([("a", 9, 1), *[("a", 7, 2)] * 3, *[(None, 2, 1)] * 2], key=str)
+
+
+def test_scores_tell_cents_apart_in_amounts_of_any_size(spark):
+    wholes = ["-" + "9" * 29, "0", "9" * 13, "1" + "0" * 13, "123456789" * 2, "9" * 29]
+    amounts = sorted((Decimal(f"{whole}.{cents}") for whole in wholes for cents in (97, 98, 99)), reverse=True)
+    customers = small_frame(spark, enumerate(amounts), "customer_id long, monetary decimal(31,2)")
+    binned = scoring.with_rank_bins(customers, {"bin": "monetary"}, len(amounts), ranking.equal_group_end)
+    assert sorted(rows(binned.select("customer_id", "bin"))) == list(enumerate(range(len(amounts), 0, -1)))
