@@ -31,8 +31,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice. All rows stay, with ``n_chars`` counted anew."""
-    cut = repeats.remove_repeats(docs)
+    """Cut out every repeated passage of over 50 words or at least 400 bytes. All rows stay, with a new ``n_chars``."""
+    cut = repeats.remove_repeats(docs, words=repeats.PASSAGE_WORDS)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 

@@ -30,6 +30,22 @@ def test_every_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, t
     assert {row[0] for row in rows(corpus_pipeline.run(spark, data_dir))} == {row[0] for row in rows(docs)}
 
 
+def test_repeats_go_from_51_words_or_400_bytes_on(spark, tmp_path):
+    words, long_word = [f"é{n}" for n in range(101)], "".join(map(str, range(200)))
+    fifty, fifty_one = " ".join(words[:50]), " ".join(words[50:])
+    assert len(fifty_one.encode()) < 400 < len(long_word)
+    cases = {
+        f"a {fifty_one} b": "a  b",
+        "c\t" + fifty_one.replace(" ", "\n"): "c\t",
+        f"{fifty_one} d{long_word}e": " de",
+        f"f{long_word}g": "fg",
+        f"h {fifty} i": f"h {fifty} i",
+        f"j {fifty} k": f"j {fifty} k",
+    }
+    cut = corpus_pipeline.remove_repeated_passages(spark, corpus.documents(spark, list(cases)), str(tmp_path))
+    assert sorted(rows(cut)) == list(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize(
     ("stage", "survivors"),
     [

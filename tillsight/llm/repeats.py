@@ -12,10 +12,12 @@ Shuffling a row per suffix would multiply the corpus by hundreds, so suffixes ar
 3. Each task sorts the suffixes of its buckets. Hashes only route; equality is decided on the bytes.
 4. A large bucket is sorted in parts. One copy of each of a part's windows goes on to another pass, in smaller
    pieces whose bucket is named by more bytes, until no bucket is large.
+
+Passages measured in words take the same sort, over texts in which every word is a code of fixed width.
 """
 
 import functools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ from tillsight.llm.batches import batch_of, flat_bytes, marked_runs, ranges, run
 from tillsight.llm.frames import part_number, stored, text_bytes, with_batch_columns, with_group_size
 
 WINDOW = 400
+PASSAGE_WORDS = 51
+CODE_BYTES = 4
 PIECES_PER_PART = 512
 DIGIT_BYTES = 8
 ANCHOR_BYTES = 32
@@ -51,6 +55,8 @@ SIZED_PIECE = PIECE.append(pa.field("size", pa.int64()))
 DOCUMENT = ["doc_id", "tag"]
 PLACE = [*DOCUMENT, "start"]
 
+_IN_WORD = bytes(not bytes([value]).isspace() for value in range(256))
+
 
 def _reach(window: int) -> int:
     """At how many places of a window its anchor can lie. A quarter of the window always follows it."""
@@ -61,6 +67,11 @@ def _bucket(shared: bytes, band: int = 0) -> int:
     return xxhash.xxh3_64_intdigest(shared, band) >> 1
 
 
+def _word_codes(text: bytes) -> bytes:
+    """The text with ``CODE_BYTES`` for each of its words, and without the white space between them."""
+    return b"".join(map(xxhash.xxh32_digest, text.split()))
+
+
 def _anchors(text: bytes, window: int) -> np.ndarray:
     """For each window of the text, the position within its reach whose next bytes have the lowest hash."""
     reach = _reach(window)
@@ -93,11 +104,11 @@ def _pieces(text: bytes, window: int) -> Iterator[tuple]:
             yield from ((first + start, windows, None, None) for start, windows in zip(*marked_runs(repeated)))
 
 
-def _locate(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _locate(batches: Iterator[pa.RecordBatch], window: int, encode: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             documents = zip(*part.to_pydict().values())
-            rows = [(doc_id, tag, *piece) for doc_id, tag, text in documents for piece in _pieces(text, window)]
+            rows = [(*key, *piece) for *key, text in documents for piece in _pieces(encode(text), window)]
             if rows:
                 yield batch_of(PIECE, **dict(zip(PIECE.names, zip(*rows))))
 
@@ -113,10 +124,10 @@ def combine_copies(pieces: pa.RecordBatch) -> pa.RecordBatch:
     return pa.concat_batches([pieces.take(first), _settled(pieces.filter(copies[kind] > 1), pieces.schema)])
 
 
-def _fetch(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+def _fetch(batches: Iterator[pa.RecordBatch], window: int, encode: Callable) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
-            texts, wanted = part["content"].to_pylist(), part["wanted"].flatten()
+            texts, wanted = list(map(encode, part["content"].to_pylist())), part["wanted"].flatten()
             owner = np.repeat(np.arange(len(part)), part["wanted"].value_lengths().to_numpy())
             places = zip(owner.tolist(), wanted.field("start").to_pylist(), wanted.field("windows").to_pylist())
             pieces = batch_of(
@@ -202,14 +213,15 @@ def _sort(batches: Iterator[pa.RecordBatch], window: int, part_size: int, step:
         )
 
 
-def _repeated_runs(texts: DataFrame, window: int, part_size: int) -> DataFrame:
-    """For each document with repeats, its ``runs`` of repeated windows, in order. Runs can overlap."""
+def _repeated_runs(texts: DataFrame, window: int, part_size: int, encode: Callable = bytes) -> DataFrame:
+    """For each document with repeats, the ``runs`` of repeated windows in its encoded text. Runs can overlap."""
     schema = from_arrow_schema(PIECE)
-    passes = [stored(texts.mapInArrow(functools.partial(_locate, window=window), schema))]
+    passes = [stored(texts.mapInArrow(functools.partial(_locate, window=window, encode=encode), schema))]
     sized = with_group_size(passes[0].drop("content").where("bucket IS NOT NULL"), "bucket", PLACE)
     wanted = F.collect_set(F.struct("start", "windows", "anchor", "bucket", "size")).alias("wanted")
     requests = texts.join(stored(sized.where("size > 1").groupBy(*DOCUMENT).agg(wanted)), DOCUMENT)
-    pieces = requests.mapInArrow(functools.partial(_fetch, window=window), from_arrow_schema(SIZED_PIECE))
+    fetch = functools.partial(_fetch, window=window, encode=encode)
+    pieces = requests.mapInArrow(fetch, from_arrow_schema(SIZED_PIECE))
     in_bucket = F.xxhash64("bucket", part_number(part_size, PLACE))
     part = F.when(F.isnull("bucket"), F.xxhash64(*PLACE)).otherwise(in_bucket)
     step = _reach(window)
@@ -226,59 +238,100 @@ def _repeated_runs(texts: DataFrame, window: int, part_size: int) -> DataFrame:
     return settled.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set(F.struct("start", "windows"))).alias("runs"))
 
 
-def _cut(documents: pa.StructArray, window: int) -> Iterator[tuple[list, list[bytes]]]:
-    """For each document, the byte ranges that its runs cover, and the stretches of text between them."""
-    for text, runs in zip(documents.field("content").to_pylist(), documents.field("runs").to_pylist()):
-        spans = []
-        for run in runs or ():
-            start, end = run["start"], run["start"] + run["windows"] + window - 1
-            if spans and start <= spans[-1][1]:
-                spans[-1] = (spans[-1][0], max(spans[-1][1], end))
-            else:
-                spans.append((start, end))
-        edges = [0, *(edge for span in spans for edge in span), len(text)]
-        yield spans, [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+def _merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal ranges that the given ones cover, in order."""
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = (merged[-1][0], max(merged[-1][1], end))
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def _byte_spans(runs: list | None, window: int) -> list[tuple[int, int]]:
+    return _merged((run["start"], run["start"] + run["windows"] + window - 1) for run in runs or ())
+
 
+def _word_spans(text: bytes, runs: list | None, words: int | None) -> list[tuple[int, int]]:
+    """The byte ranges that runs in a text's :func:`_word_codes` stand for. Only windows that start at a word count."""
+    if not runs:
+        return []
+    starts = ((-(-run["start"] // CODE_BYTES), (run["start"] + run["windows"] - 1) // CODE_BYTES) for run in runs)
+    covered = _merged((first, last + words) for first, last in starts if first <= last)
+    edges = np.flatnonzero(np.diff(np.frombuffer(text.translate(_IN_WORD), bool), prepend=False, append=False))
+    return [(int(edges[2 * first]), int(edges[2 * end - 1])) for first, end in covered]
 
-def _with_runs(docs: DataFrame, window: int, part_size: int) -> DataFrame:
-    """Each ``row`` of the documents as a struct, with its ``runs``."""
+
+def _between(text: bytes, spans: list[tuple[int, int]]) -> list[bytes]:
+    edges = [0, *(edge for span in spans for edge in span), len(text)]
+    return [text[start:end] for start, end in zip(edges[::2], edges[1::2])]
+
+
+def _cuts(documents: pa.StructArray, window: int, words: int | None) -> Iterator[tuple[bytes, list, list]]:
+    """Each document's text, with the byte ranges that its ``runs`` and its ``word_runs`` cover."""
+    for text, runs, word_runs in zip(*(field.to_pylist() for field in documents.flatten())):
+        yield text, _byte_spans(runs, window), _word_spans(text, word_runs, words)
+
+
+def _with_runs(docs: DataFrame, window: int, part_size: int, words: int | None) -> DataFrame:
+    """Each ``row`` of the documents as a struct, with its ``runs`` and ``word_runs``."""
     if window < 1 or part_size < 2:
         raise ValueError("The window needs at least one byte, and a part at least two pieces.")
+    if words is not None and words < 1:
+        raise ValueError("A passage needs at least one word.")
     # The tag tells apart rows that share an id or have none. Rows with the same text have the same runs.
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"), F.xxhash64(text_bytes()).alias("tag")]
-    runs = _repeated_runs(docs.select(*key, text_bytes().alias("content")), window, part_size)
-    return docs.select(*key, F.struct("*").alias("row")).join(runs, DOCUMENT, "left").select("row", "runs")
+    texts = docs.select(*key, text_bytes().alias("content"))
+    runs = _repeated_runs(texts, window, part_size)
+    word_runs = _repeated_runs(texts, words * CODE_BYTES, part_size, _word_codes) if words else runs.limit(0)
+    found = docs.select(*key, F.struct("*").alias("row")).join(runs, DOCUMENT, "left")
+    return found.join(word_runs.withColumnRenamed("runs", "word_runs"), DOCUMENT, "left").drop(*DOCUMENT)
 
 
-def repeated_spans(docs: DataFrame, window: int = WINDOW, part_size: int = PIECES_PER_PART) -> DataFrame:
+def repeated_spans(
+    docs: DataFrame, window: int = WINDOW, part_size: int = PIECES_PER_PART, words: int | None = None
+) -> DataFrame:
     """``doc_id, spans, kept`` for every row: its maximal repeated byte ranges, and the bytes outside them.
 
     A byte is repeated if it lies in a ``window``-byte string that also starts anywhere else, in any row or the
     same one. All occurrences count, the first too, and no string crosses the end of a text. Null and shorter
     texts have no spans. Repeated rows are copies of each other, and rows without an id take part like any other.
     ``part_size`` bounds what is sorted at once and never changes the result.
+
+    With ``words``, the column ``passages`` follows: the maximal byte ranges covered by repeated sequences of that
+    many words, however few bytes they have. Words lie between ASCII white space, whose kind and amount do not
+    matter. They are compared by 32-bit hashes, so no repeat is missed, and two sequences that differ in a single
+    word are taken for equal once in four billion times.
     """
 
     def spans_and_rest(documents: pa.StructArray) -> list:
-        return list(zip(*((spans, b"".join(between)) for spans, between in _cut(documents, window))))
+        cuts = _cuts(documents, window, words)
+        return list(zip(*((spans, b"".join(_between(text, spans)), passages) for text, spans, passages in cuts)))
 
-    found = _with_runs(docs.select("doc_id", "text"), window, part_size)
-    source = F.struct(text_bytes("row.text").alias("content"), "runs")
-    columns = "spans array<struct<start: long, end: long>>, kept binary"
-    return with_batch_columns(found, source, columns, spans_and_rest).select("row.doc_id", "spans", "kept")
+    found = _with_runs(docs.select("doc_id", "text"), window, part_size, words)
+    source = F.struct(text_bytes("row.text").alias("content"), "runs", "word_runs")
+    columns = "spans {0}, kept binary, passages {0}".format("array<struct<start: long, end: long>>")
+    cut = with_batch_columns(found, source, columns, spans_and_rest).select("row.doc_id", "spans", "kept", "passages")
+    return cut if words else cut.drop("passages")
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, part_size: int = PIECES_PER_PART) -> DataFrame:
-    """The documents without their :func:`repeated_spans`. Every row stays, if need be with an empty text.
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW, part_size: int = PIECES_PER_PART, words: int | None = None
+) -> DataFrame:
+    """The documents without the spans and passages of :func:`repeated_spans`. Every row stays, if need be empty.
 
     A character of which only some bytes are repeated goes whole. Texts without repeats stay as they are.
     """
 
+    def rest(text: bytes, spans: list, passages: list) -> str | None:
+        gone = _merged(spans + passages)
+        return "".join(part.decode(errors="ignore") for part in _between(text, gone)) if gone else None
+
     def remaining(documents: pa.StructArray) -> list:
-        cuts = _cut(documents, window)
-        return [["".join(part.decode(errors="ignore") for part in rest) if spans else None for spans, rest in cuts]]
+        return [[rest(*cut) for cut in _cuts(documents, window, words)]]
 
-    touched = F.when(F.col("runs").isNotNull(), text_bytes("row.text")).otherwise(F.lit(b""))
-    source = F.struct(touched.alias("content"), "runs")
-    cut = with_batch_columns(_with_runs(docs, window, part_size), source, "remaining string", remaining)
+    touched = F.when(F.coalesce("runs", "word_runs").isNotNull(), text_bytes("row.text")).otherwise(F.lit(b""))
+    source = F.struct(touched.alias("content"), "runs", "word_runs")
+    cut = with_batch_columns(_with_runs(docs, window, part_size, words), source, "remaining string", remaining)
     return cut.select(F.col("row").withField("text", F.coalesce("remaining", "row.text")).alias("row")).select("row.*")
