@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -28,6 +29,19 @@ def plain_removal(texts: list[str | None], window: int) -> list[tuple[list, byte
     return results
 
 
+def plain_passages(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """Brute force: for each text, which bytes lie in a sequence of so many words that occurs twice."""
+    encoded = [(text or "").encode() for text in texts]
+    found = [list(re.finditer(rb"\S+", text)) for text in encoded]
+    windows = [[(first.start(), last.end()) for first, last in zip(own, own[words - 1 :])] for own in found]
+    counts = Counter(b" ".join(text[a:b].split()) for text, own in zip(encoded, windows) for a, b in own)
+    covered = [np.zeros(len(text), bool) for text in encoded]
+    for text, own, marks in zip(encoded, windows, covered):
+        for a, b in own:
+            marks[a:b] |= counts[b" ".join(text[a:b].split())] > 1
+    return covered
+
+
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=120), st.integers(1, 20))
 def test_the_radix_sort_orders_and_groups_exactly_the_repeated_windows(values, depth):
     text = bytes(values * 2)
@@ -47,12 +61,16 @@ def test_removed_bytes_equal_brute_force(spark, tmp_path):
     texts += ["é" + plain[::-1], "©" + plain[::-1]]
     texts += [f"{corpus.prose(n, n)} {passage} {corpus.prose(-n - 99, 70)}" for n in range(10, 40)]
     texts += [corpus.edited(corpus.prose(3, 600), n, 3) for n in range(10)]
+    short = [f"w{n}" for n in range(101)]
+    texts += [gap.join([name, *words, name]) for words in (short[:50], short[50:]) for name, gap in ("x ", "y\n")]
     result = queries.repeated_bytes(spark, corpus.write_tables(tmp_path, documents=list(enumerate(texts))))
     expected = [
         (n, size := len((text or "").encode()), size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for n, (text, (spans, kept)) in enumerate(zip(texts, plain_removal(texts, 400)))
     ]
-    assert sorted(rows(result)) == expected
+    passage_bytes = [int(marks.sum()) for marks in plain_passages(texts, 51)]
+    assert passage_bytes[-4:] == [0, 0, 204, 204]
+    assert sorted(rows(result)) == [(*row, covered) for row, covered in zip(expected, passage_bytes, strict=True)]
 
 
 @pytest.mark.parametrize(("window", "part_size"), [(100, 4), (11, 16)])

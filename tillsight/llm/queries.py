@@ -107,14 +107,18 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how much of it lies in 400-byte strings that occur twice, and a digest of the rest."""
-    found = repeats.repeated_spans(read_table(spark, data_dir, "documents"))
+    """Per document: how much of it lies in 400-byte strings that occur twice, and a digest of the rest.
+
+    ``n_passage_bytes`` counts apart the bytes in repeated passages of over 50 words, which can be shorter than that.
+    """
+    found = repeats.repeated_spans(read_table(spark, data_dir, "documents"), words=repeats.PASSAGE_WORDS)
     return found.withColumn("n_removed", F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")).selectExpr(
         "doc_id",
         "length(kept) + n_removed AS n_bytes",
         "n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(passages, 0L, (n, s) -> n + s.end - s.start) AS n_passage_bytes",
     )
 
 
